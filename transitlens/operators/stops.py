@@ -82,3 +82,27 @@ FROM (SELECT DISTINCT stop_id, stop_name, stop_lat, stop_lon FROM stage_stops
 LEFT JOIN (SELECT stop_id, count(*) AS n FROM stage_stop_times GROUP BY stop_id) c
   ON c.stop_id = s.stop_id
 """
+
+STOP_INTENSITY_SQL = """
+SELECT stop_id, stop_name, stop_lat, stop_lon, n_calls,
+       n_calls / (SELECT CASE WHEN max(n_calls) = 0 THEN 1 ELSE max(n_calls) END FROM stop_activity)
+         AS intensity
+FROM stop_activity
+"""
+
+BUSIEST_STOPS_SQL = """
+SELECT rank, stop_id, stop_name, stop_lat, stop_lon, n_calls,
+       n_calls / (CASE WHEN max(n_calls) OVER () = 0 THEN 1 ELSE max(n_calls) OVER () END) AS intensity
+FROM (SELECT CAST(row_number() OVER (ORDER BY n_calls DESC, stop_id, stop_name, stop_lat, stop_lon)
+                  AS INTEGER) AS rank, *
+      FROM stop_activity) r
+WHERE rank <= 3000
+"""
+
+STOP_CENTRE_SQL = """
+SELECT median(stop_lat) AS centre_lat, median(stop_lon) AS centre_lon FROM busiest_stops
+"""
+
+HEATMAP_WEIGHTS_SQL = """
+SELECT stop_lon AS lon, stop_lat AS lat, CAST(n_calls AS DOUBLE) AS weight FROM busiest_stops
+"""

@@ -11,7 +11,7 @@ complete statement with every model it depends on as a CTE.
 from __future__ import annotations
 
 from transitlens.functions.sqltext import with_ctes
-from transitlens.operators import dimensions, marts, staging, stops, supply
+from transitlens.operators import analytics, dimensions, marts, staging, stops, supply
 from transitlens.plans.settings import Settings
 
 # name -> (SELECT, names of the models it reads)
@@ -33,6 +33,25 @@ MODELS: dict[str, tuple[str, tuple[str, ...]]] = {
     "dim_date": (dimensions.DIM_DATE_SQL, ()),
     "route_summary": (marts.ROUTE_SUMMARY_SQL, ("route_day_fact",)),
     "stop_activity": (stops.STOP_ACTIVITY_SQL, ("stage_stops", "stage_stop_times")),
+    "stop_intensity": (stops.STOP_INTENSITY_SQL, ("stop_activity",)),
+    "busiest_stops": (stops.BUSIEST_STOPS_SQL, ("stop_activity",)),
+    "stop_centre": (stops.STOP_CENTRE_SQL, ("busiest_stops",)),
+    "heatmap_weights": (stops.HEATMAP_WEIGHTS_SQL, ("busiest_stops",)),
+    "top_supply_routes": (analytics.TOP_SUPPLY_ROUTES_SQL, ("route_day_fact", "dim_route")),
+    "worst_headway_routes": (analytics.WORST_HEADWAY_ROUTES_SQL, ("route_day_fact", "dim_route")),
+    "weekday_seasonality": (analytics.WEEKDAY_SEASONALITY_SQL, ("route_day_fact", "dim_date")),
+    "monthly_seasonality": (analytics.MONTHLY_SEASONALITY_SQL, ("route_day_fact", "dim_date")),
+    "label_day_type": (analytics.LABEL_DAY_TYPE_SQL, ("weekday_seasonality",)),
+    "typical_route_supply": (analytics.TYPICAL_ROUTE_SUPPLY_SQL, ("route_day_fact", "dim_route")),
+    "half_period_trend": (analytics.HALF_PERIOD_TREND_SQL, ("route_day_fact",)),
+    "filter_period": (analytics.FILTER_PERIOD_SQL, ("route_day_fact",)),
+    "route_series": (analytics.ROUTE_SERIES_SQL, ("route_day_fact",)),
+    "list_routes": (analytics.LIST_ROUTES_SQL, ("dim_route",)),
+    "route_by_short_name": (analytics.ROUTE_BY_SHORT_NAME_SQL, ("dim_route",)),
+    "insight_summary": (
+        analytics.INSIGHT_SUMMARY_SQL,
+        ("dim_route", "stage_stops", "dim_date", "weekday_seasonality"),
+    ),
 }
 
 
