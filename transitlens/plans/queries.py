@@ -247,3 +247,30 @@ def stop_centre_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def heatmap_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted points of the 3000 busiest stops."""
     return stops.heatmap_weights(stops.busiest_stops(_wh(spark, data_dir).stop_activity, MAP_STOPS))
+
+
+# weather files ------------------------------------------------------------------------------
+def weather_file_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed weather file: encoding, header line and station metadata."""
+    from transitlens.sources import weather
+
+    return weather.weather_file_metadata(_wh(spark, data_dir).weather_files)
+
+
+def resolve_weather_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed weather file: positions of the needed header fields."""
+    from transitlens.sources import weather
+
+    return weather.resolve_weather_columns(_wh(spark, data_dir).weather_files)
+
+
+def parse_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data row of every weather file, typed, with its path."""
+    from transitlens.sources import weather
+
+    return weather.parse_weather(_wh(spark, data_dir).weather_files)
+
+
+def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly readings inside the window (not written)."""
+    return _wh(spark, data_dir).hourly_weather

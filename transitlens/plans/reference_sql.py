@@ -13,6 +13,7 @@ from __future__ import annotations
 from transitlens.functions.sqltext import with_ctes
 from transitlens.operators import analytics, dimensions, marts, staging, stops, supply
 from transitlens.plans.settings import Settings
+from transitlens.sources import weather
 
 # name -> (SELECT, names of the models it reads)
 MODELS: dict[str, tuple[str, tuple[str, ...]]] = {
@@ -48,6 +49,27 @@ MODELS: dict[str, tuple[str, tuple[str, ...]]] = {
     "route_series": (analytics.ROUTE_SERIES_SQL, ("route_day_fact",)),
     "list_routes": (analytics.LIST_ROUTES_SQL, ("dim_route",)),
     "route_by_short_name": (analytics.ROUTE_BY_SHORT_NAME_SQL, ("dim_route",)),
+    "weather_lines": (weather.WEATHER_LINES_SQL, ()),
+    "weather_file_metadata": (weather.WEATHER_FILE_METADATA_SQL, ("weather_lines",)),
+    "resolve_weather_columns": (
+        weather.RESOLVE_WEATHER_COLUMNS_SQL,
+        ("weather_lines", "weather_file_metadata"),
+    ),
+    "parse_weather": (
+        weather.PARSE_WEATHER_SQL,
+        ("weather_lines", "weather_file_metadata", "resolve_weather_columns"),
+    ),
+    "hourly_weather": (weather.HOURLY_WEATHER_SQL, ("parse_weather",)),
+    "stage_hourly_weather": (dimensions.STAGE_HOURLY_WEATHER_SQL, ("hourly_weather",)),
+    "daily_weather": (dimensions.DAILY_WEATHER_SQL, ("stage_hourly_weather",)),
+    "dim_weather": (dimensions.DIM_WEATHER_SQL, ("daily_weather",)),
+    "network_daily": (marts.NETWORK_DAILY_SQL, ("route_day_fact", "dim_date", "dim_weather")),
+    "supply_by_rain": (analytics.SUPPLY_BY_RAIN_SQL, ("network_daily",)),
+    "weather_correlation": (analytics.WEATHER_CORRELATION_SQL, ("network_daily",)),
+    "network_kpis": (analytics.NETWORK_KPIS_SQL, ("dim_route", "stage_stops", "network_daily")),
+    "available_period": (analytics.AVAILABLE_PERIOD_SQL, ("network_daily",)),
+    "network_series": (analytics.NETWORK_SERIES_SQL, ("network_daily",)),
+    "period_kpis": (analytics.PERIOD_KPIS_SQL, ("network_daily", "route_day_fact")),
     "insight_summary": (
         analytics.INSIGHT_SUMMARY_SQL,
         ("dim_route", "stage_stops", "dim_date", "weekday_seasonality"),
