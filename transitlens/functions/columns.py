@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 ACCENTED_UPPER = "ÁÀÂÃÄÅÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑÝ"
 PLAIN_UPPER = "AAAAAAEEEEIIIIOOOOOUUUUCNY"
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# White space removed around text values, and the characters a plain decimal may hold.
+WHITESPACE = " \t\n\r\f\x0b"
+DECIMAL_CHARS = "0123456789.+-"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,35 +23,37 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind (tabs, CR, NBSP)."""
-    return F.regexp_replace(_col(c), r"^[\s ]+|[\s ]+$", "")
-
-
-def _lenient_whole(c: Column | str, type_name: str) -> Column:
-    t = strip_space(c)
-    return F.when(t.rlike(_INT_TEXT), t.try_cast(type_name))
+    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def lenient_int(c: Column | str) -> Column:
     """Text read as a whole number ignoring surrounding white space, else NULL.
 
     ``' 3'`` is 3 and ``'07'`` is 7; ``'600.0'``, ``''`` and ``'bus'`` are NULL.
+    (Spark's checked cast already trims white space and rejects fractions.)
     """
-    return _lenient_whole(c, "int")
+    return _col(c).try_cast("int")
 
 
 def lenient_long(c: Column | str) -> Column:
     """As :func:`lenient_int`, as a 64-bit integer."""
-    return _lenient_whole(c, "bigint")
+    return _col(c).try_cast("bigint")
+
+
+def only_chars(c: Column, allowed: str) -> Column:
+    """True when ``c`` consists of ``allowed`` characters only (a cheap, regex-free test)."""
+    return F.translate(c, allowed, "") == ""
 
 
 def lenient_decimal(c: Column | str) -> Column:
     """Text read as a number with a decimal point (white space ignored), else NULL.
 
-    A decimal comma, an exponent or words such as ``NaN`` give NULL.
+    Only digits, one point and a sign are accepted: a decimal comma, an
+    exponent, a type suffix or words such as ``NaN`` give NULL.
     """
-    t = strip_space(c)
-    return F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
+    t = _col(c)
+    return F.when(only_chars(t, DECIMAL_CHARS + WHITESPACE), t.try_cast("double"))
 
 
 def service_time_secs(c: Column | str) -> Column:

@@ -11,8 +11,10 @@ from transitlens.functions.columns import round_half_away
 def route_summary(fact: DataFrame) -> DataFrame:
     """Per route: days operated, mean departures (overall, weekdays, weekends), headway, total."""
     weekday = F.col("iso_dow") <= 5
+    # The fact holds one row per (route, date), so counting rows counts dates
+    # without the extra aggregation phases of a distinct count.
     return fact.groupBy("route_id").agg(
-        F.count_distinct("date").alias("days_operated"),
+        F.count("date").alias("days_operated"),
         round_half_away(F.avg("departures"), 1).alias("mean_departures"),
         round_half_away(F.avg(F.when(weekday, F.col("departures"))), 1).alias(
             "mean_departures_weekday"
@@ -30,12 +32,13 @@ def network_daily(fact: DataFrame, dates: DataFrame, weather: DataFrame) -> Data
 
     The fact is aggregated to one row per date before meeting the two
     date-grain dimensions, which are bounded by the window length and are
-    broadcast.  Dates without fact rows are absent; dates without weather keep
+    broadcast.  The fact holds one row per (route, date), so active routes are
+    counted as rows.  Dates without fact rows are absent; dates without weather keep
     NULL weather.
     """
     per_day = fact.groupBy("date").agg(
         F.sum("departures").alias("total_departures"),
-        F.count_distinct("route_id").alias("n_active_routes"),
+        F.count("route_id").alias("n_active_routes"),
         round_half_away(F.avg("headway_min"), 2).alias("headway_min"),
     )
     cal = dates.select("date", "year", "month", "iso_dow", "day_name", "is_weekend")

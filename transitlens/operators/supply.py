@@ -11,11 +11,12 @@ Plan shape at scale:
 * ``trip_supply`` pre-aggregates frequencies and stop calls by ``trip_id``
   before joining (map-side combine, so a trip or stop with a huge share of the
   rows never lands whole in one task) and joins one row per trip on each side.
-* ``route_day_supply`` never multiplies trips by dates.  Trips are first
-  summed to (route, service), those few rows are hash-partitioned by route,
-  the size-checked service-date table is broadcast, and the route-day
-  aggregate then runs without another shuffle: the largest intermediate is
-  produced and consumed inside the same tasks.
+* ``route_day_supply`` never multiplies trips by dates.  Dates are grouped
+  into day patterns (the set of services running), trips are summed to
+  (route, service) and then (route, pattern) on route-partitioned data, and
+  a broadcast join of the size-checked pattern-date table writes each
+  route-day row exactly once: the largest table is produced by a map-side
+  join and is never shuffled or aggregated.
 """
 
 from __future__ import annotations
@@ -105,12 +106,39 @@ def trip_supply(trips: DataFrame, frequencies: DataFrame, stop_times: DataFrame)
     )
 
 
+def day_patterns(service_dates_df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Group dates by the exact set of services running on them.
+
+    Returns ``(dates, members)``: one row per date with its ``pattern`` key,
+    and the (pattern, service_id) membership.  A timetable has a few dozen
+    such patterns (weekday, Saturday, Sunday, each season...) however long the
+    window, and every route behaves the same on all dates of one pattern.
+    """
+    dates = service_dates_df.groupBy("date").agg(
+        F.sha2(F.array_join(F.array_sort(F.collect_set("service_id")), "\u001f"), 256).alias(
+            "pattern"
+        )
+    )
+    members = (
+        service_dates_df.select("date", "service_id")
+        .join(dates, "date")
+        .select("pattern", "service_id")
+        .distinct()
+    )
+    return dates, members
+
+
 def route_day_supply(trip_supply_df: DataFrame, service_dates_df: DataFrame) -> DataFrame:
     """Unrounded supply of every route on every date one of its trips runs.
 
     departures sums trip departures; headway_secs and stops_per_trip are
     weighted by departures (NULL when they sum to 0); n_patterns counts the
     distinct trips.  Both directions add into the route.
+
+    Trips are summed to (route, service) and then to (route, day pattern), so
+    the only work proportional to route-days is the final broadcast join that
+    writes each output row once; nothing of that size is shuffled or
+    aggregated.
     """
     # A trip listed under several services of one route must count once per
     # date, so such trips keep their id; all others collapse per (route, service).
@@ -130,17 +158,18 @@ def route_day_supply(trip_supply_df: DataFrame, service_dates_df: DataFrame) ->
         )
         .repartition("route_id")
     )
-    dates = service_dates_df.select("service_id", "date")
-    joined = join_small_side(per_service, dates, "service_id")
-    dep = F.sum("departures")
-    agg = joined.groupBy("route_id", "date").agg(
-        dep.alias("departures"),
+    pattern_dates, members = day_patterns(service_dates_df)
+    per_pattern = join_small_side(per_service, members, "service_id").groupBy(
+        "route_id", "pattern"
+    ).agg(
+        F.sum("departures").alias("departures"),
         F.sum("_hw_x_dep").alias("_hw_x_dep"),
         F.sum("_stops_x_dep").alias("_stops_x_dep"),
         (F.sum("_single_trips") + F.count_distinct("_trip")).alias("n_patterns"),
     )
+    per_day = join_small_side(per_pattern, pattern_dates, "pattern")
     nonzero = F.col("departures") != 0
-    return agg.select(
+    return per_day.select(
         F.concat("route_id", F.lit("|"), C.date_key("date")).alias("route_day_key"),
         "route_id",
         "date",

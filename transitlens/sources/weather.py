@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.functions.columns import fold_text, strip_space
+from transitlens.functions.columns import DECIMAL_CHARS, fold_text, only_chars, strip_space
 
 # Readings that stand for a missing value, compared after trimming.
 MISSING_READINGS = ["", "-9999", "-9999,0", "-9999.0", "null"]
@@ -138,11 +138,12 @@ def resolve_weather_columns(files: DataFrame) -> DataFrame:
 def reading(c: Column) -> Column:
     """A reading as a double: trimmed, sentinels to NULL, a decimal comma as a point."""
     t = strip_space(c)
-    number = F.regexp_replace(t, r"^([^,]*),", "$1.")
+    comma = F.instr(t, ",")
+    number = F.when(comma > 0, F.overlay(t, F.lit("."), comma, F.lit(1))).otherwise(t)
     return F.when(
         ~F.lower(t).isin(MISSING_READINGS)
         & ~number.isin(MISSING_READINGS)
-        & number.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"),
+        & only_chars(number, DECIMAL_CHARS),
         number.try_cast("double"),
     )
 
@@ -150,10 +151,14 @@ def reading(c: Column) -> Column:
 def weather_date(c: Column) -> Column:
     """``YYYY/MM/DD`` or ``YYYY-MM-DD`` text as a date, else NULL."""
     t = strip_space(c)
-    return F.when(
-        t.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$") | t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.try_to_date(F.translate(t, "/", "-"), "yyyy-MM-dd"),
+    seps = F.translate(t, "0123456789", "")
+    shaped = (
+        (F.length(t) == 10)
+        & seps.isin("//", "--")
+        & (F.substring(t, 5, 1) == F.substring(seps, 1, 1))
+        & (F.substring(t, 8, 1) == F.substring(seps, 1, 1))
     )
+    return F.when(shaped, F.try_to_date(F.translate(t, "/", "-"), "yyyy-MM-dd"))
 
 
 def _rows(described: DataFrame, fail_on_bad: bool) -> DataFrame:
