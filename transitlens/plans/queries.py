@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlens.operators import analytics, stops, supply
+from transitlens.operators import analytics, stops
 from transitlens.plans import storage
 from transitlens.plans.warehouse import Warehouse
 
@@ -274,3 +274,52 @@ def parse_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly readings inside the window (not written)."""
     return _wh(spark, data_dir).hourly_weather
+
+
+# data checks --------------------------------------------------------------------------------
+def _checks(spark: SparkSession, data_dir: str):
+    from transitlens.operators import quality
+
+    wh = _wh(spark, data_dir).checkpoint("trip_supply", "route_day_supply", "hourly_weather")
+    return quality, wh.checked_tables()
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of every declared not-null column."""
+    quality, tables = _checks(spark, data_dir)
+    return quality.check_not_null(tables).drop("parent")
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated-key counts of every declared grain key."""
+    quality, tables = _checks(spark, data_dir)
+    return quality.check_unique(tables).drop("parent")
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan counts of every declared foreign key."""
+    quality, tables = _checks(spark, data_dir)
+    return quality.check_relationships(tables)
+
+
+def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared check with its failure count."""
+    quality, tables = _checks(spark, data_dir)
+    return quality.run_quality_checks(tables)
+
+
+# timetable sources --------------------------------------------------------------------------
+def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing required columns of each landed timetable table."""
+    from transitlens.sources import gtfs, tables
+
+    landed = {t: tables.read_gtfs(spark, data_dir, t) for t in tables.GTFS_TABLES}
+    return gtfs.required_columns_report(spark, landed)
+
+
+def ingest_gtfs_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the six timetable tables in the raw layer of the workspace; report row counts."""
+    from transitlens.sources import gtfs, tables
+
+    landed = {t: tables.read_gtfs(spark, data_dir, t) for t in tables.GTFS_TABLES}
+    return gtfs.ingest_gtfs_feed(landed, storage.workspace(spark, data_dir, "raw"))

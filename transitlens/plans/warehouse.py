@@ -24,6 +24,20 @@ class Warehouse:
         self.data_dir = data_dir
         self.settings = settings or Settings()
 
+    def checkpoint(self, *names: str) -> "Warehouse":
+        """Materialise models that many consumers read, cutting their lineage.
+
+        Uses reliable checkpoints in the session's checkpoint folder (a shared
+        folder on a cluster), so a lost executor never forces a recompute of
+        the upstream plan.  Call before building anything derived from them.
+        """
+        from transitlens.plans import storage
+
+        storage.checkpoint_root(self.spark)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     # landed tables -----------------------------------------------------------------
     def raw(self, table: str) -> DataFrame:
         return tables.read_gtfs(self.spark, self.data_dir, table)
@@ -132,3 +146,17 @@ class Warehouse:
     @cached_property
     def stop_activity(self) -> DataFrame:
         return stops.stop_activity(self.stage_stops, self.stage_stop_times)
+
+    # data checks ---------------------------------------------------------------------
+    CHECKED_TABLES = (
+        "stage_stops", "stage_routes", "stage_trips", "stage_stop_times", "stage_calendar",
+        "stage_frequencies", "stage_hourly_weather", "stage_population", "population",
+        "trip_supply", "service_dates", "route_day_supply", "route_day_fact", "daily_weather",
+        "dim_weather", "dim_route", "dim_date", "route_summary", "network_daily",
+    )
+
+    def checked_tables(self) -> dict[str, DataFrame]:
+        """The tables the declared checks read, by the names the checks use."""
+        out = {name: getattr(self, name) for name in self.CHECKED_TABLES}
+        out["ingest_population"] = out.pop("population")
+        return out
