@@ -155,3 +155,7 @@ SELECT trip_id || '-' || start_time AS frequency_id, trip_id, start_time, end_ti
        {Q.service_time_secs('end_time')} AS end_secs
 FROM gtfs_frequencies
 """
+
+STAGE_POPULATION_SQL = """
+SELECT region_code, region_name, value AS population FROM population
+"""

@@ -323,3 +323,32 @@ def ingest_gtfs_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     landed = {t: tables.read_gtfs(spark, data_dir, t) for t in tables.GTFS_TABLES}
     return gtfs.ingest_gtfs_feed(landed, storage.workspace(spark, data_dir, "raw"))
+
+
+# batch jobs ---------------------------------------------------------------------------------
+def ingest_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the landed station files and write the raw hourly table; return it."""
+    from transitlens.plans import jobs
+
+    return jobs.ingest_weather(spark, data_dir)
+
+
+def ingest_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse census payloads and write the population table; return it."""
+    from transitlens.plans import jobs
+
+    return jobs.ingest_population(spark, data_dir)
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the eight raw tables (landing them first if needed); report counts."""
+    from transitlens.plans import jobs
+
+    return jobs.load_raw_tables(spark, jobs.ensure_raw_layer(spark, data_dir))
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of the seven marts with the declared checks (none fatal)."""
+    from transitlens.plans import jobs
+
+    return jobs.build_marts(spark, data_dir)

@@ -13,7 +13,28 @@ from __future__ import annotations
 from transitlens.functions.sqltext import with_ctes
 from transitlens.operators import analytics, dimensions, marts, staging, stops, supply
 from transitlens.plans.settings import Settings
-from transitlens.sources import weather
+from transitlens.operators import demand
+from transitlens.sources import census, weather
+
+_FEED = ("stops", "routes", "trips", "stop_times", "calendar", "frequencies")
+
+# Row counts of the landed timetable tables, of the raw layer and of the marts.
+FEED_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS name, count(*) AS rows FROM gtfs_{t}" for t in _FEED
+)
+RAW_COUNTS_SQL = " UNION ALL ".join(
+    [f"SELECT 'raw_{t}' AS name, count(*) AS rows FROM gtfs_{t}" for t in _FEED]
+    + ["SELECT 'raw_weather' AS name, count(*) AS rows FROM hourly_weather",
+       "SELECT 'raw_population' AS name, count(*) AS rows FROM population"]
+)
+MART_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{mart}' AS mart, count(*) AS rows FROM {model}"
+    for mart, model in [
+        ("dim_date", "dim_date"), ("dim_route", "dim_route"), ("dim_stop", "stage_stops"),
+        ("dim_weather", "dim_weather"), ("route_day_fact", "route_day_fact"),
+        ("route_summary", "route_summary"), ("network_daily", "network_daily"),
+    ]
+)
 
 # name -> (SELECT, names of the models it reads)
 MODELS: dict[str, tuple[str, tuple[str, ...]]] = {
@@ -70,6 +91,18 @@ MODELS: dict[str, tuple[str, tuple[str, ...]]] = {
     "available_period": (analytics.AVAILABLE_PERIOD_SQL, ("network_daily",)),
     "network_series": (analytics.NETWORK_SERIES_SQL, ("network_daily",)),
     "period_kpis": (analytics.PERIOD_KPIS_SQL, ("network_daily", "route_day_fact")),
+    "population": (census.POPULATION_SQL, ()),
+    "stage_population": (staging.STAGE_POPULATION_SQL, ("population",)),
+    "demand_features": (demand.DEMAND_FEATURES_SQL, ("route_day_fact", "dim_date", "dim_weather")),
+    "temporal_split": (demand.TEMPORAL_SPLIT_SQL, ("demand_features",)),
+    "scenario_features": (demand.SCENARIO_FEATURES_SQL, ("typical_route_supply",)),
+    "feed_counts": (FEED_COUNTS_SQL, ()),
+    "raw_counts": (RAW_COUNTS_SQL, ("hourly_weather", "population")),
+    "mart_counts": (
+        MART_COUNTS_SQL,
+        ("dim_date", "dim_route", "stage_stops", "dim_weather", "route_day_fact", "route_summary",
+         "network_daily"),
+    ),
     "insight_summary": (
         analytics.INSIGHT_SUMMARY_SQL,
         ("dim_route", "stage_stops", "dim_date", "weekday_seasonality"),

@@ -95,3 +95,62 @@ def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def has_published(spark: SparkSession, table_dir: str) -> bool:
     return bool(committed_versions(spark, table_dir))
+
+
+def publish_set(frames: dict[str, DataFrame], set_dir: str) -> dict[str, DataFrame]:
+    """Write several tables as one run that becomes current only when all are written.
+
+    Tables go to ``<set_dir>/v=<stamp>/<name>``; a final ``_committed`` marker
+    table makes the run current.  Readers of :func:`read_set` therefore see
+    all tables of one run or of the previous one, never a mix.  Frames are
+    written in the given order, so later ones may read earlier ones back.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    run_dir = f"{set_dir.rstrip('/')}/{new_version()}"
+    written = {}
+    for name, df in frames.items():
+        path = f"{run_dir}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        written[name] = spark.read.parquet(path)
+    spark.createDataFrame([(n,) for n in frames], "table string").coalesce(1).write.parquet(
+        f"{run_dir}/_committed"
+    )
+    return written
+
+
+def committed_runs(spark: SparkSession, set_dir: str) -> list[str]:
+    fs, root = _fs(spark, set_dir)
+    if not fs.exists(root):
+        return []
+    jvm = spark.sparkContext._jvm
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_committed/_SUCCESS")
+        if status.isDirectory() and name.startswith(_VERSION_PREFIX) and fs.exists(marker):
+            out.append(name)
+    return sorted(out)
+
+
+def read_set(spark: SparkSession, set_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of the newest committed run of ``set_dir``."""
+    runs = committed_runs(spark, set_dir)
+    if not runs:
+        raise FileNotFoundError(f"no committed run under {set_dir}")
+    return spark.read.parquet(f"{set_dir.rstrip('/')}/{runs[-1]}/{name}")
+
+
+def batch_dirs(spark: SparkSession, table_dir: str) -> list[str]:
+    """Published sub-tables ``batch=<n>`` of an appended table, each at its newest version."""
+    fs, root = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            sub = f"{table_dir.rstrip('/')}/{name}"
+            versions = committed_versions(spark, sub)
+            if versions:
+                out.append(f"{sub}/{versions[-1]}")
+    return sorted(out)

@@ -66,3 +66,19 @@ def ingest_population(payloads: DataFrame, out_path: str) -> tuple[DataFrame, Da
     spark = payloads.sparkSession
     parse_population(payloads).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path), rejected_payloads(payloads)
+
+
+# Reference SQL (DuckDB dialect) of the parsed payloads.
+POPULATION_SQL = """
+SELECT payload_id, e.NN AS level, e.D1C AS region_code, e.D1N AS region_name,
+       CASE WHEN regexp_replace(e.V, '^\\s+|\\s+$', '', 'g') NOT IN ('', '...', '..', '-', 'X')
+             AND regexp_matches(regexp_replace(e.V, '^\\s+|\\s+$', '', 'g'), '^[+-]?[0-9]+$')
+            THEN TRY_CAST(regexp_replace(e.V, '^\\s+|\\s+$', '', 'g') AS BIGINT) END AS value,
+       e.MN AS unit
+FROM (SELECT payload_id, unnest(arr) AS e, generate_subscripts(arr, 1) AS i
+      FROM (SELECT payload_id,
+                   from_json(body, '[{"NN":"VARCHAR","D1C":"VARCHAR","D1N":"VARCHAR","MN":"VARCHAR","V":"VARCHAR"}]') AS arr
+            FROM census_payloads)
+      WHERE len(arr) >= 2) p
+WHERE i > 1
+"""
