@@ -199,3 +199,25 @@ def raise_on_failures(results: list, fatal: set[tuple[str, str, str]]) -> None:
     if bad:
         listed = ", ".join(f"{r['table']}.{r['column']} {r['check']}={r['n_failures']}" for r in bad)
         raise ValueError(f"fatal data checks failed: {listed}")
+
+
+def schema_mismatches(df: DataFrame, expected: list[tuple[str, str]], table: str) -> list[tuple]:
+    """Every column whose name or type differs from ``expected`` (nullability ignored).
+
+    Returns (table, column, expected_type, actual_type) tuples; the actual type
+    is None for an absent column.  Every mismatch is reported, not just the first.
+    """
+    actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return [
+        (table, name, want, actual.get(name))
+        for name, want in expected
+        if actual.get(name) != want
+    ]
+
+
+def require_schema(spark, checks: list[tuple[DataFrame, list[tuple[str, str]], str]]) -> DataFrame:
+    """Schema mismatches of several tables as one DataFrame (empty when all match)."""
+    rows = [row for df, expected, table in checks for row in schema_mismatches(df, expected, table)]
+    return spark.createDataFrame(
+        rows, "table string, column string, expected_type string, actual_type string"
+    )

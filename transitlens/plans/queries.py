@@ -352,3 +352,30 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     from transitlens.plans import jobs
 
     return jobs.build_marts(spark, data_dir)
+
+
+# Expected schemas of the typed weather and population outputs.
+WEATHER_SCHEMA = [
+    ("date", "date"), ("hour_utc", "string"), ("station", "string"), ("state", "string"),
+    ("precip_mm", "double"), ("temp_c", "double"),
+]
+POPULATION_SCHEMA = [
+    ("payload_id", "bigint"), ("level", "string"), ("region_code", "string"),
+    ("region_name", "string"), ("value", "bigint"), ("unit", "string"),
+]
+
+
+def require_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the typed weather and population outputs that differ from the expected schema."""
+    from transitlens.operators import quality
+
+    wh = _wh(spark, data_dir)
+    return quality.require_schema(
+        spark,
+        [(wh.hourly_weather, WEATHER_SCHEMA, "weather"), (wh.population, POPULATION_SCHEMA, "population")],
+    )
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date dimension of the analysis window."""
+    return _wh(spark, data_dir).dim_date

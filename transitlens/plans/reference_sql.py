@@ -20,7 +20,7 @@ _FEED = ("stops", "routes", "trips", "stop_times", "calendar", "frequencies")
 
 # Row counts of the landed timetable tables, of the raw layer and of the marts.
 FEED_COUNTS_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS name, count(*) AS rows FROM gtfs_{t}" for t in _FEED
+    f"SELECT '{t}' AS \"table\", count(*) AS rows FROM gtfs_{t}" for t in _FEED
 )
 RAW_COUNTS_SQL = " UNION ALL ".join(
     [f"SELECT 'raw_{t}' AS name, count(*) AS rows FROM gtfs_{t}" for t in _FEED]
