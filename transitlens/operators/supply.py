@@ -128,17 +128,12 @@ def day_patterns(service_dates_df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dates, members
 
 
-def route_day_supply(trip_supply_df: DataFrame, service_dates_df: DataFrame) -> DataFrame:
-    """Unrounded supply of every route on every date one of its trips runs.
-
-    departures sums trip departures; headway_secs and stops_per_trip are
-    weighted by departures (NULL when they sum to 0); n_patterns counts the
-    distinct trips.  Both directions add into the route.
+def route_pattern_supply(trip_supply_df: DataFrame, pattern_members: DataFrame) -> DataFrame:
+    """Unrounded supply of every route on each day pattern it runs on.
 
-    Trips are summed to (route, service) and then to (route, day pattern), so
-    the only work proportional to route-days is the final broadcast join that
-    writes each output row once; nothing of that size is shuffled or
-    aggregated.
+    Every date of one pattern has the same active services, so this one row
+    stands for all of the route's dates in that pattern.  Columns: route_id,
+    pattern, departures, _hw_x_dep, _stops_x_dep, n_patterns (distinct trips).
     """
     # A trip listed under several services of one route must count once per
     # date, so such trips keep their id; all others collapse per (route, service).
@@ -158,25 +153,69 @@ def route_day_supply(trip_supply_df: DataFrame, service_dates_df: DataFrame) ->
         )
         .repartition("route_id")
     )
-    pattern_dates, members = day_patterns(service_dates_df)
-    per_pattern = join_small_side(per_service, members, "service_id").groupBy(
+    return join_small_side(per_service, pattern_members, "service_id").groupBy(
         "route_id", "pattern"
     ).agg(
         F.sum("departures").alias("departures"),
         F.sum("_hw_x_dep").alias("_hw_x_dep"),
         F.sum("_stops_x_dep").alias("_stops_x_dep"),
-        (F.sum("_single_trips") + F.count_distinct("_trip")).alias("n_patterns"),
+        (F.sum("_single_trips") + F.count_distinct("_trip")).cast("bigint").alias("n_patterns"),
     )
-    per_day = join_small_side(per_pattern, pattern_dates, "pattern")
+
+
+def _weighted_means(df: DataFrame) -> DataFrame:
     nonzero = F.col("departures") != 0
-    return per_day.select(
+    return df.withColumn(
+        "headway_secs", F.when(nonzero, F.col("_hw_x_dep") / F.col("departures"))
+    ).withColumn(
+        "stops_per_trip", F.when(nonzero, F.col("_stops_x_dep") / F.col("departures"))
+    )
+
+
+def route_pattern_fact(route_pattern: DataFrame) -> DataFrame:
+    """The route-day fact in compressed form: one row per (route, day pattern).
+
+    Same values as :func:`route_day_fact` for every date of the pattern:
+    departures rounded once to whole trips, headway in minutes.
+    """
+    return _weighted_means(route_pattern).select(
+        "route_id",
+        "pattern",
+        C.round_half_away("departures", 0).alias("departures"),
+        (F.col("headway_secs") / 60).alias("headway_min"),
+        "stops_per_trip",
+        "n_patterns",
+    )
+
+
+def route_day_supply(trip_supply_df: DataFrame, service_dates_df: DataFrame) -> DataFrame:
+    """Unrounded supply of every route on every date one of its trips runs.
+
+    departures sums trip departures; headway_secs and stops_per_trip are
+    weighted by departures (NULL when they sum to 0); n_patterns counts the
+    distinct trips.  Both directions add into the route.
+
+    Trips are summed to (route, service) and then to (route, day pattern), so
+    the only work proportional to route-days is the final broadcast join that
+    writes each output row once; nothing of that size is shuffled or
+    aggregated.
+    """
+    pattern_dates, members = day_patterns(service_dates_df)
+    per_pattern = route_pattern_supply(trip_supply_df, members)
+    return expand_patterns(per_pattern, pattern_dates)
+
+
+def expand_patterns(per_pattern: DataFrame, pattern_dates: DataFrame) -> DataFrame:
+    """Route-day rows from (route, pattern) rows: one per date of the pattern."""
+    per_day = join_small_side(per_pattern, pattern_dates, "pattern")
+    return _weighted_means(per_day).select(
         F.concat("route_id", F.lit("|"), C.date_key("date")).alias("route_day_key"),
         "route_id",
         "date",
         iso_dow("date").alias("iso_dow"),
         "departures",
-        F.when(nonzero, F.col("_hw_x_dep") / F.col("departures")).alias("headway_secs"),
-        F.when(nonzero, F.col("_stops_x_dep") / F.col("departures")).alias("stops_per_trip"),
+        "headway_secs",
+        "stops_per_trip",
         F.col("n_patterns").cast("bigint").alias("n_patterns"),
     )
 

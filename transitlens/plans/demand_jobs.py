@@ -143,7 +143,7 @@ def save_and_reload_model_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _typical(wh: Warehouse) -> DataFrame:
-    return analytics.typical_route_supply(wh.route_day_fact, wh.dim_route)
+    return analytics.typical_route_supply(None, wh.dim_route, means=wh.route_means)
 
 
 def scenario_features_query(spark: SparkSession, data_dir: str) -> DataFrame:

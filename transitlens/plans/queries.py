@@ -125,31 +125,31 @@ def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_supply_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten routes with the highest mean departures a day."""
     wh = _wh(spark, data_dir)
-    return analytics.top_supply_routes(wh.route_day_fact, wh.dim_route, TOP_ROUTES)
+    return analytics.top_supply_routes(None, wh.dim_route, TOP_ROUTES, means=wh.route_means)
 
 
 def worst_headway_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten routes with the longest mean headway."""
     wh = _wh(spark, data_dir)
-    return analytics.worst_headway_routes(wh.route_day_fact, wh.dim_route, TOP_ROUTES)
+    return analytics.worst_headway_routes(None, wh.dim_route, TOP_ROUTES, means=wh.route_means)
 
 
 def weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network supply by ISO weekday over the whole fact."""
     wh = _wh(spark, data_dir)
-    return analytics.weekday_seasonality(wh.route_day_fact, wh.dim_date)
+    return analytics.weekday_seasonality(None, wh.dim_date, totals=wh.daily_totals)
 
 
 def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network supply by calendar month over the whole fact."""
     wh = _wh(spark, data_dir)
-    return analytics.monthly_seasonality(wh.route_day_fact, wh.dim_date)
+    return analytics.monthly_seasonality(None, wh.dim_date, totals=wh.daily_totals)
 
 
 def label_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday seasonality with chart labels."""
     wh = _wh(spark, data_dir)
-    return analytics.label_day_type(analytics.weekday_seasonality(wh.route_day_fact, wh.dim_date))
+    return analytics.label_day_type(analytics.weekday_seasonality(None, wh.dim_date, totals=wh.daily_totals))
 
 
 def supply_by_rain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +176,7 @@ def available_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def typical_route_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical departures a day of every route."""
     wh = _wh(spark, data_dir)
-    return analytics.typical_route_supply(wh.route_day_fact, wh.dim_route)
+    return analytics.typical_route_supply(None, wh.dim_route, means=wh.route_means)
 
 
 def period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def half_period_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def insight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of the written report."""
     wh = _wh(spark, data_dir)
-    season = analytics.weekday_seasonality(wh.route_day_fact, wh.dim_date)
+    season = analytics.weekday_seasonality(None, wh.dim_date, totals=wh.daily_totals)
     return analytics.insight_summary(wh.dim_route, wh.dim_stop, wh.dim_date, season)
 
 

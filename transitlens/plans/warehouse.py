@@ -102,14 +102,53 @@ class Warehouse:
     def trip_supply(self) -> DataFrame:
         return supply.trip_supply(self.stage_trips, self.stage_frequencies, self.stage_stop_times)
 
+    @cached_property
+    def _day_patterns(self) -> tuple[DataFrame, DataFrame]:
+        return supply.day_patterns(self.service_dates)
+
+    @property
+    def pattern_dates(self) -> DataFrame:
+        """(date, pattern): the day pattern of every date on which some service runs."""
+        return self._day_patterns[0]
+
+    @property
+    def pattern_members(self) -> DataFrame:
+        return self._day_patterns[1]
+
+    @cached_property
+    def route_pattern(self) -> DataFrame:
+        """Unrounded supply per (route, day pattern), the compressed route-day supply."""
+        return supply.route_pattern_supply(self.trip_supply, self.pattern_members)
+
     @cached_property
     def route_day_supply(self) -> DataFrame:
-        return supply.route_day_supply(self.trip_supply, self.service_dates)
+        return supply.expand_patterns(self.route_pattern, self.pattern_dates)
 
     @cached_property
     def route_day_fact(self) -> DataFrame:
         return supply.route_day_fact(self.route_day_supply)
 
+    @cached_property
+    def route_pattern_fact(self) -> DataFrame:
+        """The route-day fact compressed to one row per (route, day pattern)."""
+        return supply.route_pattern_fact(self.route_pattern)
+
+    @cached_property
+    def pattern_days(self) -> DataFrame:
+        return marts.pattern_days(self.pattern_dates)
+
+    @cached_property
+    def route_means(self) -> DataFrame:
+        """Per route: unrounded mean departures and headway over its fact dates."""
+        return marts.route_means_from_patterns(self.route_pattern_fact, self.pattern_days)
+
+    @cached_property
+    def daily_totals(self) -> DataFrame:
+        """Per fact date: total departures."""
+        return marts.daily_totals_from_patterns(self.route_pattern_fact, self.pattern_dates).select(
+            "date", "total_departures"
+        )
+
     # dimensions and marts ------------------------------------------------------------
     @cached_property
     def dim_route(self) -> DataFrame:
@@ -137,11 +176,13 @@ class Warehouse:
 
     @cached_property
     def route_summary(self) -> DataFrame:
-        return marts.route_summary(self.route_day_fact)
+        return marts.route_summary_from_patterns(self.route_pattern_fact, self.pattern_days)
 
     @cached_property
     def network_daily(self) -> DataFrame:
-        return marts.network_daily(self.route_day_fact, self.dim_date, self.dim_weather)
+        return marts.network_daily_from_patterns(
+            self.route_pattern_fact, self.pattern_dates, self.dim_date, self.dim_weather
+        )
 
     @cached_property
     def stop_activity(self) -> DataFrame:
