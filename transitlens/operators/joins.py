@@ -16,10 +16,13 @@ def join_small_side(
     how: str = "inner",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     salt_buckets: int = 64,
+    known_max_rows: int | None = None,
 ) -> DataFrame:
     """Join ``big`` to a side that is expected to be small, on one key column.
 
-    The small side is counted first.  Within ``max_broadcast_rows`` it is
+    The small side's size is checked first: ``known_max_rows`` is an upper
+    bound the caller can prove (a table with one row per window date, say);
+    without one the side is counted.  Within ``max_broadcast_rows`` it is
     broadcast, so ``big`` keeps its partitioning and is never shuffled.  Beyond
     that bound it is replicated over ``salt_buckets`` salts and ``big`` is
     spread over them by a hash of its whole row, so a key that carries most of
@@ -28,7 +31,8 @@ def join_small_side(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    if small.count() <= max_broadcast_rows:
+    size = known_max_rows if known_max_rows is not None else small.count()
+    if size <= max_broadcast_rows:
         return big.join(F.broadcast(small), on, how)
     salted_big = big.withColumn(
         "_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salt_buckets)).cast("int")

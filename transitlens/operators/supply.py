@@ -128,13 +128,22 @@ def day_patterns(service_dates_df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dates, members
 
 
-def route_pattern_supply(trip_supply_df: DataFrame, pattern_members: DataFrame) -> DataFrame:
+def route_pattern_supply(
+    trip_supply_df: DataFrame, pattern_members: DataFrame, members_bound: int | None = None
+) -> DataFrame:
     """Unrounded supply of every route on each day pattern it runs on.
 
     Every date of one pattern has the same active services, so this one row
     stands for all of the route's dates in that pattern.  Columns: route_id,
     pattern, departures, _hw_x_dep, _stops_x_dep, n_patterns (distinct trips).
+    ``members_bound`` is a proven upper bound on the membership rows (calendar
+    rows times window days); without one they are counted before broadcasting.
+    The result is hash-partitioned by route into ``spark.sql.shuffle.partitions``
+    parts, a fixed count so that the adaptive planner does not merge them by
+    their small size: expanding them to route-days multiplies them a hundredfold.
     """
+    spark = trip_supply_df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A trip listed under several services of one route must count once per
     # date, so such trips keep their id; all others collapse per (route, service).
     n_services = F.count(F.lit(1)).over(Window.partitionBy("trip_id", "route_id"))
@@ -151,9 +160,11 @@ def route_pattern_supply(trip_supply_df: DataFrame, pattern_members: DataFrame)
             F.sum(F.col("n_stops") * F.col("departures")).alias("_stops_x_dep"),
             F.count_if(~F.col("_multi")).alias("_single_trips"),
         )
-        .repartition("route_id")
+        .repartition(parts, "route_id")
     )
-    return join_small_side(per_service, pattern_members, "service_id").groupBy(
+    return join_small_side(
+        per_service, pattern_members, "service_id", known_max_rows=members_bound
+    ).groupBy(
         "route_id", "pattern"
     ).agg(
         F.sum("departures").alias("departures"),
@@ -205,9 +216,14 @@ def route_day_supply(trip_supply_df: DataFrame, service_dates_df: DataFrame) ->
     return expand_patterns(per_pattern, pattern_dates)
 
 
-def expand_patterns(per_pattern: DataFrame, pattern_dates: DataFrame) -> DataFrame:
-    """Route-day rows from (route, pattern) rows: one per date of the pattern."""
-    per_day = join_small_side(per_pattern, pattern_dates, "pattern")
+def expand_patterns(
+    per_pattern: DataFrame, pattern_dates: DataFrame, window_days: int | None = None
+) -> DataFrame:
+    """Route-day rows from (route, pattern) rows: one per date of the pattern.
+
+    ``pattern_dates`` has one row per window date, so ``window_days`` bounds it.
+    """
+    per_day = join_small_side(per_pattern, pattern_dates, "pattern", known_max_rows=window_days)
     return _weighted_means(per_day).select(
         F.concat("route_id", F.lit("|"), C.date_key("date")).alias("route_day_key"),
         "route_id",

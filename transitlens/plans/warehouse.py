@@ -118,11 +118,15 @@ class Warehouse:
     @cached_property
     def route_pattern(self) -> DataFrame:
         """Unrounded supply per (route, day pattern), the compressed route-day supply."""
-        return supply.route_pattern_supply(self.trip_supply, self.pattern_members)
+        # Membership rows are at most calendar rows times window days (a metadata count).
+        bound = self.raw("calendar").count() * self.settings.window_days
+        return supply.route_pattern_supply(self.trip_supply, self.pattern_members, bound)
 
     @cached_property
     def route_day_supply(self) -> DataFrame:
-        return supply.expand_patterns(self.route_pattern, self.pattern_dates)
+        return supply.expand_patterns(
+            self.route_pattern, self.pattern_dates, self.settings.window_days
+        )
 
     @cached_property
     def route_day_fact(self) -> DataFrame:
