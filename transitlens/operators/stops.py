@@ -37,8 +37,11 @@ def stop_intensity(activity: DataFrame) -> DataFrame:
 
 
 def busiest_stops(activity: DataFrame, n: int = 3000) -> DataFrame:
-    """The ``n`` stops with the most calls, ranked, with intensity relative to the top one."""
-    order = [F.desc("n_calls")] + [F.asc(c) for c in STOP_KEY]
+    """The ``n`` stops with the most calls, ranked, with intensity relative to the top one.
+
+    Ties are broken by stop id, name and coordinates ascending, NULLs last.
+    """
+    order = [F.desc("n_calls")] + [F.asc_nulls_last(c) for c in STOP_KEY]
     top = activity.orderBy(*order).limit(n)
     ranked = top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
