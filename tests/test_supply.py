@@ -187,3 +187,20 @@ def test_worst_headway_breaks_ties_by_route_id(spark):
     assert [(r["rank"], r["route_id"], r["route_short_name"]) for r in got] == [
         (1, "A", "a1"), (2, "B", "b"), (3, "C", "c"),
     ]
+
+
+def test_compressed_marts_equal_the_fact_based_ones(spark):
+    ts, sd, fact = _fixture_fact(spark)
+    dates_, members = supply.day_patterns(sd)
+    rp = supply.route_pattern_fact(supply.route_pattern_supply(ts, members))
+    days = marts.pattern_days(dates_)
+    a = sorted(tuple(r) for r in marts.route_summary(fact).collect())
+    b = sorted(tuple(r) for r in marts.route_summary_from_patterns(rp, days).collect())
+    assert a == b
+    dims = dimensions.dim_date(spark, *WINDOW)
+    wx = spark.createDataFrame([], "date date, precip_total_mm double, temp_mean_c double, rained boolean")
+    a = sorted(tuple(r) for r in marts.network_daily(fact, dims, wx).collect())
+    b = sorted(tuple(r) for r in marts.network_daily_from_patterns(rp, dates_, dims, wx).collect())
+    assert a == b
+    means = {r["route_id"]: r for r in marts.route_means_from_patterns(rp, days).collect()}
+    assert means["8000-10"]["mean_departures"] == 45.0

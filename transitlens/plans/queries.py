@@ -379,3 +379,17 @@ def require_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date dimension of the analysis window."""
     return _wh(spark, data_dir).dim_date
+
+
+def insight_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The written report's tables: headline figures plus its five companion tables."""
+    wh = _wh(spark, data_dir)
+    season = analytics.weekday_seasonality(None, wh.dim_date, totals=wh.daily_totals)
+    return {
+        "summary": analytics.insight_summary(wh.dim_route, wh.dim_stop, wh.dim_date, season),
+        "weekday_seasonality": season,
+        "supply_by_rain": analytics.supply_by_rain(wh.network_daily),
+        "weather_correlation": analytics.weather_correlation(wh.network_daily),
+        "top_supply_routes": analytics.top_supply_routes(None, wh.dim_route, 5, means=wh.route_means),
+        "worst_headway_routes": analytics.worst_headway_routes(None, wh.dim_route, 5, means=wh.route_means),
+    }

@@ -328,3 +328,13 @@ HOURLY_WEATHER_SQL = """
 SELECT date, hour_utc, station, state, precip_mm, temp_c FROM parse_weather
 WHERE date BETWEEN DATE '{start}' AND DATE '{end}'
 """
+
+
+def union_weather_files(frames: list[DataFrame]) -> DataFrame:
+    """Union of parsed weather tables by column name, keeping repeated rows."""
+    if not frames:
+        raise ValueError("no weather sources to combine")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
