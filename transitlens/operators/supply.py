@@ -129,7 +129,10 @@ def day_patterns(service_dates_df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def route_pattern_supply(
-    trip_supply_df: DataFrame, pattern_members: DataFrame, members_bound: int | None = None
+    trip_supply_df: DataFrame,
+    pattern_members: DataFrame,
+    members_bound: int | None = None,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Unrounded supply of every route on each day pattern it runs on.
 
@@ -138,12 +141,13 @@ def route_pattern_supply(
     pattern, departures, _hw_x_dep, _stops_x_dep, n_patterns (distinct trips).
     ``members_bound`` is a proven upper bound on the membership rows (calendar
     rows times window days); without one they are counted before broadcasting.
-    The result is hash-partitioned by route into ``spark.sql.shuffle.partitions``
-    parts, a fixed count so that the adaptive planner does not merge them by
-    their small size: expanding them to route-days multiplies them a hundredfold.
+    The result is hash-partitioned by route into ``num_partitions`` parts
+    (default ``spark.sql.shuffle.partitions``), a fixed count so that the
+    adaptive planner does not merge them by their small size: expanding them
+    to route-days multiplies them a hundredfold.
     """
     spark = trip_supply_df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A trip listed under several services of one route must count once per
     # date, so such trips keep their id; all others collapse per (route, service).
     n_services = F.count(F.lit(1)).over(Window.partitionBy("trip_id", "route_id"))

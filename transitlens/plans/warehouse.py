@@ -18,6 +18,10 @@ from transitlens.plans.settings import Settings
 from transitlens.sources import census, tables, weather
 
 
+# Route-day rows each task of the fact expansion should write, at most.
+ROUTE_DAYS_PER_PARTITION = 2_000_000
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings | None = None):
         self.spark = spark
@@ -118,9 +122,14 @@ class Warehouse:
     @cached_property
     def route_pattern(self) -> DataFrame:
         """Unrounded supply per (route, day pattern), the compressed route-day supply."""
-        # Membership rows are at most calendar rows times window days (a metadata count).
-        bound = self.raw("calendar").count() * self.settings.window_days
-        return supply.route_pattern_supply(self.trip_supply, self.pattern_members, bound)
+        # Membership rows are at most calendar rows times window days, and route-days at
+        # most trips times window days; both counts come from Parquet metadata.
+        days = self.settings.window_days
+        bound = self.raw("calendar").count() * days
+        route_days = self.raw("trips").count() * days
+        shuffle_parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        parts = max(1, min(shuffle_parts, -(-route_days // ROUTE_DAYS_PER_PARTITION)))
+        return supply.route_pattern_supply(self.trip_supply, self.pattern_members, bound, parts)
 
     @cached_property
     def route_day_supply(self) -> DataFrame:
