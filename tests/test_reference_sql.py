@@ -38,6 +38,8 @@ CASES = {
     "resolve_weather_columns": q.resolve_weather_columns,
     "parse_weather": q.parse_weather,
     "daily_weather": q.daily_weather,
+    "check_unique": q.check_unique,
+    "check_relationships": q.check_relationships,
 }
 
 
@@ -68,3 +70,11 @@ def test_matches_reference_sql(spark, small_dir, con, name):
     got = sorted((_norm(r) for r in df.collect()), key=repr)
     want = sorted((_norm(r) for r in cur.fetchall()), key=repr)
     assert got == want
+
+
+def test_missing_columns_match_reference_sql(spark, small_dir, con):
+    from transitlens.sources.gtfs import REQUIRE_COLUMNS_SQL
+
+    got = sorted((r["table"], tuple(r["missing"]), r["ok"]) for r in q.require_columns(spark, small_dir).collect())
+    want = sorted((t, tuple(m), ok) for t, m, ok in con.execute(REQUIRE_COLUMNS_SQL).fetchall())
+    assert got == want

@@ -13,9 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlens.operators import analytics, stops
-from transitlens.plans import storage
+from transitlens.operators import analytics, quality, stops
+from transitlens.plans import jobs, storage
 from transitlens.plans.warehouse import Warehouse
+from transitlens.sources import gtfs, tables, weather
 
 SHOWCASE_ROUTE = "100-10"
 NETWORK_SERIES_PERIOD = (dt.date(2025, 9, 1), dt.date(2025, 11, 30))
@@ -252,22 +253,16 @@ def heatmap_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 # weather files ------------------------------------------------------------------------------
 def weather_file_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed weather file: encoding, header line and station metadata."""
-    from transitlens.sources import weather
-
     return weather.weather_file_metadata(_wh(spark, data_dir).weather_files)
 
 
 def resolve_weather_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed weather file: positions of the needed header fields."""
-    from transitlens.sources import weather
-
     return weather.resolve_weather_columns(_wh(spark, data_dir).weather_files)
 
 
 def parse_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data row of every weather file, typed, with its path."""
-    from transitlens.sources import weather
-
     return weather.parse_weather(_wh(spark, data_dir).weather_files)
 
 
@@ -277,80 +272,61 @@ def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # data checks --------------------------------------------------------------------------------
-def _checks(spark: SparkSession, data_dir: str):
-    from transitlens.operators import quality
-
+def _checked(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     wh = _wh(spark, data_dir).checkpoint("trip_supply", "route_day_supply", "hourly_weather")
-    return quality, wh.checked_tables()
+    return wh.checked_tables()
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of every declared not-null column."""
-    quality, tables = _checks(spark, data_dir)
-    return quality.check_not_null(tables).drop("parent")
+    return quality.check_not_null(_checked(spark, data_dir)).drop("parent")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated-key counts of every declared grain key."""
-    quality, tables = _checks(spark, data_dir)
-    return quality.check_unique(tables).drop("parent")
+    return quality.check_unique(_checked(spark, data_dir)).drop("parent")
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan counts of every declared foreign key."""
-    quality, tables = _checks(spark, data_dir)
-    return quality.check_relationships(tables)
+    return quality.check_relationships(_checked(spark, data_dir))
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared check with its failure count."""
-    quality, tables = _checks(spark, data_dir)
-    return quality.run_quality_checks(tables)
+    return quality.run_quality_checks(_checked(spark, data_dir))
 
 
 # timetable sources --------------------------------------------------------------------------
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing required columns of each landed timetable table."""
-    from transitlens.sources import gtfs, tables
-
     landed = {t: tables.read_gtfs(spark, data_dir, t) for t in tables.GTFS_TABLES}
     return gtfs.required_columns_report(spark, landed)
 
 
 def ingest_gtfs_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the six timetable tables in the raw layer of the workspace; report row counts."""
-    from transitlens.sources import gtfs, tables
-
-    landed = {t: tables.read_gtfs(spark, data_dir, t) for t in tables.GTFS_TABLES}
-    return gtfs.ingest_gtfs_feed(landed, storage.workspace(spark, data_dir, "raw"))
+    return jobs.ingest_gtfs(spark, data_dir)
 
 
 # batch jobs ---------------------------------------------------------------------------------
 def ingest_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the landed station files and write the raw hourly table; return it."""
-    from transitlens.plans import jobs
-
     return jobs.ingest_weather(spark, data_dir)
 
 
 def ingest_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse census payloads and write the population table; return it."""
-    from transitlens.plans import jobs
-
     return jobs.ingest_population(spark, data_dir)
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the eight raw tables (landing them first if needed); report counts."""
-    from transitlens.plans import jobs
-
     return jobs.load_raw_tables(spark, jobs.ensure_raw_layer(spark, data_dir))
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the seven marts with the declared checks (none fatal)."""
-    from transitlens.plans import jobs
-
     return jobs.build_marts(spark, data_dir)
 
 
@@ -367,8 +343,6 @@ POPULATION_SCHEMA = [
 
 def require_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of the typed weather and population outputs that differ from the expected schema."""
-    from transitlens.operators import quality
-
     wh = _wh(spark, data_dir)
     return quality.require_schema(
         spark,

@@ -11,7 +11,7 @@ complete statement with every model it depends on as a CTE.
 from __future__ import annotations
 
 from transitlens.functions.sqltext import with_ctes
-from transitlens.operators import analytics, dimensions, marts, staging, stops, supply
+from transitlens.operators import analytics, dimensions, marts, quality, staging, stops, supply
 from transitlens.plans.settings import Settings
 from transitlens.operators import demand
 from transitlens.sources import census, weather
@@ -36,6 +36,57 @@ MART_COUNTS_SQL = " UNION ALL ".join(
     ]
 )
 
+# Declared data checks, each counted independently in SQL.
+_MODEL_OF = {"ingest_population": "population"}
+
+
+def _model(table: str) -> str:
+    return _MODEL_OF.get(table, table)
+
+
+def _not_null_sql(with_parent: bool) -> str:
+    parent = "CAST(NULL AS VARCHAR) AS parent, " if with_parent else ""
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS \"table\", '{c}' AS \"column\", {parent}'not_null' AS \"check\", "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS n_failures FROM {_model(t)}"
+        for t, c in quality.NOT_NULL
+    )
+
+
+def _unique_sql(with_parent: bool) -> str:
+    parent = "CAST(NULL AS VARCHAR) AS parent, " if with_parent else ""
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS \"table\", '{c}' AS \"column\", {parent}'unique' AS \"check\", "
+        f"(SELECT count(*) FROM (SELECT {c} FROM {_model(t)} WHERE {c} IS NOT NULL "
+        f"GROUP BY {c} HAVING count(*) > 1)) AS n_failures"
+        for t, c in quality.UNIQUE
+    )
+
+
+def _relationships_sql() -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{ct}' AS \"table\", '{cc}' AS \"column\", '{pt}.{pc}' AS parent, "
+        f"'relationships' AS \"check\", count(*) AS n_failures FROM {_model(ct)} x "
+        f"WHERE x.{cc} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {_model(pt)} p WHERE p.{pc} = x.{cc})"
+        for ct, cc, pt, pc in quality.RELATIONSHIPS
+    )
+
+
+CHECK_NOT_NULL_SQL = _not_null_sql(False)
+CHECK_UNIQUE_SQL = _unique_sql(False)
+CHECK_RELATIONSHIPS_SQL = _relationships_sql()
+RUN_QUALITY_CHECKS_SQL = " UNION ALL ".join(
+    [_not_null_sql(True), _unique_sql(True), _relationships_sql()]
+)
+_CHECKED = tuple(
+    sorted(
+        {_model(t) for t, _ in quality.NOT_NULL}
+        | {_model(t) for t, _ in quality.UNIQUE}
+        | {_model(t) for r in quality.RELATIONSHIPS for t in (r[0], r[2])}
+    )
+)
+
 # name -> (SELECT, names of the models it reads)
 MODELS: dict[str, tuple[str, tuple[str, ...]]] = {
     "stage_stops": (staging.STAGE_STOPS_SQL, ()),
@@ -103,6 +154,10 @@ MODELS: dict[str, tuple[str, tuple[str, ...]]] = {
         ("dim_date", "dim_route", "stage_stops", "dim_weather", "route_day_fact", "route_summary",
          "network_daily"),
     ),
+    "check_not_null": (CHECK_NOT_NULL_SQL, _CHECKED),
+    "check_unique": (CHECK_UNIQUE_SQL, _CHECKED),
+    "check_relationships": (CHECK_RELATIONSHIPS_SQL, _CHECKED),
+    "run_quality_checks": (RUN_QUALITY_CHECKS_SQL, _CHECKED),
     "insight_summary": (
         analytics.INSIGHT_SUMMARY_SQL,
         ("dim_route", "stage_stops", "dim_date", "weekday_seasonality"),
