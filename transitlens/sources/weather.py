@@ -56,13 +56,16 @@ def describe_files(files: DataFrame) -> DataFrame:
     # Parsing is CPU-bound per file, and a few large files often share one
     # input split: spread the files over the cluster's task slots first.
     spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+    lines = F.split(F.when(valid, as_text).otherwise(F.decode("content", "ISO-8859-1")), r"\r?\n")
+    # The always-true partition-id test anchors the decoding after the spread:
+    # a filter on any derived column (station, header) is then applied to the
+    # decoded files instead of being pushed below the shuffle, where it would
+    # decode every file a second time inside the scan.
     decoded = spread.select(
         "path",
         "modification_time",
         F.when(valid, F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1")).alias("encoding"),
-        F.split(
-            F.when(valid, as_text).otherwise(F.decode("content", "ISO-8859-1")), r"\r?\n"
-        ).alias("lines"),
+        F.when(F.spark_partition_id() >= 0, lines).alias("lines"),
     )
     def is_header(line: Column) -> Column:
         return fold_text(F.substring(line, 1, 64)).startswith("DATA;")
