@@ -68,7 +68,7 @@ def describe_files(files: DataFrame) -> DataFrame:
         F.when(F.spark_partition_id() >= 0, lines).alias("lines"),
     )
     def is_header(line: Column) -> Column:
-        return fold_text(F.substring(line, 1, 64)).startswith("DATA;")
+        return fold_text(line).startswith("DATA;")
 
     # The header sits near the top: look there first and scan the whole file
     # only when it is not found (coalesce evaluates the fallback lazily).
