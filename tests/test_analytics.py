@@ -116,3 +116,19 @@ def test_stop_activity_intensity_and_centre(spark):
     assert centre["centre_lat"] == -21.1
     empty = stops.stop_intensity(act.where(F.lit(False)))
     assert "intensity" in empty.columns and empty.count() == 0
+
+
+def test_approximate_centre_is_within_the_rank_tolerance(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = [(f"s{i}", "n", rng.uniform(-22, -21), rng.uniform(-48, -47), 1) for i in range(2001)]
+    rows += [("dup", "n", -21.5, -47.5, 1)] * 3  # repeated rows count as they occur
+    act = spark.createDataFrame(rows, "stop_id string, stop_name string, stop_lat double, stop_lon double, n_calls long")
+    got = stops.stop_centre_approx(act).first()
+    lats = sorted(r[2] for r in rows)
+    n = len(lats)
+    rank = sum(1 for v in lats if v <= got["centre_lat"])
+    assert abs(rank - n / 2) <= 0.01 * n
+    empty = stops.stop_centre_approx(act.where(F.lit(False))).first()
+    assert empty["centre_lat"] is None and empty["centre_lon"] is None
