@@ -132,3 +132,20 @@ def test_approximate_centre_is_within_the_rank_tolerance(spark):
     assert abs(rank - n / 2) <= 0.01 * n
     empty = stops.stop_centre_approx(act.where(F.lit(False))).first()
     assert empty["centre_lat"] is None and empty["centre_lon"] is None
+
+
+def test_pattern_trends_equal_the_fact_trends(spark):
+    from transitlens.operators import supply
+    from tests.test_supply import _fixture_fact
+
+    ts, sd, fact = _fixture_fact(spark)
+    dates_, members = supply.day_patterns(sd)
+    rp = supply.route_pattern_fact(supply.route_pattern_supply(ts, members))
+    got = {r["route_id"]: r for r in analytics.route_trends_from_patterns(rp, dates_).collect()}
+    want = {r["route_id"]: r for r in analytics.route_trend(fact).collect()}
+    assert set(got) == set(want)
+    for route, w in want.items():
+        g = got[route]
+        assert (g["n_days"], g["recent_supply"], g["supply_delta"]) == (w["n_days"], w["recent"], w["delta"])
+    short = analytics.route_trends_from_patterns(rp, dates_, d("2025-06-02"), d("2025-06-02")).collect()
+    assert {r["n_days"] for r in short} == {1} and {r["supply_delta"] for r in short} == {0.0}

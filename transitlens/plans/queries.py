@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlens.operators import analytics, quality, stops
 from transitlens.plans import jobs, storage
@@ -184,12 +185,18 @@ def period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network and per-route KPIs with half-period trends over the whole window."""
     wh = _wh(spark, data_dir)
     s = wh.settings
-    return analytics.period_kpis(wh.route_day_fact, wh.network_daily, s.window_start, s.window_end)
+    return analytics.period_kpis_from_patterns(
+        wh.route_pattern_fact, wh.pattern_dates, wh.network_daily, s.window_start, s.window_end
+    )
 
 
 def half_period_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route: recent-half mean departures and change from the earlier half."""
-    return analytics.route_trend(_wh(spark, data_dir).route_day_fact)
+    wh = _wh(spark, data_dir)
+    trends = analytics.route_trends_from_patterns(wh.route_pattern_fact, wh.pattern_dates)
+    return trends.select(
+        "route_id", "n_days", F.col("recent_supply").alias("recent"), F.col("supply_delta").alias("delta")
+    )
 
 
 def insight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
