@@ -37,6 +37,7 @@ def join_small_side(
     salted_big = big.withColumn(
         "_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salt_buckets)).cast("int")
     )
-    salts = small.sparkSession.range(salt_buckets).select(F.col("id").cast("int").alias("_salt"))
-    salted_small = small.crossJoin(F.broadcast(salts))
+    salted_small = small.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+    )
     return salted_big.join(salted_small, [on, "_salt"], how).drop("_salt")
