@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.operators import analytics, quality, stops
+from transitlens.operators import analytics, hourly, quality, stops
 from transitlens.plans import jobs, storage
 from transitlens.plans.warehouse import Warehouse
 from transitlens.sources import gtfs, tables, weather
@@ -374,3 +374,15 @@ def insight_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "top_supply_routes": analytics.top_supply_routes(None, wh.dim_route, 5, means=wh.route_means),
         "worst_headway_routes": analytics.worst_headway_routes(None, wh.dim_route, 5, means=wh.route_means),
     }
+
+
+# supply by service hour -----------------------------------------------------------------
+def stop_calls_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timetable calls per stop and service hour."""
+    return hourly.stop_calls_by_hour(_wh(spark, data_dir).stage_stop_times)
+
+
+def route_supply_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and headway per route, service and service hour."""
+    wh = _wh(spark, data_dir)
+    return hourly.route_supply_by_hour(wh.stage_trips, wh.stage_frequencies)

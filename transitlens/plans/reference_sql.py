@@ -11,7 +11,7 @@ complete statement with every model it depends on as a CTE.
 from __future__ import annotations
 
 from transitlens.functions.sqltext import with_ctes
-from transitlens.operators import analytics, dimensions, marts, quality, staging, stops, supply
+from transitlens.operators import analytics, dimensions, hourly, marts, quality, staging, stops, supply
 from transitlens.plans.settings import Settings
 from transitlens.operators import demand
 from transitlens.sources import census, weather
@@ -158,6 +158,8 @@ MODELS: dict[str, tuple[str, tuple[str, ...]]] = {
     "check_unique": (CHECK_UNIQUE_SQL, _CHECKED),
     "check_relationships": (CHECK_RELATIONSHIPS_SQL, _CHECKED),
     "run_quality_checks": (RUN_QUALITY_CHECKS_SQL, _CHECKED),
+    "stop_calls_by_hour": (hourly.STOP_CALLS_BY_HOUR_SQL, ("stage_stop_times",)),
+    "route_supply_by_hour": (hourly.ROUTE_SUPPLY_BY_HOUR_SQL, ("stage_frequencies", "stage_trips")),
     "insight_summary": (
         analytics.INSIGHT_SUMMARY_SQL,
         ("dim_route", "stage_stops", "dim_date", "weekday_seasonality"),
