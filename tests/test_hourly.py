@@ -30,3 +30,15 @@ def test_calls_by_service_hour_keep_hours_past_midnight(spark):
     )
     got = {(r["stop_id"], r["hour"]): r["n_calls"] for r in hourly.stop_calls_by_hour(staging.stage_stop_times(calls)).collect()}
     assert got == {("A", 25): 2, ("A", 6): 1}
+
+
+def test_peak_hour_ties_go_to_the_earliest_hour(spark):
+    by_hour = spark.createDataFrame(
+        [("R", "S", 7, 6.0, 600.0), ("R", "S", 17, 6.0, 600.0), ("R", "S", 12, 2.0, 1800.0),
+         ("Q", "S", 8, 1 / 3 + 1 / 6, 900.0), ("Q", "S", 9, 0.5, 900.0)],
+        "route_id string, service_id string, hour int, departures double, headway_secs double",
+    )
+    got = {r["route_id"]: r for r in hourly.route_peak_hour(by_hour).collect()}
+    assert (got["R"]["peak_hour"], got["R"]["peak_departures"], got["R"]["day_departures"]) == (7, 6.0, 14.0)
+    assert got["R"]["hours_served"] == 3 and abs(got["R"]["peak_share"] - 6 / 14) < 1e-12
+    assert got["Q"]["peak_hour"] == 8

@@ -89,3 +89,32 @@ JOIN (SELECT DISTINCT trip_id, route_id, service_id FROM stage_trips) t ON t.tri
 WHERE f.headway_secs > 0 AND f.start_secs IS NOT NULL AND f.end_secs IS NOT NULL AND f.end_secs > f.start_secs
 GROUP BY t.route_id, t.service_id, h.hour
 """
+
+
+def route_peak_hour(by_hour: DataFrame) -> DataFrame:
+    """Per route and service: the hour with the most departures and its share of the day.
+
+    Departures are compared as 9-decimal fixed-point values, so sums that are
+    equal but for floating-point noise tie, and ties go to the earliest hour.
+    """
+    settled = F.col("departures").cast("decimal(38,9)")
+    return by_hour.groupBy("route_id", "service_id").agg(
+        F.max_by("hour", F.struct(settled, -F.col("hour"))).alias("peak_hour"),
+        F.max_by("departures", F.struct(settled, -F.col("hour"))).alias("peak_departures"),
+        F.sum("departures").alias("day_departures"),
+        F.count(F.lit(1)).cast("bigint").alias("hours_served"),
+    ).withColumn(
+        "peak_share", F.try_divide(F.col("peak_departures"), F.col("day_departures"))
+    )
+
+
+ROUTE_PEAK_HOUR_SQL = """
+SELECT route_id, service_id, hour AS peak_hour, departures AS peak_departures, day_departures,
+       hours_served, CASE WHEN day_departures <> 0 THEN departures / day_departures END AS peak_share
+FROM (SELECT *, row_number() OVER (PARTITION BY route_id, service_id
+                                   ORDER BY CAST(departures AS DECIMAL(38,9)) DESC, hour) AS rn,
+             sum(departures) OVER (PARTITION BY route_id, service_id) AS day_departures,
+             count(*) OVER (PARTITION BY route_id, service_id) AS hours_served
+      FROM route_supply_by_hour) r
+WHERE rn = 1
+"""

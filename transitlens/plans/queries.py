@@ -386,3 +386,9 @@ def route_supply_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures and headway per route, service and service hour."""
     wh = _wh(spark, data_dir)
     return hourly.route_supply_by_hour(wh.stage_trips, wh.stage_frequencies)
+
+
+def route_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak service hour of every route and service, with its share of the day's departures."""
+    wh = _wh(spark, data_dir)
+    return hourly.route_peak_hour(hourly.route_supply_by_hour(wh.stage_trips, wh.stage_frequencies))

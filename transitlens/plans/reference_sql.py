@@ -160,6 +160,7 @@ MODELS: dict[str, tuple[str, tuple[str, ...]]] = {
     "run_quality_checks": (RUN_QUALITY_CHECKS_SQL, _CHECKED),
     "stop_calls_by_hour": (hourly.STOP_CALLS_BY_HOUR_SQL, ("stage_stop_times",)),
     "route_supply_by_hour": (hourly.ROUTE_SUPPLY_BY_HOUR_SQL, ("stage_frequencies", "stage_trips")),
+    "route_peak_hour": (hourly.ROUTE_PEAK_HOUR_SQL, ("route_supply_by_hour",)),
     "insight_summary": (
         analytics.INSIGHT_SUMMARY_SQL,
         ("dim_route", "stage_stops", "dim_date", "weekday_seasonality"),
