@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -33,6 +34,10 @@ class BytePairs:
         self.ranks = ranks
         self.bytes_of = {i: t for t, i in ranks.items()}
         self.longest = max(map(len, ranks))
+        self.matches = ahocorasick.Automaton()
+        for token, i in ranks.items():
+            self.matches.add_word(token.decode("latin-1"), (len(token), i))
+        self.matches.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
         self.halves: dict[int, tuple[int, int] | None] = {}
 
@@ -75,24 +80,23 @@ class BytePairs:
 
     def extend(self, piece: bytes, last: list[int]) -> list[int]:
         """Complete ``last``, the last token of each prefix of ``piece`` from length 1 on."""
-        token_of, pairs = self.ranks.get, self.pairs
-        for end in range(len(last) + 1, len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = token_of(piece[start:end])
-                if token is None:
-                    continue
-                if start:
-                    pair = (last[start - 1], token)
-                    fits = pairs.get(pair)
-                    if fits is None:
-                        if len(pairs) > 4 * CACHED_PIECES:
-                            pairs.clear()
-                        fits = pairs[pair] = self.stands(*pair)
-                else:
-                    fits = self._reachable(token)
-                if fits:
-                    last.append(token)
-                    break
+        pairs = self.pairs
+        known = len(last)
+        for at, (size, token) in self.matches.iter(piece.decode("latin-1"), max(0, known + 1 - self.longest)):
+            if at < known:
+                continue
+            if at >= size:
+                pair = (last[at - size], token)
+                fits = pairs.get(pair)
+                if fits is None:
+                    if len(pairs) > 4 * CACHED_PIECES:
+                        pairs.clear()
+                    fits = pairs[pair] = self.stands(*pair)
+            else:
+                fits = self._reachable(token)
+            if fits:
+                last.append(token)
+                known += 1
         return last
 
     def encode_piece(self, piece: bytes) -> list[int]:
