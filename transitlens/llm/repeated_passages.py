@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlens.llm.lineage import checkpointed
 from transitlens.llm.texthash import Words, hash_words, mix, multipliers, text_blocks
 
 RUN_SENTENCES = 3
@@ -118,7 +119,10 @@ def remove_repeated_passages(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")
     ).where("id IS NOT NULL")
     runs = texts.mapInArrow(_hash_runs, "run long, id long")
-    shared = runs.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id != last_id")
+    # Stored before the join, so that Spark can split the partition of a run that most documents have.
+    shared = checkpointed(
+        runs.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id != last_id")
+    )
     later = (
         runs.join(shared, "run").where("id != first_id").groupBy("id").agg(F.collect_set("run").alias("repeated"))
     )

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlens.llm.lineage import checkpointed
+
 _MARKUP = re.compile(
     r"""<!--.*?-->|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|<[!?][^>]*+>""", re.DOTALL
 )
@@ -210,7 +212,8 @@ def extract_main_text(
 
     host = F.lower(F.regexp_extract(F.col(url_col), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    references = (
+    # Stored before the join, so that Spark can split the partition of a host that has most of the pages.
+    references = checkpointed(
         rows.where("host != '' AND html IS NOT NULL")
         .groupBy("host")
         .agg(F.min_by("html", F.struct(F.xxhash64("id"), "html")).alias("reference"), F.count("*").alias("pages"))
