@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 #: Splits text before encoding, as the rank files' vocabularies were built.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
+CACHED_PAIRS = 400_000
+ENCODED_AT_ONCE = 256
 
 
 class BytePairs:
@@ -38,7 +40,7 @@ class BytePairs:
         for token, i in ranks.items():
             self.matches.add_word(token.decode("latin-1"), (len(token), i))
         self.matches.make_automaton()
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.halves: dict[int, tuple[int, int] | None] = {}
 
     def _halves(self, token: int) -> tuple[int, int] | None:
@@ -86,12 +88,12 @@ class BytePairs:
             if at < known:
                 continue
             if at >= size:
-                pair = (last[at - size], token)
+                pair = last[at - size] << 32 | token
                 fits = pairs.get(pair)
                 if fits is None:
-                    if len(pairs) > 4 * CACHED_PIECES:
+                    if len(pairs) >= CACHED_PAIRS:
                         pairs.clear()
-                    fits = pairs[pair] = self.stands(*pair)
+                    fits = pairs[pair] = self.stands(last[at - size], token)
             else:
                 fits = self._reachable(token)
             if fits:
@@ -147,13 +149,12 @@ def encode(ranks: str, text: Column) -> Column:
         _, cache = load_ranks(SparkFiles.get(ranks))
         split = regex.compile(SPLIT_PATTERN).findall
         for column in texts:
-            parts = [
-                np.fromiter(chain.from_iterable(map(cache.__getitem__, split(t.as_py() or ""))), np.int32) for t in column
-            ]
-            yield pa.ListArray.from_arrays(
-                pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()),
-                pa.array(np.concatenate([np.zeros(0, np.int32), *parts])),
-            )
+            for at in range(0, len(column), ENCODED_AT_ONCE):
+                parts = [
+                    np.fromiter(chain.from_iterable(map(cache.__getitem__, split(t.as_py() or ""))), np.int32)
+                    for t in column.slice(at, ENCODED_AT_ONCE)
+                ]
+                yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts)))
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -164,6 +165,8 @@ def decode(ranks: str, ids: Column) -> Column:
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary, _ = load_ranks(SparkFiles.get(ranks))
         for column in columns:
-            yield pa.array([vocabulary.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in column], pa.binary())
+            for at in range(0, len(column), ENCODED_AT_ONCE):
+                rows = column.slice(at, ENCODED_AT_ONCE)
+                yield pa.array([vocabulary.decode(r.values.to_numpy().tolist() if r.is_valid else []) for r in rows], pa.binary())
 
     return F.arrow_udf(run, "binary")(ids)
