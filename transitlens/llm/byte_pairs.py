@@ -116,15 +116,21 @@ class BytePairs:
 
 
 class PieceCache(dict):
-    """Encodings of the pieces met so far; emptied when it holds ``CACHED_PIECES``."""
+    """Encodings of the pieces met lately.
+
+    When it holds ``CACHED_PIECES`` it starts anew, but keeps the former ones
+    aside until the next time, so that frequent pieces stay.
+    """
 
     def __init__(self, vocabulary: BytePairs):
-        self.vocabulary = vocabulary
+        self.vocabulary, self.former = vocabulary, {}
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
         if len(self) >= CACHED_PIECES:
+            self.former = dict(self)
             self.clear()
-        found = self[piece] = tuple(self.vocabulary.encode_piece(piece.encode()))
+        found = self.former.get(piece) or tuple(self.vocabulary.encode_piece(piece.encode()))
+        self[piece] = found
         return found
 
 
