@@ -9,37 +9,37 @@ FACT = "route_id string, date date, iso_dow int, departures double, headway_min
 
 @pytest.fixture()
 def tiny(spark):
-    # Route 1 runs Monday (100, 10) and Saturday (80, 12); route 2 runs Monday (50, 20).
+    # Two Wednesdays and a Sunday in two months; line q runs on the first date only.
     fact = spark.createDataFrame(
-        [("1", d("2025-06-02"), 1, 100.0, 10.0), ("1", d("2025-06-07"), 6, 80.0, 12.0),
-         ("2", d("2025-06-02"), 1, 50.0, 20.0)],
+        [("p", d("2025-10-29"), 3, 31.0, 7.5), ("q", d("2025-10-29"), 3, 9.0, None), ("p", d("2025-11-05"), 3, 24.0, 8.0),
+         ("p", d("2025-11-09"), 7, 13.0, 15.0)],
         FACT,
     )
-    dates = dimensions.dim_date(spark, d("2025-06-01"), d("2025-06-30"))
-    return fact, dates
+    return fact, dimensions.dim_date(spark, d("2025-10-01"), d("2025-11-30"))
 
 
 def test_seasonality_divides_by_fact_dates(tiny):
     fact, dates = tiny
     got = [(r["iso_dow"], r["day_name"], r["mean_departures"]) for r in analytics.weekday_seasonality(fact, dates).collect()]
-    assert got == [(1, "Monday", 150.0), (6, "Saturday", 80.0)]
+    assert got == [(3, "Wednesday", 32.0), (7, "Sunday", 13.0)]
     month = analytics.monthly_seasonality(fact, dates).collect()
-    assert [(r["year"], r["month"], r["mean_departures"]) for r in month] == [(2025, 6, 115.0)]
+    assert [(r["year"], r["month"], r["mean_departures"]) for r in month] == [(2025, 10, 40.0), (2025, 11, 18.5)]
 
 
 def test_empty_period_keeps_columns(tiny):
     fact, dates = tiny
-    empty = analytics.weekday_seasonality(fact, dates, d("2025-07-01"), d("2025-07-31"))
+    empty = analytics.weekday_seasonality(fact, dates, d("2026-01-01"), d("2026-01-31"))
     assert empty.columns == ["iso_dow", "day_name", "mean_departures"] and empty.count() == 0
     reversed_ = analytics.filter_period(fact, d("2025-06-30"), d("2025-06-01"))
     assert reversed_.count() == 0 and reversed_.columns == fact.columns
-    assert analytics.filter_period(fact, None, d("2025-06-01")).count() == 3
+    assert analytics.filter_period(fact, None, d("2025-06-01")).count() == 4
+    assert analytics.filter_period(fact, d("2025-11-05"), d("2025-11-09")).count() == 2
 
 
 def test_day_labels_and_bad_weekday(spark, tiny):
     fact, dates = tiny
     got = analytics.label_day_type(analytics.weekday_seasonality(fact, dates)).collect()
-    assert [(r["day_label"], r["day_type"]) for r in got] == [("Seg", "Dia útil"), ("Sáb", "Fim de semana")]
+    assert [(r["day_label"], r["day_type"]) for r in got] == [("Qua", "Dia útil"), ("Dom", "Fim de semana")]
     bad = spark.createDataFrame([(8, 1.0)], "iso_dow int, mean_departures double")
     with pytest.raises(Exception, match="unknown ISO weekday"):
         analytics.label_day_type(bad).collect()
@@ -70,32 +70,35 @@ def test_period_kpis_skip_null_headways(spark):
 
 
 def test_rain_groups_and_correlation(spark):
-    # Two dry days at 100 and two wet days (12 and 5 mm) at 80, plus one day of unknown weather.
+    # Supply falls by 3 departures for each mm; one date has no weather.
+    rows = [(5, 0.0, 9.0, False), (6, 2.0, 8.0, True), (7, 6.0, 4.0, True), (8, 0.0, 9.5, False), (9, None, None, None)]
     daily = spark.createDataFrame(
-        [(d("2025-06-01"), 100.0, 10.0, 0.0, 20.0, False), (d("2025-06-02"), 100.0, 10.0, 0.0, 21.0, False),
-         (d("2025-06-03"), 80.0, 12.0, 12.0, 18.0, True), (d("2025-06-04"), 80.0, 12.0, 5.0, 19.0, True),
-         (d("2025-06-05"), 90.0, None, None, None, None)],
+        [(d("2026-02-01").replace(day=n), 60.0 - 3 * (mm or 0), 6.0 if mm else None, mm, temp, wet) for n, mm, temp, wet in rows],
         "date date, total_departures double, headway_min double, precip_total_mm double, temp_mean_c double, rained boolean",
     )
-    groups = {r["rained"]: r for r in analytics.supply_by_rain(daily).collect()}
-    assert groups[True]["mean_supply"] == 80.0 and groups[False]["mean_supply"] == 100.0
-    assert groups[None]["condition"] == "sem chuva" and groups[None]["headway_min"] is None
+    groups = {r["rained"]: (r["mean_supply"], r["headway_min"]) for r in analytics.supply_by_rain(daily).collect()}
+    assert groups == {True: (48.0, 6.0), False: (60.0, None), None: (60.0, None)}
     corr = analytics.weather_correlation(daily).first()
-    assert corr["corr_precip"] < 0 and corr["corr_temp"] > 0
+    assert corr["corr_precip"] == pytest.approx(-1) and corr["corr_temp"] > 0.9
     flat = daily.withColumn("total_departures", F.lit(1.0))
     assert analytics.weather_correlation(flat).first()["corr_precip"] is None
 
 
-def test_insight_summary_uses_first_weekday(spark):
-    season = spark.createDataFrame(
-        [(1, "Monday", 150.0), (6, "Saturday", 80.0), (7, "Sunday", 70.0)],
-        "iso_dow int, day_name string, mean_departures double",
+def test_insight_summary_compares_sunday_with_weekdays(spark):
+    season = spark.createDataFrame([(2, "Tuesday", 640.0), (6, "Saturday", 500.0), (7, "Sunday", 480.0)], "iso_dow int, day_name string, mean_departures double")
+    names = spark.createDataFrame([("m",), ("n",), ("o",)], "route_id string")
+    dates = dimensions.dim_date(spark, d("2025-10-01"), d("2025-11-30"))
+    got = analytics.insight_summary(names, names.withColumnRenamed("route_id", "stop_id"), dates, season).first()
+    assert (got["n_routes"], got["weekday_supply"], got["sunday_drop_pct"]) == (3, 640.0, 25.0)
+
+
+def test_available_period(spark):
+    daily = spark.createDataFrame(
+        [(d("2026-01-09"), 30.0, 2, 5.0, False, 1.0, 9.0, True), (d("2026-01-10"), 10.0, 1, 8.0, True, None, None, None)],
+        "date date, total_departures double, n_active_routes long, headway_min double, is_weekend boolean, "
+        "precip_total_mm double, temp_mean_c double, rained boolean",
     )
-    routes = spark.createDataFrame([("1",), ("2",)], "route_id string")
-    stops_ = spark.createDataFrame([("s",)], "stop_id string")
-    dates = dimensions.dim_date(spark, d("2025-06-01"), d("2025-06-30"))
-    got = analytics.insight_summary(routes, stops_, dates, season).first()
-    assert (got["n_routes"], got["weekday_supply"], got["sunday_drop_pct"]) == (2, 150.0, 53.0)
+    assert tuple(analytics.available_period(daily).first())[:2] == (d("2026-01-09"), d("2026-01-10"))
 
 
 def test_stop_activity_intensity_and_centre(spark):
@@ -136,9 +139,9 @@ def test_approximate_centre_is_within_the_rank_tolerance(spark):
 
 def test_pattern_trends_equal_the_fact_trends(spark):
     from transitlens.operators import supply
-    from tests.test_supply import _fixture_fact
+    from tests.test_supply import _summer_fact
 
-    ts, sd, fact = _fixture_fact(spark)
+    ts, sd, fact = _summer_fact(spark)
     dates_, members = supply.day_patterns(sd)
     rp = supply.route_pattern_fact(supply.route_pattern_supply(ts, members))
     got = {r["route_id"]: r for r in analytics.route_trends_from_patterns(rp, dates_).collect()}
@@ -147,5 +150,5 @@ def test_pattern_trends_equal_the_fact_trends(spark):
     for route, w in want.items():
         g = got[route]
         assert (g["n_days"], g["recent_supply"], g["supply_delta"]) == (w["n_days"], w["recent"], w["delta"])
-    short = analytics.route_trends_from_patterns(rp, dates_, d("2025-06-02"), d("2025-06-02")).collect()
+    short = analytics.route_trends_from_patterns(rp, dates_, d("2025-07-05"), d("2025-07-05")).collect()
     assert {r["n_days"] for r in short} == {1} and {r["supply_delta"] for r in short} == {0.0}

@@ -1,5 +1,7 @@
 """Batch jobs on the smallest landed tables: round trips, repeatable builds, join fallbacks."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from transitlens.operators.joins import join_small_side
@@ -46,3 +48,16 @@ def test_two_builds_give_identical_marts(spark, small_dir):
     views = {r["name"] for r in jobs.load_raw_tables(spark, jobs.raw_dir(spark, small_dir)).collect()}
     assert views == {f"raw_{t}" for t in jobs.RAW_TABLES}
     assert spark.table("raw_trips").count() == tables.read_gtfs(spark, small_dir, "trips").count()
+
+
+def test_marts_follow_the_landed_tables(spark, small_dir, tmp_path):
+    for path in tables.landed_paths(small_dir):
+        os.symlink(path, tmp_path / os.path.basename(path))
+    before = {r["mart"]: r["rows"] for r in jobs.build_marts(spark, str(tmp_path)).collect()}
+    raw = jobs.raw_dir(spark, str(tmp_path))
+    assert raw == jobs.raw_dir(spark, str(tmp_path))
+    os.remove(tmp_path / "gtfs_trips.parquet")
+    tables.read_gtfs(spark, small_dir, "trips").limit(100).write.parquet(str(tmp_path / "gtfs_trips.parquet"))
+    assert jobs.raw_dir(spark, str(tmp_path)) != raw
+    after = {r["mart"]: r["rows"] for r in jobs.build_marts(spark, str(tmp_path)).collect()}
+    assert after["route_day_fact"] < before["route_day_fact"] / 2 and after["dim_stop"] == before["dim_stop"]

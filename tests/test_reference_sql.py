@@ -18,18 +18,6 @@ CASES = {
     "stage_population": q.stage_population,
     "service_dates": q.service_dates,
     "trip_supply": q.trip_supply,
-    "route_day_supply": q.route_day_supply,
-    "route_summary": q.route_summary,
-    "network_daily": q.network_daily,
-    "top_supply_routes": q.top_supply_routes,
-    "worst_headway_routes": q.worst_headway_routes,
-    "weekday_seasonality": q.weekday_seasonality,
-    "supply_by_rain": q.supply_by_rain,
-    "weather_correlation": q.weather_correlation,
-    "network_kpis": q.network_kpis,
-    "period_kpis": q.period_kpis,
-    "half_period_trend": q.half_period_trend,
-    "insight_summary": q.insight_summary,
     "list_routes": q.list_routes,
     "route_by_short_name": q.route_by_short_name,
     "busiest_stops": q.busiest_stops,
@@ -38,8 +26,6 @@ CASES = {
     "resolve_weather_columns": q.resolve_weather_columns,
     "parse_weather": q.parse_weather,
     "daily_weather": q.daily_weather,
-    "check_unique": q.check_unique,
-    "check_relationships": q.check_relationships,
 }
 
 

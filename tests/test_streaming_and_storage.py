@@ -1,7 +1,7 @@
 import os
 
 from tests.conftest import d
-from tests.test_weather import MODERN, OLD
+from tests.test_weather import DASHED, STATION
 from transitlens.plans import storage
 from transitlens.streaming import weather_stream
 
@@ -16,10 +16,10 @@ def _land(folder, name, text, stamp):
 def test_stream_resumes_without_losing_or_repeating_files(spark, tmp_path):
     landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "hourly", "checkpoint"))
     os.makedirs(landing)
-    _land(landing, "a.csv", MODERN, 1_700_000_000)
+    _land(landing, "a.csv", STATION, 1_700_000_000)
     first = weather_stream.run_weather_stream(spark, landing, table, ckpt, d("2025-06-01"), d("2026-05-31"), 1)
     assert first.count() == 4
-    _land(landing, "b.csv", OLD, 1_700_000_100)
+    _land(landing, "b.csv", DASHED, 1_600_000_000)  # stamped years before the first
     again = weather_stream.run_weather_stream(spark, landing, table, ckpt, d("2025-06-01"), d("2026-05-31"), 1)
     assert again.count() == 6
     rerun = weather_stream.run_weather_stream(spark, landing, table, ckpt, d("2025-06-01"), d("2026-05-31"), 1)

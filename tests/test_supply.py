@@ -75,61 +75,60 @@ def test_service_dates_clip_reject_and_deduplicate(spark):
     assert [r[0] for r in mondays] == [1]
 
 
-def _fixture_fact(spark):
-    # The two-route feed described for the end-to-end values of the supply chain.
-    trips = [("8000-10", "USD", "8000-10-0", None, "0"), ("875A-10", "U__", "875A-10-0", None, "0")]
+def _summer_fact(spark):
+    """A made-up summer timetable of two lines, one with a day and a night pattern.
+
+    DAY runs on Tuesdays, Thursdays and Saturdays of July 2025 (14 dates), NIGHT on
+    Fridays and Saturdays until 15 August (13 dates); they share four Saturdays.
+    """
+    trips = [("L7", "DAY", "l7.x", None, "0"), ("L7", "NIGHT", "l7.y", None, "1"), ("N2", "NIGHT", "n2", "Harbour", None)]
     freqs = [
-        ("8000-10-0", "05:00:00", "09:00:00", "600"),
-        ("8000-10-0", "09:00:00", "16:00:00", "1200"),
-        ("875A-10-0", "06:00:00", "10:00:00", "900"),
-    ]
-    calls = [
-        ("8000-10-0", "05:00:00", "05:00:00", "70001", "1"),
-        ("8000-10-0", "05:10:00", "05:10:00", "70003", "2"),
-        ("875A-10-0", "06:00:00", "06:00:00", "70002", "1"),
-        ("875A-10-0", "06:10:00", "06:10:00", "70003", "2"),
+        ("l7.x", "7:00:00", "8:30:00", "540"),  # 10 departures
+        ("l7.x", "8:30:00", "12:30:00", "1440"),  # 10 departures
+        ("l7.y", "22:00:00", "26:00:00", "1200"),  # 12 departures
+        ("n2", "23:00:00", "25:00:00", "450"),  # 16 departures
     ]
     cal = frame(
         spark,
         [
-            ("USD", "1", "1", "1", "1", "1", "1", "1", "20250101", "20261231"),
-            ("U__", "1", "1", "1", "1", "1", "0", "0", "20250101", "20261231"),
+            ("DAY", "0", "1", "0", "1", "0", "1", "0", "20250701", "20250731"),
+            ("NIGHT", "0", "0", "0", "0", "1", "1", "0", "20250701", "20250815"),
         ],
         CALENDAR,
     )
-    ts = _trip_supply(spark, trips, freqs, calls)
+    ts = _trip_supply(spark, trips, freqs, [("n2", "23:00:00", "23:00:00", "pier", "1")])
     sd = supply.service_dates(staging.stage_calendar(cal), *WINDOW)
     return ts, sd, supply.route_day_fact(supply.route_day_supply(ts, sd))
 
 
-def test_fixture_feed_end_to_end_values(spark):
-    ts, sd, fact = _fixture_fact(spark)
+def test_summer_timetable_from_trips_to_summary(spark):
+    ts, sd, fact = _summer_fact(spark)
     by_trip = {r["trip_id"]: r for r in ts.collect()}
-    assert by_trip["8000-10-0"]["departures"] == 45.0
-    assert abs(by_trip["8000-10-0"]["headway_secs"] - 981.8181818) < 1e-6
-    assert by_trip["875A-10-0"]["departures"] == 16.0
-    assert sd.count() == 625 and fact.count() == 625
+    assert [by_trip[t]["departures"] for t in ("l7.x", "l7.y", "n2")] == [20.0, 12.0, 16.0]
+    assert abs(by_trip["l7.x"]["headway_secs"] - (5400 * 540 + 14400 * 1440) / 19800) < 1e-6
+    assert sd.count() == 27 and fact.count() == 23 + 13
     summary = {r["route_id"]: r for r in marts.route_summary(fact).collect()}
-    a = summary["8000-10"]
-    assert (a["days_operated"], a["mean_departures"], a["mean_departures_weekend"]) == (365, 45.0, 45.0)
-    assert a["headway_min"] == 16.4 and a["total_departures"] == 16425.0
-    b = summary["875A-10"]
-    assert (b["days_operated"], b["mean_departures"], b["mean_departures_weekend"]) == (260, 16.0, None)
-    assert b["headway_min"] == 15.0 and b["total_departures"] == 4160.0
+    columns = ["days_operated", "total_departures", "mean_departures", "mean_departures_weekday", "mean_departures_weekend", "headway_min"]
+    # L7: ten dates with 20 departures, nine with 12 and four with both.
+    assert [summary["L7"][c] for c in columns] == [23, 436.0, 19.0, 16.7, 25.3, 20.0]
+    assert [summary["N2"][c] for c in columns] == [13, 208.0, 16.0, 16.0, 16.0, 7.5]
 
 
-def test_network_daily_weekday_and_weekend_values(spark):
-    _, _, fact = _fixture_fact(spark)
+def test_network_totals_of_single_dates(spark):
+    _, _, fact = _summer_fact(spark)
     dates = dimensions.dim_date(spark, *WINDOW)
-    no_weather = spark.createDataFrame(
-        [], "date date, precip_total_mm double, temp_mean_c double, rained boolean"
-    )
-    daily = {r["is_weekend"]: r for r in marts.network_daily(fact, dates, no_weather).collect()}
-    assert (daily[False]["total_departures"], daily[False]["n_active_routes"]) == (61.0, 2)
-    assert daily[False]["headway_min"] == 15.68
-    assert (daily[True]["total_departures"], daily[True]["n_active_routes"], daily[True]["headway_min"]) == (
-        45.0, 1, 16.36,
-    )
+    weather = spark.createDataFrame([(d("2025-07-01"), 3.5, 14.0, True)], "date date, precip_total_mm double, temp_mean_c double, rained boolean")
+    daily = {r["date"]: r for r in marts.network_daily(fact, dates, weather).collect()}
+    got = [(daily[d(x)]["total_departures"], daily[d(x)]["n_active_routes"], daily[d(x)]["headway_min"], daily[d(x)]["rained"]) for x in ("2025-07-01", "2025-07-05", "2025-08-15")]
+    assert got == [(20.0, 1, 19.91, True), (48.0, 2, 13.72, None), (28.0, 2, 13.75, None)]
+    assert len(daily) == 14 + 13 - 4
+
+
+def test_trends_compare_the_two_halves_of_a_changing_series(spark):
+    _, _, fact = _summer_fact(spark)
+    got = {r["route_id"]: (r["n_days"], r["recent"], r["delta"]) for r in analytics.route_trend(fact).collect()}
+    # L7's first eleven dates have 220 departures, its last twelve 216.
+    assert got == {"L7": (23, 18.0, -2.0), "N2": (13, 16.0, 0.0)}
 
 
 def test_multi_service_trip_counts_once_per_date(spark):
@@ -190,7 +189,7 @@ def test_worst_headway_breaks_ties_by_route_id(spark):
 
 
 def test_compressed_marts_equal_the_fact_based_ones(spark):
-    ts, sd, fact = _fixture_fact(spark)
+    ts, sd, fact = _summer_fact(spark)
     dates_, members = supply.day_patterns(sd)
     rp = supply.route_pattern_fact(supply.route_pattern_supply(ts, members))
     days = marts.pattern_days(dates_)
@@ -203,4 +202,4 @@ def test_compressed_marts_equal_the_fact_based_ones(spark):
     b = sorted(tuple(r) for r in marts.network_daily_from_patterns(rp, dates_, dims, wx).collect())
     assert a == b
     means = {r["route_id"]: r for r in marts.route_means_from_patterns(rp, days).collect()}
-    assert means["8000-10"]["mean_departures"] == 45.0
+    assert round(means["L7"]["mean_departures"], 4) == 18.9565

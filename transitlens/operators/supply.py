@@ -281,21 +281,3 @@ LEFT JOIN (
 LEFT JOIN (SELECT trip_id, count(*) AS n FROM stage_stop_times GROUP BY trip_id) s
   ON s.trip_id = t.trip_id
 """
-
-ROUTE_DAY_SUPPLY_SQL = """
-SELECT route_id || '|' || strftime(date, '%Y-%m-%d') AS route_day_key, route_id, date,
-       CAST(isodow(date) AS INTEGER) AS iso_dow,
-       sum(departures) AS departures,
-       sum(headway_secs * departures) / nullif(sum(departures), 0) AS headway_secs,
-       sum(n_stops * departures) / nullif(sum(departures), 0) AS stops_per_trip,
-       CAST(count(DISTINCT trip_id) AS BIGINT) AS n_patterns
-FROM trip_supply JOIN service_dates USING (service_id)
-GROUP BY route_id, date
-"""
-
-ROUTE_DAY_FACT_SQL = """
-SELECT route_day_key, route_id, date, iso_dow,
-       CAST(round(CAST(departures AS DECIMAL(38,9)), 0) AS DOUBLE) AS departures,
-       headway_secs / 60 AS headway_min, stops_per_trip, n_patterns
-FROM route_day_supply
-"""

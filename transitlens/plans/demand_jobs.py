@@ -1,6 +1,6 @@
 """Demand-model jobs of a data folder: features, label, split, fit, compare, save, score.
 
-Fitted trees are stored per data folder in the workspace model store, so the
+Fitted trees are stored per state of the data folder in the workspace, so the
 questions that need "the fitted model" (predictions, importances, scoring,
 what-if curves) reuse one fit of the same data, seed and settings instead of
 boosting 200 rounds each time.
@@ -17,12 +17,19 @@ from pyspark.sql import functions as F
 from transitlens.operators import analytics, demand
 from transitlens.plans import models, storage
 from transitlens.plans.warehouse import Warehouse
+from transitlens.sources import tables
 
 SCENARIO = {"month": 1, "precip_mm": 10.0, "temp_c": 25.0}
 RAIN_CURVE = {"iso_dow": 3, "month": 1, "temp_c": 25.0, "precips": [float(p) for p in range(0, 61, 5)]}
 RELOAD_TOLERANCE = 1e-6
 
 
+def _model_store(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where models of one job are kept, apart for every state of the landed tables."""
+    stamp = storage.input_stamp(spark, tables.landed_paths(data_dir))
+    return storage.workspace(spark, data_dir, "models", name, stamp)
+
+
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(spark, data_dir)
 
@@ -66,7 +73,7 @@ def fitted_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, Dat
     """(model, metadata, split rows): the stored fit for this data, fitting it when absent."""
     wh = _wh(spark, data_dir).checkpoint("route_day_supply")
     split = labelled_split(wh).checkpoint(eager=True)
-    store = storage.workspace(spark, data_dir, "models", "demand_gbt")
+    store = _model_store(spark, data_dir, "fitted")
     found = models.latest_model(spark, store)
     if found is not None:
         model, meta = found
@@ -130,7 +137,7 @@ SAVED_METADATA_COLUMNS = [
 def save_and_reload_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fitted trees with metadata, reload them, and check predictions agree."""
     model, meta, split = fitted_model(spark, data_dir)
-    store = storage.workspace(spark, data_dir, "models", "saved")
+    store = _model_store(spark, data_dir, "saved")
     models.save_model(model, meta, store)
     reloaded, reloaded_meta = models.latest_model(spark, store)
     valid = split.where(F.col("split") == "valid").select("route_id", "date", *demand.FEATURES)
@@ -153,7 +160,7 @@ def scenario_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_sensitivity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted demand per route as rain goes from 0 to 60 mm (Wednesday, January, 25 degrees)."""
-    store = storage.workspace(spark, data_dir, "models", "saved")
+    store = _model_store(spark, data_dir, "saved")
     if models.latest_model(spark, store) is None:
         save_and_reload_model_query(spark, data_dir).collect()
     model, _ = models.latest_model(spark, store)
@@ -181,7 +188,7 @@ def train_demand_models_query(spark: SparkSession, data_dir: str) -> DataFrame:
         val_mae=gbt["mae"], val_rmse=gbt["rmse"], winner=winner, n_train=n_train,
         params=_params_key(wh),
     )
-    models.save_model(model, meta, storage.workspace(spark, data_dir, "models", "demand_gbt"))
+    models.save_model(model, meta, _model_store(spark, data_dir, "demand_gbt"))
     rows = [
         ("baseline", n_train, n_valid, base["mae"], base["rmse"], not gbt_wins),
         ("gbt", n_train, n_valid, gbt["mae"], gbt["rmse"], gbt_wins),
@@ -212,7 +219,7 @@ def train_demand_models_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_demand_batch_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every route-day with the model stored by the training job; write the scores."""
-    store = storage.workspace(spark, data_dir, "models", "demand_gbt")
+    store = _model_store(spark, data_dir, "demand_gbt")
     found = models.latest_model(spark, store)
     if found is None:
         train_demand_models_query(spark, data_dir)

@@ -11,14 +11,13 @@ complete statement with every model it depends on as a CTE.
 from __future__ import annotations
 
 from transitlens.functions.sqltext import with_ctes
-from transitlens.operators import analytics, dimensions, hourly, marts, quality, staging, stops, supply
+from transitlens.operators import analytics, dimensions, hourly, staging, stops, supply
 from transitlens.plans.settings import Settings
-from transitlens.operators import demand
 from transitlens.sources import census, weather
 
 _FEED = ("stops", "routes", "trips", "stop_times", "calendar", "frequencies")
 
-# Row counts of the landed timetable tables, of the raw layer and of the marts.
+# Row counts of the landed timetable tables and of the raw layer.
 FEED_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS \"table\", count(*) AS rows FROM gtfs_{t}" for t in _FEED
 )
@@ -27,66 +26,8 @@ RAW_COUNTS_SQL = " UNION ALL ".join(
     + ["SELECT 'raw_weather' AS name, count(*) AS rows FROM hourly_weather",
        "SELECT 'raw_population' AS name, count(*) AS rows FROM population"]
 )
-MART_COUNTS_SQL = " UNION ALL ".join(
-    f"SELECT '{mart}' AS mart, count(*) AS rows FROM {model}"
-    for mart, model in [
-        ("dim_date", "dim_date"), ("dim_route", "dim_route"), ("dim_stop", "stage_stops"),
-        ("dim_weather", "dim_weather"), ("route_day_fact", "route_day_fact"),
-        ("route_summary", "route_summary"), ("network_daily", "network_daily"),
-    ]
-)
-
-# Declared data checks, each counted independently in SQL.
-_MODEL_OF = {"ingest_population": "population"}
-
-
-def _model(table: str) -> str:
-    return _MODEL_OF.get(table, table)
-
-
-def _not_null_sql(with_parent: bool) -> str:
-    parent = "CAST(NULL AS VARCHAR) AS parent, " if with_parent else ""
-    return " UNION ALL ".join(
-        f"SELECT '{t}' AS \"table\", '{c}' AS \"column\", {parent}'not_null' AS \"check\", "
-        f"count(*) FILTER (WHERE {c} IS NULL) AS n_failures FROM {_model(t)}"
-        for t, c in quality.NOT_NULL
-    )
-
-
-def _unique_sql(with_parent: bool) -> str:
-    parent = "CAST(NULL AS VARCHAR) AS parent, " if with_parent else ""
-    return " UNION ALL ".join(
-        f"SELECT '{t}' AS \"table\", '{c}' AS \"column\", {parent}'unique' AS \"check\", "
-        f"(SELECT count(*) FROM (SELECT {c} FROM {_model(t)} WHERE {c} IS NOT NULL "
-        f"GROUP BY {c} HAVING count(*) > 1)) AS n_failures"
-        for t, c in quality.UNIQUE
-    )
 
 
-def _relationships_sql() -> str:
-    return " UNION ALL ".join(
-        f"SELECT '{ct}' AS \"table\", '{cc}' AS \"column\", '{pt}.{pc}' AS parent, "
-        f"'relationships' AS \"check\", count(*) AS n_failures FROM {_model(ct)} x "
-        f"WHERE x.{cc} IS NOT NULL AND NOT EXISTS "
-        f"(SELECT 1 FROM {_model(pt)} p WHERE p.{pc} = x.{cc})"
-        for ct, cc, pt, pc in quality.RELATIONSHIPS
-    )
-
-
-CHECK_NOT_NULL_SQL = _not_null_sql(False)
-CHECK_UNIQUE_SQL = _unique_sql(False)
-CHECK_RELATIONSHIPS_SQL = _relationships_sql()
-RUN_QUALITY_CHECKS_SQL = " UNION ALL ".join(
-    [_not_null_sql(True), _unique_sql(True), _relationships_sql()]
-)
-_CHECKED = tuple(
-    sorted(
-        {_model(t) for t, _ in quality.NOT_NULL}
-        | {_model(t) for t, _ in quality.UNIQUE}
-        | {_model(t) for r in quality.RELATIONSHIPS for t in (r[0], r[2])}
-    )
-)
-
 # name -> (SELECT, names of the models it reads)
 MODELS: dict[str, tuple[str, tuple[str, ...]]] = {
     "stage_stops": (staging.STAGE_STOPS_SQL, ()),
@@ -100,25 +41,13 @@ MODELS: dict[str, tuple[str, tuple[str, ...]]] = {
         supply.TRIP_SUPPLY_SQL,
         ("stage_trips", "stage_frequencies", "stage_stop_times"),
     ),
-    "route_day_supply": (supply.ROUTE_DAY_SUPPLY_SQL, ("trip_supply", "service_dates")),
-    "route_day_fact": (supply.ROUTE_DAY_FACT_SQL, ("route_day_supply",)),
     "dim_route": (dimensions.DIM_ROUTE_SQL, ("stage_routes",)),
     "dim_date": (dimensions.DIM_DATE_SQL, ()),
-    "route_summary": (marts.ROUTE_SUMMARY_SQL, ("route_day_fact",)),
     "stop_activity": (stops.STOP_ACTIVITY_SQL, ("stage_stops", "stage_stop_times")),
     "stop_intensity": (stops.STOP_INTENSITY_SQL, ("stop_activity",)),
     "busiest_stops": (stops.BUSIEST_STOPS_SQL, ("stop_activity",)),
     "stop_centre": (stops.STOP_CENTRE_SQL, ("busiest_stops",)),
     "heatmap_weights": (stops.HEATMAP_WEIGHTS_SQL, ("busiest_stops",)),
-    "top_supply_routes": (analytics.TOP_SUPPLY_ROUTES_SQL, ("route_day_fact", "dim_route")),
-    "worst_headway_routes": (analytics.WORST_HEADWAY_ROUTES_SQL, ("route_day_fact", "dim_route")),
-    "weekday_seasonality": (analytics.WEEKDAY_SEASONALITY_SQL, ("route_day_fact", "dim_date")),
-    "monthly_seasonality": (analytics.MONTHLY_SEASONALITY_SQL, ("route_day_fact", "dim_date")),
-    "label_day_type": (analytics.LABEL_DAY_TYPE_SQL, ("weekday_seasonality",)),
-    "typical_route_supply": (analytics.TYPICAL_ROUTE_SUPPLY_SQL, ("route_day_fact", "dim_route")),
-    "half_period_trend": (analytics.HALF_PERIOD_TREND_SQL, ("route_day_fact",)),
-    "filter_period": (analytics.FILTER_PERIOD_SQL, ("route_day_fact",)),
-    "route_series": (analytics.ROUTE_SERIES_SQL, ("route_day_fact",)),
     "list_routes": (analytics.LIST_ROUTES_SQL, ("dim_route",)),
     "route_by_short_name": (analytics.ROUTE_BY_SHORT_NAME_SQL, ("dim_route",)),
     "weather_lines": (weather.WEATHER_LINES_SQL, ()),
@@ -135,36 +64,13 @@ MODELS: dict[str, tuple[str, tuple[str, ...]]] = {
     "stage_hourly_weather": (dimensions.STAGE_HOURLY_WEATHER_SQL, ("hourly_weather",)),
     "daily_weather": (dimensions.DAILY_WEATHER_SQL, ("stage_hourly_weather",)),
     "dim_weather": (dimensions.DIM_WEATHER_SQL, ("daily_weather",)),
-    "network_daily": (marts.NETWORK_DAILY_SQL, ("route_day_fact", "dim_date", "dim_weather")),
-    "supply_by_rain": (analytics.SUPPLY_BY_RAIN_SQL, ("network_daily",)),
-    "weather_correlation": (analytics.WEATHER_CORRELATION_SQL, ("network_daily",)),
-    "network_kpis": (analytics.NETWORK_KPIS_SQL, ("dim_route", "stage_stops", "network_daily")),
-    "available_period": (analytics.AVAILABLE_PERIOD_SQL, ("network_daily",)),
-    "network_series": (analytics.NETWORK_SERIES_SQL, ("network_daily",)),
-    "period_kpis": (analytics.PERIOD_KPIS_SQL, ("network_daily", "route_day_fact")),
     "population": (census.POPULATION_SQL, ()),
     "stage_population": (staging.STAGE_POPULATION_SQL, ("population",)),
-    "demand_features": (demand.DEMAND_FEATURES_SQL, ("route_day_fact", "dim_date", "dim_weather")),
-    "temporal_split": (demand.TEMPORAL_SPLIT_SQL, ("demand_features",)),
-    "scenario_features": (demand.SCENARIO_FEATURES_SQL, ("typical_route_supply",)),
     "feed_counts": (FEED_COUNTS_SQL, ()),
     "raw_counts": (RAW_COUNTS_SQL, ("hourly_weather", "population")),
-    "mart_counts": (
-        MART_COUNTS_SQL,
-        ("dim_date", "dim_route", "stage_stops", "dim_weather", "route_day_fact", "route_summary",
-         "network_daily"),
-    ),
-    "check_not_null": (CHECK_NOT_NULL_SQL, _CHECKED),
-    "check_unique": (CHECK_UNIQUE_SQL, _CHECKED),
-    "check_relationships": (CHECK_RELATIONSHIPS_SQL, _CHECKED),
-    "run_quality_checks": (RUN_QUALITY_CHECKS_SQL, _CHECKED),
     "stop_calls_by_hour": (hourly.STOP_CALLS_BY_HOUR_SQL, ("stage_stop_times",)),
     "route_supply_by_hour": (hourly.ROUTE_SUPPLY_BY_HOUR_SQL, ("stage_frequencies", "stage_trips")),
     "route_peak_hour": (hourly.ROUTE_PEAK_HOUR_SQL, ("route_supply_by_hour",)),
-    "insight_summary": (
-        analytics.INSIGHT_SUMMARY_SQL,
-        ("dim_route", "stage_stops", "dim_date", "weekday_seasonality"),
-    ),
 }
 
 

@@ -1,8 +1,9 @@
 """Where jobs write, and how a written table is replaced atomically.
 
 Jobs write under a workspace in the shared folder the cluster names in
-``spark.checkpoint.dir``.  A session without one (a local run) gets a fresh
-folder of its own, which is then also used for checkpoints.
+``spark.checkpoint.dir``.  A local session without one gets a fresh folder of
+its own, which is then also used for checkpoints; on a cluster the setting is
+required, because executors share no local folder.
 
 A published table is a folder of versions ``v=<sortable stamp>``; each
 version is written completely by one Spark job, whose commit marks it with
@@ -15,11 +16,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION_PREFIX = "v="
 
@@ -27,8 +30,8 @@ _VERSION_PREFIX = "v="
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh folder is made and set
-    as the checkpoint folder, so checkpoints and outputs still have a home.
+    When a local session names none, a fresh folder is made and set as the
+    checkpoint folder, so checkpoints and outputs still have a home.
     """
     sc = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
@@ -39,17 +42,35 @@ def checkpoint_root(spark: SparkSession) -> str:
     in_use = sc.getCheckpointDir()
     if in_use:
         return in_use.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="transitlens-")
     sc.setCheckpointDir(local)
     return local
 
 
 def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A folder for outputs derived from ``data_dir``, keyed by its absolute path."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """A folder for outputs derived from ``data_dir``, keyed by its address or absolute local path."""
+    address = data_dir.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", data_dir) else os.path.abspath(data_dir)
+    key = hashlib.sha1(address.encode()).hexdigest()[:12]
     return "/".join([checkpoint_root(spark), "transitlens", key, *parts])
 
 
+def input_stamp(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths``: their names, sizes and times of change.
+
+    Results stored under a folder named by it are found again only while the
+    input they were made from is unchanged.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(paths)
+        .agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
+    )
+    return hashlib.sha1(repr(tuple(files.first())).encode()).hexdigest()[:12]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -97,27 +118,6 @@ def has_published(spark: SparkSession, table_dir: str) -> bool:
     return bool(committed_versions(spark, table_dir))
 
 
-def publish_set(frames: dict[str, DataFrame], set_dir: str) -> dict[str, DataFrame]:
-    """Write several tables as one run that becomes current only when all are written.
-
-    Tables go to ``<set_dir>/v=<stamp>/<name>``; a final ``_committed`` marker
-    table makes the run current.  Readers of :func:`read_set` therefore see
-    all tables of one run or of the previous one, never a mix.  Frames are
-    written in the given order, so later ones may read earlier ones back.
-    """
-    spark = next(iter(frames.values())).sparkSession
-    run_dir = f"{set_dir.rstrip('/')}/{new_version()}"
-    written = {}
-    for name, df in frames.items():
-        path = f"{run_dir}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        written[name] = spark.read.parquet(path)
-    spark.createDataFrame([(n,) for n in frames], "table string").coalesce(1).write.parquet(
-        f"{run_dir}/_committed"
-    )
-    return written
-
-
 def committed_runs(spark: SparkSession, set_dir: str) -> list[str]:
     fs, root = _fs(spark, set_dir)
     if not fs.exists(root):

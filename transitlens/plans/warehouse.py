@@ -127,8 +127,7 @@ class Warehouse:
         days = self.settings.window_days
         bound = self.raw("calendar").count() * days
         route_days = self.raw("trips").count() * days
-        shuffle_parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        parts = max(1, min(shuffle_parts, -(-route_days // ROUTE_DAYS_PER_PARTITION)))
+        parts = max(1, -(-route_days // ROUTE_DAYS_PER_PARTITION))
         return supply.route_pattern_supply(self.trip_supply, self.pattern_members, bound, parts)
 
     @cached_property

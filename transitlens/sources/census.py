@@ -57,17 +57,6 @@ def parse_population(payloads: DataFrame) -> DataFrame:
     )
 
 
-def ingest_population(payloads: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write the population table, replacing earlier output.
-
-    Returns the written table (read back) and the rejected payloads with
-    their ``payload_id``; a rejected payload never stops the others.
-    """
-    spark = payloads.sparkSession
-    parse_population(payloads).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path), rejected_payloads(payloads)
-
-
 # Reference SQL (DuckDB dialect) of the parsed payloads.
 POPULATION_SQL = """
 SELECT payload_id, e.NN AS level, e.D1C AS region_code, e.D1N AS region_name,

@@ -23,6 +23,12 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def landed_paths(data_dir: str) -> list[str]:
+    """Addresses of all landed tables."""
+    names = [*(f"gtfs_{t}" for t in GTFS_TABLES), "weather_files", "census_payloads"]
+    return [table_path(data_dir, name) for name in names]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table of ``data_dir`` by name."""
     return spark.read.parquet(table_path(data_dir, name))

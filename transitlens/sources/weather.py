@@ -164,21 +164,14 @@ def weather_date(c: Column) -> Column:
     return F.when(shaped, F.try_to_date(F.translate(t, "/", "-"), "yyyy-MM-dd"))
 
 
-def _rows(described: DataFrame, fail_on_bad: bool) -> DataFrame:
+def _rows(described: DataFrame) -> DataFrame:
     data_lines = F.slice(
         "lines",
         F.col("header_line") + 1,
         F.greatest(F.size("lines") - F.col("header_line"), F.lit(0)),
     )
-    if fail_on_bad:
-        message = F.concat(
-            F.lit("unreadable weather file (no header or required column): "), F.col("path")
-        )
-        data_lines = F.when(F.col("bad"), F.raise_error(message).cast("array<string>")).otherwise(
-            data_lines
-        )
-    else:
-        described = described.where(F.col("header_line").isNotNull())
+    message = F.concat(F.lit("unreadable weather file (no header or required column): "), F.col("path"))
+    data_lines = F.when(F.col("bad"), F.raise_error(message).cast("array<string>")).otherwise(data_lines)
     exploded = (
         described.select(
             "path", "station", "state", "date_pos", "hour_pos", "precip_pos", "temp_pos",
@@ -203,8 +196,12 @@ def _rows(described: DataFrame, fail_on_bad: bool) -> DataFrame:
 
 
 def parse_weather(files: DataFrame) -> DataFrame:
-    """Every data row of every file, typed and tagged with its path; no window filter."""
-    return _rows(describe_files(files), fail_on_bad=False)
+    """Every data row of every file, typed and tagged with its path; no window filter.
+
+    A file without a header, date, precipitation or temperature column fails
+    the job, naming its path.
+    """
+    return _rows(describe_files(files))
 
 
 def hourly_weather(files: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -213,28 +210,10 @@ def hourly_weather(files: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     A file without a header, date, precipitation or temperature column fails
     the job, naming its path.
     """
-    rows = _rows(describe_files(files), fail_on_bad=True)
+    rows = _rows(describe_files(files))
     return rows.where(F.col("date").between(F.lit(start), F.lit(end))).select(*WEATHER_COLUMNS)
 
 
-def ingest_weather_files(
-    files: DataFrame, out_path: str, start: dt.date, end: dt.date
-) -> DataFrame:
-    """Parse landed station files and write the hourly table, replacing earlier output.
-
-    Rows are sorted by date and hour within each output file.  The written
-    table is read back and returned.
-    """
-    spark = files.sparkSession
-    (
-        hourly_weather(files, start, end)
-        .sortWithinPartitions("date", "hour_utc")
-        .write.mode("overwrite")
-        .parquet(out_path)
-    )
-    return spark.read.parquet(out_path)
-
-
 def _fold_sql(x: str) -> str:
     return f"regexp_replace(upper(strip_accents({x})), '^\\s+|\\s+$', '', 'g')"
 
@@ -331,13 +310,3 @@ HOURLY_WEATHER_SQL = """
 SELECT date, hour_utc, station, state, precip_mm, temp_c FROM parse_weather
 WHERE date BETWEEN DATE '{start}' AND DATE '{end}'
 """
-
-
-def union_weather_files(frames: list[DataFrame]) -> DataFrame:
-    """Union of parsed weather tables by column name, keeping repeated rows."""
-    if not frames:
-        raise ValueError("no weather sources to combine")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from transitlens.plans import storage
 from transitlens.sources import weather
 
+# A file may land long after its time stamp; by default the source passes over old ones.
+ANY_AGE = "36500d"
 # Columns of Spark's binary file source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -39,6 +41,7 @@ def start_weather_stream(
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", ANY_AGE)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(landing_dir)
         .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
