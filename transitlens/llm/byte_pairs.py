@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -36,13 +36,18 @@ class BytePairs:
         self.ranks = ranks
         self.bytes_of = {i: t for t, i in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.matches = ahocorasick.Automaton()
-        for token, i in ranks.items():
-            self.matches.add_word(token.decode("latin-1"), (len(token), i))
-        self.matches.make_automaton()
         self.pairs: dict[int, bool] = {}
         self.halves: dict[int, tuple[int, int] | None] = {}
 
+    @cached_property
+    def matches(self) -> ahocorasick.Automaton:
+        """Finds every token in a piece; only encoding needs it."""
+        found = ahocorasick.Automaton()
+        for token, i in self.ranks.items():
+            found.add_word(token.decode("latin-1"), (len(token), i))
+        found.make_automaton()
+        return found
+
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token`` (None: a single byte, or never made)."""
         if token not in self.halves:
