@@ -168,6 +168,7 @@ def predict_language(model: ByteNetwork, text: Column) -> Column:
                 ["lang", "score"],
             )
 
-    found = F.arrow_udf(run, "struct<lang: string, score: double>")(text)
+    # Declared non-deterministic so that a filter on the result doesn't run the network a second time.
+    found = F.arrow_udf(run, "struct<lang: string, score: double>").asNondeterministic()(text)
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), found).otherwise(unknown)
