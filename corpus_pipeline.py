@@ -40,7 +40,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     labelled = docs.where("lang IS NOT NULL AND length(text) > 0")
     if labelled.isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = predict_language(fit_language_model(labelled), F.col("text"))["lang"]
+    # The always-true partition test keeps the filter below from running the network a second time.
+    found = F.when(F.spark_partition_id() >= 0, predict_language(fit_language_model(labelled), F.col("text"))["lang"])
     return (
         docs.withColumn("_found_lang", found)
         .where(F.col("_found_lang") != UNDETERMINED)
