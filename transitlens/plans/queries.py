@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.operators import analytics, hourly, quality, stops
+from transitlens.operators import analytics, changes, hourly, quality, stops
 from transitlens.plans import jobs, storage
 from transitlens.plans.warehouse import Warehouse
 from transitlens.sources import gtfs, tables, weather
@@ -93,6 +93,27 @@ def route_day_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.publish(wh.route_day_fact, storage.workspace(spark, data_dir, "marts", "route_day_fact"))
 
 
+def route_pattern_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact compressed to one row per route and day pattern, written with the pattern of every date."""
+    wh = _wh(spark, data_dir)
+    dates = storage.publish(
+        changes.named_patterns(wh.pattern_dates).coalesce(1), storage.workspace(spark, data_dir, "marts", "pattern_dates")
+    )
+    days = wh.pattern_days.join(dates.select("pattern", "pattern_date").distinct(), "pattern")
+    fact = wh.route_pattern_fact.join(F.broadcast(days), "pattern").select(
+        "route_id", "pattern_date", "n_dates", "n_weekdays", F.col("n_weekend").alias("n_weekend_days"),
+        "departures", "headway_min", "stops_per_trip", "n_patterns",
+    )
+    return storage.publish(fact, storage.workspace(spark, data_dir, "marts", "route_pattern_fact"))
+
+
+def supply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which a route's departures differ from a week before."""
+    wh = _wh(spark, data_dir)
+    s = wh.settings
+    return changes.supply_changes(wh.route_pattern_fact, wh.pattern_dates, s.window_start, s.window_end)
+
+
 def dim_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route dimension with the transport mode label."""
     return _wh(spark, data_dir).dim_route
