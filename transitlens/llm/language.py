@@ -124,14 +124,24 @@ def fit_language_model(
                     out.append([data[s : min(s + WINDOW, b)].tobytes() for s in starts])
             yield pa.array(out, pa.list_(pa.binary()))
 
-    rows = (
+    labelled = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
         .where("lang IS NOT NULL AND length(text) > 0")
-        .select("lang", F.xxhash64("id").alias("draw"), F.arrow_udf(windows, "array<binary>")("text").alias("windows"))
-        .orderBy("draw", "lang", "windows")
-        .limit(SAMPLE_DOCUMENTS)
-        .collect()
+        .withColumn("draw", F.xxhash64("id"))
     )
+    # Only rows in the lowest share of the hashes can be picked; a share that proves too small is widened.
+    total = labelled.count()
+    share, rows = 2 * SAMPLE_DOCUMENTS / max(total, 1), []
+    while len(rows) < min(total, SAMPLE_DOCUMENTS):
+        highest = min(int(share * 2**64) - 2**63, 2**63 - 1)
+        rows = (
+            labelled.where(F.col("draw") <= F.lit(highest).cast("long"))
+            .select("lang", "draw", F.arrow_udf(windows, "array<binary>")("text").alias("windows"))
+            .orderBy("draw", "lang", "windows")
+            .limit(SAMPLE_DOCUMENTS)
+            .collect()
+        )
+        share *= 64
     if not rows:
         raise ValueError("no labelled text to learn languages from")
     languages = sorted({r["lang"] for r in rows})

@@ -41,13 +41,17 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, kept for the longest block so far."""
-    if len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, _INVERSE)):
+    """Powers of the base and of its inverse; those for blocks of usual length are kept."""
+    powers = _powers
+    if len(powers[0]) < n:
+        powers = []
+        for base in (_BASE, _INVERSE):
             steps = np.full(n, base)
             steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
-    return _powers[0][:n], _powers[1][:n]
+            powers.append(np.multiply.accumulate(steps))
+        if n <= 2 * BLOCK_BYTES:
+            _powers[:] = powers
+    return powers[0][:n], powers[1][:n]
 
 
 @dataclass
