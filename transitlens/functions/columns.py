@@ -6,12 +6,14 @@ code generation; none of them evaluates Python per row.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Upper-case Latin letters with diacritics and their plain forms, in matching order.
-ACCENTED_UPPER = "ÁÀÂÃÄÅÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑÝ"
-PLAIN_UPPER = "AAAAAAEEEEIIIIOOOOOUUUUCNY"
+# Upper-case letters that Unicode builds from a plain letter and marks, and those plain letters.
+ACCENTED_UPPER = "".join(c for c in map(chr, range(0x2000)) if c.isupper() and unicodedata.decomposition(c))
+PLAIN_UPPER = "".join(unicodedata.normalize("NFD", c)[0] for c in ACCENTED_UPPER)
 
 # White space removed around text values, and the characters a plain decimal may hold.
 WHITESPACE = " \t\n\r\f\x0b"
@@ -90,7 +92,7 @@ def round_half_even(c: Column | str, places: int = 0) -> Column:
 
 
 def fold_text(c: Column | str) -> Column:
-    """Upper-case, drop Latin accents (precomposed or combining) and trim."""
+    """Upper-case, drop accents (precomposed or combining) and trim."""
     up = F.upper(_col(c))
     plain = F.translate(up, ACCENTED_UPPER, PLAIN_UPPER)
     return strip_space(F.regexp_replace(plain, r"\p{M}", ""))

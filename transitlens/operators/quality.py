@@ -162,18 +162,23 @@ def check_unique(tables: dict[str, DataFrame], declared=UNIQUE) -> DataFrame:
 
 
 def check_relationships(tables: dict[str, DataFrame], declared=RELATIONSHIPS) -> DataFrame:
-    """One row per declared foreign key: child rows whose non-NULL key has no parent."""
+    """One row per declared foreign key: child rows whose non-NULL key has no parent.
+
+    Child rows are counted per key before the join, so a service or date that
+    carries most rows is not shuffled row by row.
+    """
     frames = []
     for child, column, parent, parent_column in declared:
         keys = tables[parent].select(F.col(parent_column).alias(column)).distinct()
         orphans = (
             tables[child]
-            .select(column)
             .where(F.col(column).isNotNull())
+            .groupBy(column)
+            .agg(F.count(F.lit(1)).alias("_rows"))
             .join(keys, column, "left_anti")
         )
         frames.append(
-            orphans.agg(F.count(F.lit(1)).alias("_n")).select(
+            orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_n")).select(
                 *_row(child, column, f"{parent}.{parent_column}", "relationships", F.col("_n"))
             )
         )

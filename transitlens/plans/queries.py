@@ -139,34 +139,34 @@ def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wh(spark, data_dir).route_summary
 
 
-def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows of December 2025."""
-    return analytics.filter_period(_wh(spark, data_dir).route_day_fact, *FILTER_PERIOD)
+def filter_period(spark: SparkSession, data_dir: str, start: dt.date = FILTER_PERIOD[0], end: dt.date = FILTER_PERIOD[1]) -> DataFrame:
+    """Fact rows of a period, by default December 2025."""
+    return analytics.filter_period(_wh(spark, data_dir).route_day_fact, start, end)
 
 
 # analytics ----------------------------------------------------------------------------------
-def top_supply_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten routes with the highest mean departures a day."""
+def top_supply_routes(spark: SparkSession, data_dir: str, n: int = TOP_ROUTES) -> DataFrame:
+    """The ``n`` routes with the highest mean departures a day."""
     wh = _wh(spark, data_dir)
-    return analytics.top_supply_routes(None, wh.dim_route, TOP_ROUTES, means=wh.route_means)
+    return analytics.top_supply_routes(None, wh.dim_route, n, means=wh.route_means)
 
 
-def worst_headway_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten routes with the longest mean headway."""
+def worst_headway_routes(spark: SparkSession, data_dir: str, n: int = TOP_ROUTES) -> DataFrame:
+    """The ``n`` routes with the longest mean headway."""
     wh = _wh(spark, data_dir)
-    return analytics.worst_headway_routes(None, wh.dim_route, TOP_ROUTES, means=wh.route_means)
+    return analytics.worst_headway_routes(None, wh.dim_route, n, means=wh.route_means)
 
 
-def weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Network supply by ISO weekday over the whole fact."""
+def weekday_seasonality(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Network supply by ISO weekday over a period, by default the whole fact."""
     wh = _wh(spark, data_dir)
-    return analytics.weekday_seasonality(None, wh.dim_date, totals=wh.daily_totals)
+    return analytics.weekday_seasonality(None, wh.dim_date, start, end, totals=wh.daily_totals)
 
 
-def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Network supply by calendar month over the whole fact."""
+def monthly_seasonality(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Network supply by calendar month over a period, by default the whole fact."""
     wh = _wh(spark, data_dir)
-    return analytics.monthly_seasonality(None, wh.dim_date, totals=wh.daily_totals)
+    return analytics.monthly_seasonality(None, wh.dim_date, start, end, totals=wh.daily_totals)
 
 
 def label_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,12 +202,12 @@ def typical_route_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.typical_route_supply(None, wh.dim_route, means=wh.route_means)
 
 
-def period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Network and per-route KPIs with half-period trends over the whole window."""
+def period_kpis(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Network and per-route KPIs with half-period trends over a period, by default the whole window."""
     wh = _wh(spark, data_dir)
     s = wh.settings
     return analytics.period_kpis_from_patterns(
-        wh.route_pattern_fact, wh.pattern_dates, wh.network_daily, s.window_start, s.window_end
+        wh.route_pattern_fact, wh.pattern_dates, wh.network_daily, start or s.window_start, end or s.window_end
     )
 
 
@@ -227,14 +227,14 @@ def insight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.insight_summary(wh.dim_route, wh.dim_stop, wh.dim_date, season)
 
 
-def network_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily network series for September to November 2025."""
-    return analytics.network_series(_wh(spark, data_dir).network_daily, *NETWORK_SERIES_PERIOD)
+def network_series(spark: SparkSession, data_dir: str, start: dt.date = NETWORK_SERIES_PERIOD[0], end: dt.date = NETWORK_SERIES_PERIOD[1]) -> DataFrame:
+    """Daily network series of a period, by default September to November 2025."""
+    return analytics.network_series(_wh(spark, data_dir).network_daily, start, end)
 
 
-def route_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily series of route 100-10."""
-    return analytics.route_series(_wh(spark, data_dir).route_day_fact, SHOWCASE_ROUTE)
+def route_series(spark: SparkSession, data_dir: str, route: str = SHOWCASE_ROUTE) -> DataFrame:
+    """Daily series of a route, by default 100-10."""
+    return analytics.route_series(_wh(spark, data_dir).route_day_fact, route)
 
 
 def list_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,9 +258,9 @@ def stop_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return stops.stop_intensity(_wh(spark, data_dir).stop_activity)
 
 
-def busiest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 3000 busiest stops with intensity."""
-    return stops.busiest_stops(_wh(spark, data_dir).stop_activity, MAP_STOPS)
+def busiest_stops(spark: SparkSession, data_dir: str, n: int = MAP_STOPS) -> DataFrame:
+    """The ``n`` busiest stops with intensity."""
+    return stops.busiest_stops(_wh(spark, data_dir).stop_activity, n)
 
 
 def stop_centre(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+
+from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,13 @@ class Settings:
                 f"window start {self.window_start} is after its end {self.window_end}"
             )
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> Settings:
+        """The session's ``spark.transitlens.<name>`` for each setting it names, else the default."""
+        given = {f: spark.conf.get(f"spark.transitlens.{f.name}", None) for f in fields(cls)}
+        read = {dt.date: dt.date.fromisoformat, int: int, str: str}
+        return cls(**{f.name: read[type(f.default)](value) for f, value in given.items() if value is not None})
+
     @property
     def window_days(self) -> int:
         return (self.window_end - self.window_start).days + 1

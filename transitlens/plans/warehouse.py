@@ -26,7 +26,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.settings = settings or Settings()
+        self.settings = settings or Settings.of(spark)
 
     def checkpoint(self, *names: str) -> "Warehouse":
         """Materialise models that many consumers read, cutting their lineage.
