@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from transitlens.llm import byte_pairs, personal_data, queries, secrets
 from transitlens.llm.language import fit_language_model, predict_language
-from transitlens.llm.quality_score import score_documents
+from transitlens.llm.quality_score import rows_of, score_documents
 from transitlens.llm.spans import find_spans, listed, masked
 from transitlens.llm.web_pages import extract_main_text, main_text
 
@@ -125,3 +125,11 @@ def test_slots_that_vary_within_a_host_are_content(spark):
     assert main_text(rows[0][2], rows[1][2]) == "First\nstory"
     assert main_text("<div>" * 5000 + "deep", "<p>x") == "deep"
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_rows_of_target_are_exact(spark):
+    texts = spark.range(-3000, 3000).selectExpr("nullif(id, 5) AS id", "string(id) AS text")
+    chosen = spark.range(-100, 4000, 7)
+    got = sorted(r["id"] for r in rows_of(texts.union(texts), chosen).collect())
+    assert got == sorted(2 * [i for i in range(-100, 3000, 7) if i != 5])
+    assert rows_of(texts, chosen.limit(0)).count() == 0

@@ -23,6 +23,8 @@ PUNCTUATION = ".,!?'\""
 SYMBOLS = 26 + 2 + len(PUNCTUATION) + 1 + 14
 #: Weight of the next shorter context in each estimate, in observations.
 PRIOR = 5.0
+#: Words of 64 bits in the bitmap that finds the target's rows; it bounds what is broadcast.
+BITMAP_WORDS = 1 << 20
 
 
 def _symbol(byte: int) -> int:
@@ -58,20 +60,41 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the whole partition: for all texts, and for those of the target."""
-    counts = np.zeros((2, SYMBOLS**ORDER), np.int64)
+    """How often each n-gram occurs in the whole partition."""
+    counts = np.zeros(SYMBOLS**ORDER, np.int64)
     for batch in batches:
-        target = np.array(batch.column(1).to_pylist(), bool)
-        for row, data, offsets in text_blocks(batch.column(0)):
-            gram, _ = grams(data, offsets)
-            chosen = np.repeat(target[row : row + len(offsets) - 1], np.diff(offsets))
-            for total, own in zip(counts, (gram, gram[chosen]), strict=True):
-                value, number = np.unique(own, return_counts=True)
-                total[value] += number
-    seen = np.flatnonzero(counts[0])
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(seen, pa.int32()), pa.array(counts[0][seen]), pa.array(counts[1][seen])], ["gram", "corpus", "target"]
+        for _, data, offsets in text_blocks(batch.column(0)):
+            value, number = np.unique(grams(data, offsets)[0], return_counts=True)
+            counts[value] += number
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(counts[seen])], ["gram", "number"])
+
+
+def gram_counts(texts: DataFrame) -> np.ndarray:
+    """Occurrences of every possible n-gram in the ``text`` column."""
+    found = (
+        texts.select("text")
+        .mapInArrow(_count_grams, "gram int, number long")
+        .groupBy("gram")
+        .agg(F.sum("number").alias("number"))
+        .toArrow()
     )
+    counts = np.zeros(SYMBOLS**ORDER, np.int64)
+    counts[found["gram"].to_numpy()] = found["number"].to_numpy()
+    return counts
+
+
+def rows_of(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``id`` is in ``chosen``, without moving most of the others.
+
+    A bitmap of hashed ids, at most ``BITMAP_WORDS`` rows however many ids there
+    are, is broadcast to drop rows where they are read. An exact semi-join follows.
+    """
+    hashed = f"pmod(xxhash64(id), {64 * BITMAP_WORDS})"
+    word, bit = F.expr(f"shiftright({hashed}, 6)"), F.expr(f"shiftleft(1L, cast({hashed} % 64 AS int))")
+    bitmap = chosen.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    likely = texts.join(F.broadcast(bitmap), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
+    return likely.join(chosen, "id", "left_semi")
 
 
 def log_probabilities(counts: np.ndarray) -> np.ndarray:
@@ -95,20 +118,8 @@ def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
     most ``SYMBOLS ** ORDER`` numbers however large the corpus is.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    chosen = target.select(F.col(id_col).alias("id")).dropna().distinct().withColumn("chosen", F.lit(True))
-    counted = (
-        texts.join(chosen, "id", "left")
-        .select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))
-        .mapInArrow(_count_grams, "gram int, corpus long, target long")
-        .groupBy("gram")
-        .agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
-        .toArrow()
-    )
-    losses = []
-    for name in ("target", "corpus"):
-        counts = np.zeros(SYMBOLS**ORDER, np.int64)
-        counts[counted["gram"].to_numpy()] = counted[name].to_numpy()
-        losses.append(-log_probabilities(counts))
+    chosen = target.select(F.col(id_col).cast(texts.schema["id"].dataType).alias("id")).dropna().distinct()
+    losses = [-log_probabilities(gram_counts(part)) for part in (rows_of(texts, chosen), texts)]
     sent = docs.sparkSession.sparkContext.broadcast(np.array(losses))
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
