@@ -70,11 +70,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, and check that the ids decode to the text: ``round_trip``."""
     ranks = byte_pairs.ship_ranks(spark, ranks_path())
-    text = F.coalesce("text", F.lit(""))
     return (
-        docs.withColumn("token_ids", byte_pairs.encode(ranks, F.col("text")))
+        docs.withColumn("_coded", byte_pairs.encode_verified(ranks, F.col("text")))
+        .withColumns({"token_ids": F.col("_coded.ids"), "round_trip": F.col("_coded.round_trip")})
         .withColumn("n_tokens", F.size("token_ids").cast("long"))
-        .withColumn("round_trip", byte_pairs.decode(ranks, F.col("token_ids")) == F.encode(text, "UTF-8"))
+        .drop("_coded")
     )
 
 

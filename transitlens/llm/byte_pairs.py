@@ -153,23 +153,51 @@ def ship_ranks(spark: SparkSession, path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
+def _encoded(ranks: str, texts: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """A few texts at a time with the ids of each."""
+    _, cache = load_ranks(SparkFiles.get(ranks))
+    split = regex.compile(SPLIT_PATTERN).findall
+    for column in texts:
+        for at in range(0, len(column), ENCODED_AT_ONCE):
+            part = column.slice(at, ENCODED_AT_ONCE)
+            yield (
+                part,
+                [
+                    np.fromiter(chain.from_iterable(map(cache.__getitem__, split(t.as_py() or ""))), np.int32)
+                    for t in part
+                ],
+            )
+
+
+def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
+
+
 def encode(ranks: str, text: Column) -> Column:
     """Token ids (``array<int>``) of whole texts; NULL and empty texts have none."""
 
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _, cache = load_ranks(SparkFiles.get(ranks))
-        split = regex.compile(SPLIT_PATTERN).findall
-        for column in texts:
-            for at in range(0, len(column), ENCODED_AT_ONCE):
-                parts = [
-                    np.fromiter(chain.from_iterable(map(cache.__getitem__, split(t.as_py() or ""))), np.int32)
-                    for t in column.slice(at, ENCODED_AT_ONCE)
-                ]
-                yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts)))
+        for _, ids in _encoded(ranks, texts):
+            yield _id_lists(ids)
 
     return F.arrow_udf(run, "array<int>")(text)
 
 
+def encode_verified(ranks: str, text: Column) -> Column:
+    """``struct<ids array<int>, round_trip boolean>``: the ids, and whether they decode to the text.
+
+    Both happen in one Python worker, so that no second one holds the vocabulary.
+    """
+
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary, _ = load_ranks(SparkFiles.get(ranks))
+        for part, ids in _encoded(ranks, texts):
+            same = [vocabulary.decode(i.tolist()) == (t.as_py() or "").encode() for t, i in zip(part, ids, strict=True)]
+            yield pa.StructArray.from_arrays([_id_lists(ids), pa.array(same, pa.bool_())], ["ids", "round_trip"])
+
+    return F.arrow_udf(run, "struct<ids: array<int>, round_trip: boolean>")(text)
+
+
 def decode(ranks: str, ids: Column) -> Column:
     """The bytes that token ids stand for; NULL gives no bytes."""
 
