@@ -22,7 +22,7 @@ from transitlens.llm.language import UNDETERMINED, fit_language_model, predict_l
 from transitlens.llm.near_duplicates import near_duplicates
 from transitlens.llm.personal_data import find_personal_data
 from transitlens.llm.queries import ranks_path
-from transitlens.llm.spans import find_spans, masked
+from transitlens.llm.spans import masked
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind in angle brackets."""
-    text = masked(F.col("text"), find_spans(find_personal_data, F.col("text")))
+    text = masked(find_personal_data, F.col("text"))
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -62,7 +62,7 @@ def test_scanners_go_beyond_the_patterns():
 def test_spans_in_columns(spark):
     docs = spark.createDataFrame([(1, "é a@b.co, +1 (555) 010-9999"), (2, None), (3, ""), (4, "x" * 500_000)], "doc_id long, text string")
     found = find_spans(personal_data.find_personal_data, F.col("text"))
-    got = docs.select("doc_id", listed(found).alias("spans"), masked(F.col("text"), found).alias("masked")).orderBy("doc_id").collect()
+    got = docs.select("doc_id", listed(found).alias("spans"), masked(personal_data.find_personal_data, F.col("text")).alias("masked")).orderBy("doc_id").collect()
     assert [r["spans"] for r in got] == ["email:2:8,phone:10:27", "", "", ""]
     assert [r["masked"] for r in got] == ["é <email>, <phone>", None, "", "x" * 500_000]
 

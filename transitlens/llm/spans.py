@@ -35,20 +35,25 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in angle brackets; overlapping spans count once."""
-
-    def run(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, found in columns:
-            out = texts.to_pylist()
-            for i, own in enumerate(found):
-                if own.is_valid and len(own):
-                    parts, at = [], 0
-                    for span in sorted(own.as_py(), key=lambda s: (s["start"], -s["end"])):
-                        if span["start"] >= at:
-                            parts += [out[i][at : span["start"]], f"<{span['kind']}>"]
-                        at = max(at, span["end"])
-                    out[i] = "".join([*parts, out[i][at:]])
-            yield pa.array(out, pa.string())
-
-    return F.arrow_udf(run, "string")(text, spans)
+def _mask(text: str, spans: list[Span]) -> str:
+    parts, at = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            parts += [text[at:start], f"<{kind}>"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def masked(finder: Callable[[str], list[Span]], text: Column) -> Column:
+    """The text with every span of ``finder`` replaced by its kind in angle brackets.
+
+    Overlapping spans count once; NULL stays NULL. Finding and masking share one
+    Python worker, and a batch is held as Python strings one text at a time.
+    """
+
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            own = (t.as_py() for t in column)
+            yield pa.array((t and _mask(t, finder(t)) for t in own), pa.string(), size=len(column))
+
+    return F.arrow_udf(run, "string")(text)
