@@ -127,6 +127,13 @@ def test_slots_that_vary_within_a_host_are_content(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_text_that_a_host_repeats_inside_articles_is_template():
+    page = "<body class='with-sidebar'><article><h1>{0}</h1><p>{0} happened.</p><div>Read our {1} on paper</div><p>The <b>{0}</b> end</p></article>"
+    texts = [page.format(word, "news") for word in ("Rain", "Snow", "Wind", "Hail")]
+    assert main_text(*texts) == "Rain\nRain happened.\nThe Rain end"
+    assert main_text(page.format("Rain", "books"), *texts[1:]) == "Rain\nRain happened.\nRead our books on paper\nThe Rain end"
+
+
 def test_rows_of_target_are_exact(spark):
     texts = spark.range(-3000, 3000).selectExpr("nullif(id, 5) AS id", "string(id) AS text")
     chosen = spark.range(-100, 4000, 7)

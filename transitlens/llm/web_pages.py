@@ -1,16 +1,20 @@
 """Main text of web pages by wrapper induction.
 
-Each page's element tree is aligned with that of a reference page of the same
-host by simple tree matching. Elements that are equal in both belong to the
-host's template; slots whose content varies are what the page itself says.
+The element trees of several different pages of a host are aligned with each
+other. What stands unchanged in more than one of them is the host's template,
+inside articles as well; what varies is what each page itself says.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
+from itertools import combinations, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,159 +44,234 @@ _ASIDE_CUES = {
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 DEEPEST = 150
 LARGEST_TABLE = 40_000
+#: Pages of a host that its template is learned from, at most.
+SAMPLES = 12
 
 
-class Element:
-    """An element with its children, which are elements and pieces of text."""
+class Node:
+    """An element that starts lines of its own, or (with ``text``) one line of text in it."""
 
-    __slots__ = ("tag", "aside", "children", "digest")
+    __slots__ = ("tag", "aside", "children", "text", "path", "shape", "digest", "key")
 
-    def __init__(self, tag: str, aside: bool):
-        self.tag, self.aside, self.children = tag, aside, []
-        self.digest = 0
+    def __init__(self, tag: str, aside: bool, path: int, text: str = ""):
+        self.tag, self.aside, self.path, self.text = tag, aside, path, text
+        self.children: list = []
+        self.shape = self.digest = self.key = 0
 
+    def seal(self, own: int) -> None:
+        """Number the node by its structure, by structure and text, and by these and its place."""
+        self.shape = hash((_number(self.tag), *(c.shape for c in self.children)))
+        self.digest = hash((_number(self.tag), own, *(c.digest for c in self.children)))
+        self.key = hash((self.path, self.digest))
+
+
+def _hashed(text: str) -> int:
+    """A number that is the same in every process."""
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+_number = lru_cache(maxsize=4096)(_hashed)
+
+
+def parse(html: str) -> Node:
+    """The page's tree of block elements and lines; inline elements only add their text to a line."""
+    root = Node("", False, 0)
+    # Every open element with the block it writes to and whether an inline element hides its text.
+    nodes, stack, still_open = [root], [("", root, False)], Counter()
+    at, last = 0, html.rfind(">") + 1
+
+    def close() -> None:
+        still_open[stack.pop()[0]] -= 1
 
-def parse(html: str) -> Element:
-    """The element tree of a page; elements nested deeper than ``DEEPEST`` are taken as part of the one around them."""
-    root = Element("", False)
-    stack, at, last = [root], 0, html.rfind(">") + 1
     while match := _MARKUP.search(html, at, last):
-        if match.start() > at:
-            stack[-1].children.append(html[at : match.start()])
+        _, block, hidden = stack[-1]
+        if match.start() > at and not hidden:
+            block.children.append(html[at : match.start()])
         at = match.end()
         if not match[2]:
             continue
         tag = match[2].lower()
         if match[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                del stack[depth:]
+            if still_open[tag]:
+                while stack[-1][0] != tag:
+                    close()
+                close()
             continue
         if tag in _RAW:
-            close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
-            at = close.end() if close else len(html)
+            end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
+            at = end.end() if end else len(html)
             continue
-        if tag not in _INLINE:
-            while stack[-1].tag in _INLINE:
-                stack.pop()
-            if stack[-1].tag == "p" or tag in _ENDED_BY.get(stack[-1].tag, ()):
-                stack.pop()
         cues = {w for m in _CUE.finditer(match[3]) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-        element = Element(tag, tag in _ASIDE or not _ASIDE_CUES.isdisjoint(cues))
-        stack[-1].children.append(element)
+        aside = tag in _ASIDE or (tag not in ("html", "body") and not _ASIDE_CUES.isdisjoint(cues))
+        if tag in _INLINE:
+            hidden = hidden or aside
+            if tag == "br" and not hidden:
+                block.children.append(" ")
+        else:
+            while stack[-1][0] in _INLINE:
+                close()
+            if stack[-1][0] == "p" or tag in _ENDED_BY.get(stack[-1][0], ()):
+                close()
+            _, parent, hidden = stack[-1]
+            block = Node(tag, aside, hash((parent.path, _number(tag))))
+            parent.children.append(block)
+            nodes.append(block)
         if tag not in _VOID and len(stack) < DEEPEST:
-            stack.append(element)
-    if at < len(html):
-        stack[-1].children.append(html[at:])
-    _digest(root)
+            stack.append((tag, block, hidden))
+            still_open[tag] += 1
+    if at < len(html) and not stack[-1][2]:
+        stack[-1][1].children.append(html[at:])
+    for node in reversed(nodes):
+        node.children = _with_lines(node)
+        node.seal(0)
     return root
 
 
-def _digest(element: Element) -> int:
-    element.digest = hash((element.tag, *(c.strip() if isinstance(c, str) else _digest(c) for c in element.children)))
-    return element.digest
-
-
-def _matching(a: Element, b: Element, score: dict[tuple[int, int], int]) -> list[tuple[Element, Element]]:
-    """Children of two aligned elements, paired in order so that most of their trees match."""
-    left, right = ([c for c in e.children if isinstance(c, Element)] for e in (a, b))
+def _with_lines(node: Node) -> list[Node]:
+    """The node's children with each run of text between blocks made one line."""
+    children = []
+    for is_text, run in groupby(node.children, lambda c: isinstance(c, str)):
+        if not is_text:
+            children += run
+        elif text := " ".join(unescape("".join(run)).split()):
+            line = Node("", False, node.path, text)
+            line.seal(_hashed(text))
+            children.append(line)
+    return children
+
+
+def _in_order(left: list[int], right: list[int]) -> list[tuple[int, int]]:
+    """Places of equal numbers, ascending in both lists: the longest such chain of nth with nth occurrences."""
+    places, seen = defaultdict(list), Counter()
+    for j, value in enumerate(right):
+        places[value].append(j)
+    # For each length, the chain that ends earliest on the right: where it ends, and its last pair.
+    ends, tops, pairs, before = [], [], [], []
+    for i, value in enumerate(left):
+        nth = seen[value]
+        seen[value] += 1
+        if value not in places or nth >= len(places[value]):
+            continue
+        j = places[value][nth]
+        length = bisect_left(ends, j)
+        if length == len(ends):
+            ends.append(j)
+            tops.append(0)
+        ends[length], tops[length] = j, len(pairs)
+        before.append(tops[length - 1] if length else -1)
+        pairs.append((i, j))
+    chain, top = [], tops[-1] if tops else -1
+    while top >= 0:
+        chain.append(pairs[top])
+        top = before[top]
+    return chain[::-1]
+
+
+def _owners(nodes: list[Node]) -> dict[int, int]:
+    """For each part that stands in one of the nodes only, the place of that node."""
+    owners: dict[int, int] = {}
+    for i, node in enumerate(nodes):
+        inside = list(node.children)
+        while inside:
+            part = inside.pop()
+            if owners.setdefault(part.digest, i) != i:
+                owners[part.digest] = -1
+            inside += part.children
+    return {digest: i for digest, i in owners.items() if i >= 0}
+
+
+def _sharing(left: list[Node], right: list[Node]) -> list[tuple[int, int]]:
+    """Places of nodes that hold equal parts found nowhere else in their lists."""
+    if len(left) == len(right) == 1:
+        return []
+    ours, theirs = _owners(left), _owners(right)
+    shared = Counter((i, theirs[digest]) for digest, i in ours.items() if digest in theirs)
+    best = {i: j for (i, j), _ in sorted(shared.items(), key=lambda pair: pair[1])}
+    return _in_order([best.get(i, -1) for i in range(len(left))], list(range(len(right))))
+
+
+def _matching(left: list[Node], right: list[Node]) -> list[tuple[Node, Node]]:
+    """Children of two aligned nodes, paired in order.
+
+    Equal ones are paired first, then between them those that share a part, those
+    of equal structure, and those of equal tag. Memory grows with the pages' length only.
+    """
     if len(left) * len(right) > LARGEST_TABLE:
         return [(x, y) for x, y in zip(left, right, strict=False) if x.tag == y.tag]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + _size_matched(x, y, score))
-    pairs, i, j = [], len(left), len(right)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((left[i], right[j]))
-    return pairs
-
-
-def _size_matched(a: Element, b: Element, score: dict[tuple[int, int], int]) -> int:
-    """Elements in the largest common top-down tree of two elements; equal trees count double."""
-    if a.tag != b.tag:
-        return 0
-    key = (id(a), id(b))
-    if key not in score:
-        if a.digest == b.digest:
-            score[key] = 2
-        elif a.aside or a.tag in ("article", "main", "p"):
-            score[key] = 1
-        else:
-            score[key] = 1 + sum(_size_matched(x, y, score) for x, y in _matching(a, b, score))
-    return score[key]
-
-
-def template_elements(page: Element, reference: Element) -> set[int]:
-    """``id()`` of the page's elements that stand unchanged in the reference; none if the pages are equal."""
-    constant: set[int] = set()
-    open_pairs, score = [(page, reference)] if page.digest != reference.digest else [], {}
+    found, gaps = [], [(0, len(left), 0, len(right))]
+    for kind in ("digest", "parts", "shape", "tag"):
+        between = []
+        for a, b, c, d in gaps:
+            x, y = left[a:b], right[c:d]
+            pairs = _sharing(x, y) if kind == "parts" else _in_order([getattr(n, kind) for n in x], [getattr(n, kind) for n in y])
+            pairs = [(a + i, c + j) for i, j in pairs]
+            found += [(left[i], right[j]) for i, j in pairs]
+            for i, j in [*pairs, (b, d)]:
+                if a < i and c < j:
+                    between.append((a, i, c, j))
+                a, c = i + 1, j + 1
+        gaps = between
+    return found
+
+
+def _constant(a: Node, b: Node) -> Iterator[int]:
+    """Keys of the largest parts that stand unchanged in both pages."""
+    open_pairs = [(a, b)]
     while open_pairs:
-        a, b = open_pairs.pop()
-        if a.digest == b.digest:
-            constant.add(id(a))
-        elif not a.aside and a.tag not in ("article", "main"):
-            open_pairs += _matching(a, b, score)
-    return constant
+        for x, y in _matching(*(node.children for node in open_pairs.pop())):
+            if x.digest == y.digest:
+                yield x.key
+            elif not x.aside and not y.aside:
+                open_pairs.append((x, y))
 
 
-def _articles(element: Element) -> list[Element]:
-    """The outermost article elements, or else main elements, outside menus and the like."""
+def _articles(page: Node) -> list[Node]:
+    """The outermost article elements, or else main elements, outside menus and the like; or else the page."""
     for tag in ("article", "main"):
-        found, open_elements = [], [element]
-        while open_elements:
-            e = open_elements.pop()
-            if e.tag == tag:
-                found.append(e)
-            elif not e.aside:
-                open_elements += [c for c in reversed(e.children) if isinstance(c, Element)]
+        found, open_nodes = [], [page]
+        while open_nodes:
+            node = open_nodes.pop()
+            if node.tag == tag:
+                found.append(node)
+            elif not node.aside:
+                open_nodes += reversed(node.children)
         if found:
             return found
-    return []
+    return [page]
 
 
-def _blocks(element: Element, template: set[int], blocks: list[list[str]]) -> None:
-    for child in element.children:
-        if isinstance(child, str):
-            blocks[-1].append(child)
-        elif child.tag == "br":
-            blocks[-1].append(" ")
-        elif not child.aside and id(child) not in template:
-            if child.tag in _INLINE:
-                _blocks(child, template, blocks)
-            else:
-                blocks.append([])
-                _blocks(child, template, blocks)
-                blocks.append([])
+def _lines(page: Node, template: frozenset[int] = frozenset()) -> Iterator[Node]:
+    """Lines of the page's articles that are neither template nor in menus and the like."""
+    open_nodes = _articles(page)[::-1]
+    while open_nodes:
+        node = open_nodes.pop()
+        if node.text:
+            yield node
+        open_nodes += [c for c in reversed(node.children) if not c.aside and c.key not in template]
 
 
-def main_text(html: str, reference: str | None = None) -> str:
+def host_template(htmls: list[str]) -> list[int]:
+    """Keys of what recurs in different pages of a host: in two of two or three pages, in three of more."""
+    pages = [parse(html) for html in sorted(set(htmls))]
+    having = defaultdict(set)
+    for (i, a), (j, b) in combinations(enumerate(pages), 2):
+        for key in _constant(a, b):
+            having[key] |= {i, j}
+    return sorted(key for key, found in having.items() if len(found) >= (2 if len(pages) < 4 else 3))
+
+
+def own_text(html: str, template: frozenset[int]) -> str:
     """The page's own text: one line per block, references decoded, white space collapsed.
 
-    What the page marks as its article is kept whole but for menus, forms,
-    adverts, comments and the like. On pages without such a mark, whatever the
-    reference page of the host has as well is left out too.
+    Where a page marks its article, only that is read. Template, menus, forms,
+    adverts, comments and the like are left out.
     """
-    page = parse(html)
-    articles = _articles(page)
-    template = template_elements(page, _parsed_reference(reference)) if reference else set()
-    blocks: list[list[str]] = [[]]
-    for element in articles or [page]:
-        blocks.append([])
-        _blocks(element, set() if articles else template, blocks)
-    lines = (" ".join(unescape("".join(block)).split()) for block in blocks)
-    return "\n".join(line for line in lines if line)
+    return "\n".join(line.text for line in _lines(parse(html), template))
 
 
-@lru_cache(maxsize=64)
-def _parsed_reference(html: str) -> Element:
-    return parse(html)
+def main_text(html: str, *others: str) -> str:
+    """``own_text`` of a page, given other pages of its host."""
+    return own_text(html, frozenset(host_template([html, *others])))
 
 
 def extract_main_text(
@@ -200,26 +279,34 @@ def extract_main_text(
 ) -> DataFrame:
     """``(id, url, text)`` of every page.
 
-    A host's reference page is the one with the smallest hash of its id. Pages
-    with a NULL url are read without one. NULL and empty pages, and pages
-    without text of their own, give an empty text. Repeated pages give a row
-    each; other columns are ignored.
+    A host's template is learned from up to ``SAMPLES`` different pages, picked
+    by their hash. Pages with a NULL url are read without one. NULL and empty
+    pages, and pages without text of their own, give an empty text. Repeated
+    pages give a row each; other columns are ignored.
     """
 
+    def learn(host: tuple, samples: pa.Table) -> pa.Table:
+        return pa.table(
+            {"host": pa.array([host[0].as_py()], pa.string()), "template": pa.array([host_template(samples["html"].to_pylist())], pa.list_(pa.int64()))}
+        )
+
     def run(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for html, reference in columns:
-            yield pa.array([main_text(h.as_py() or "", r.as_py()) for h, r in zip(html, reference, strict=True)], pa.string())
+        for html, template in columns:
+            yield pa.array(
+                [own_text(h.as_py() or "", frozenset(t.as_py() or ())) for h, t in zip(html, template, strict=True)], pa.string()
+            )
 
     host = F.lower(F.regexp_extract(F.col(url_col), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    # Stored before the join, so that Spark can split the partition of a host that has most of the pages.
-    references = checkpointed(
-        rows.where("host != '' AND html IS NOT NULL")
-        .groupBy("host")
-        .agg(F.min_by("html", F.struct(F.xxhash64("id"), "html")).alias("reference"), F.count("*").alias("pages"))
-        .where("pages > 1")
-        .select("host", "reference")
+    hashed = F.xxhash64("html")
+    samples = (
+        rows.where("host != '' AND html != ''")
+        .groupBy("host", F.pmod(hashed, F.lit(SAMPLES)).alias("part"))
+        .agg(F.min_by("html", F.struct(hashed, "html")).alias("html"))
+        .select("host", "html")
     )
-    return rows.join(references, "host", "left").select(
-        F.col("id").alias(id_col), F.col("url").alias(url_col), F.arrow_udf(run, "string")("html", "reference").alias("text")
+    # Stored before the join, so that Spark can split the partition of a host that has most of the pages.
+    templates = checkpointed(samples.groupBy("host").applyInArrow(learn, "host string, template array<long>").where("size(template) > 0"))
+    return rows.join(templates, "host", "left").select(
+        F.col("id").alias(id_col), F.col("url").alias(url_col), F.arrow_udf(run, "string")("html", "template").alias("text")
     )
