@@ -134,6 +134,10 @@ def test_text_that_a_host_repeats_inside_articles_is_template():
     assert main_text(page.format("Rain", "books"), *texts[1:]) == "Rain\nRain happened.\nRead our books on paper\nThe Rain end"
 
 
+def test_deeply_nested_pages_keep_their_text():
+    assert main_text("<div><article>first" + "<div>" * 3000 + "deep" + "</div>" * 3000 + "<p>last</article></div>") == "first\ndeep\nlast"
+
+
 def test_rows_of_target_are_exact(spark):
     texts = spark.range(-3000, 3000).selectExpr("nullif(id, 5) AS id", "string(id) AS text")
     chosen = spark.range(-100, 4000, 7)

@@ -42,7 +42,6 @@ _ASIDE_CUES = {
 }
 #: An open element of the first kind ends where one of the second begins.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
-DEEPEST = 150
 LARGEST_TABLE = 40_000
 #: Pages of a host that its template is learned from, at most.
 SAMPLES = 12
@@ -116,7 +115,7 @@ def parse(html: str) -> Node:
             block = Node(tag, aside, hash((parent.path, _number(tag))))
             parent.children.append(block)
             nodes.append(block)
-        if tag not in _VOID and len(stack) < DEEPEST:
+        if tag not in _VOID:
             stack.append((tag, block, hidden))
             still_open[tag] += 1
     if at < len(html) and not stack[-1][2]:
