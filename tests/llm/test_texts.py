@@ -138,6 +138,17 @@ def test_deeply_nested_pages_keep_their_text():
     assert main_text("<div><article>first" + "<div>" * 3000 + "deep" + "</div>" * 3000 + "<p>last</article></div>") == "first\ndeep\nlast"
 
 
+def test_copies_of_a_page_are_no_evidence_of_template(spark):
+    story = "".join(f"<p>part {i} of one long story</p>" for i in range(9))
+    page = "<div>Welcome to the site</div><div>{}</div>"
+    copies = [page.format(story)] * 5 + [page.format(story + f"<p>edit {i}") for i in range(20)]
+    rows = [(i, "http://h.example/", html) for i, html in enumerate([*copies, *(page.format(f"<p>{w} {w} {w} {w}") for w in "abcdefghijklmnop")])]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert not any("Welcome" in text for text in got.values())
+    assert all(got[i].count("long story") == 9 for i in range(25)) and got[25] == "a a a a"
+    assert main_text(copies[5], copies[6]).count("long story") == 9
+
+
 def test_rows_of_target_are_exact(spark):
     texts = spark.range(-3000, 3000).selectExpr("nullif(id, 5) AS id", "string(id) AS text")
     chosen = spark.range(-100, 4000, 7)

@@ -249,9 +249,29 @@ def _lines(page: Node, template: frozenset[int] = frozenset()) -> Iterator[Node]
         open_nodes += [c for c in reversed(node.children) if not c.aside and c.key not in template]
 
 
+def _unlike(pages: list[Node]) -> list[Node]:
+    """The pages less near copies of earlier ones, whose common text says nothing about a template.
+
+    Compared are runs of three words. Those that all pages have are left aside, so
+    that much template doesn't make pages alike; near copies still share a third
+    of the rest. Two pages alone are near copies if they share four fifths of all.
+    """
+    runs = []
+    for page in pages:
+        words = [word for line in _lines(page) for word in line.text.split()]
+        runs.append(set(zip(words, words[1:], words[2:], strict=False)) or {tuple(words)})
+    everywhere, limit = (set.intersection(*runs), 1 / 3) if len(pages) > 2 else (set(), 4 / 5)
+    kept: list[int] = []
+    for i, run in enumerate(runs):
+        own = run - everywhere
+        if own and all(len(own & runs[j]) < limit * min(len(own), len(runs[j] - everywhere)) for j in kept):
+            kept.append(i)
+    return [pages[i] for i in kept]
+
+
 def host_template(htmls: list[str]) -> list[int]:
     """Keys of what recurs in different pages of a host: in two of two or three pages, in three of more."""
-    pages = [parse(html) for html in sorted(set(htmls))]
+    pages = _unlike([parse(html) for html in sorted(set(htmls))])
     having = defaultdict(set)
     for (i, a), (j, b) in combinations(enumerate(pages), 2):
         for key in _constant(a, b):
