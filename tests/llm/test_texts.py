@@ -149,6 +149,15 @@ def test_copies_of_a_page_are_no_evidence_of_template(spark):
     assert main_text(copies[5], copies[6]).count("long story") == 9
 
 
+def test_long_pages_are_aligned_past_an_inserted_element():
+    def page(word, extra=""):
+        rows = "".join(f"<div><p>{word} {i}</p></div><section><p>{word} {i}</p><p>Offer {i}</p></section>" for i in range(300))
+        return f"<body>{extra}{rows}"
+
+    text = main_text(page("one", "<section><p>new</p><p>own</p></section>"), page("two"))
+    assert "Offer" not in text and text.count("one") == 600
+
+
 def test_rows_of_target_are_exact(spark):
     texts = spark.range(-3000, 3000).selectExpr("nullif(id, 5) AS id", "string(id) AS text")
     chosen = spark.range(-100, 4000, 7)

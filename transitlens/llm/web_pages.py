@@ -42,7 +42,6 @@ _ASIDE_CUES = {
 }
 #: An open element of the first kind ends where one of the second begins.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
-LARGEST_TABLE = 40_000
 #: Pages of a host that its template is learned from, at most.
 SAMPLES = 12
 
@@ -195,8 +194,6 @@ def _matching(left: list[Node], right: list[Node]) -> list[tuple[Node, Node]]:
     Equal ones are paired first, then between them those that share a part, those
     of equal structure, and those of equal tag. Memory grows with the pages' length only.
     """
-    if len(left) * len(right) > LARGEST_TABLE:
-        return [(x, y) for x, y in zip(left, right, strict=False) if x.tag == y.tag]
     found, gaps = [], [(0, len(left), 0, len(right))]
     for kind in ("digest", "parts", "shape", "tag"):
         between = []
