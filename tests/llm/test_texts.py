@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from transitlens.llm import byte_pairs, personal_data, queries, secrets
 from transitlens.llm.language import fit_language_model, predict_language
-from transitlens.llm.quality_score import rows_of, score_documents
+from transitlens.llm.quality_score import pair_losses, rows_of, score_documents
 from transitlens.llm.spans import find_spans, listed, masked
 from transitlens.llm.web_pages import extract_main_text, main_text
 
@@ -111,6 +111,16 @@ def test_documents_like_the_target_score_below_zero(spark):
     assert score_documents(docs.limit(0), docs).count() == 0
 
 
+def test_models_grow_with_the_words_of_the_corpus_in_any_script(spark):
+    texts = ["red fox runs", "Red fox sleeps", "東京都", "京都東", "дом стоит", "мод стоит"]
+    docs = spark.createDataFrame([*enumerate(texts)], "id long, text string")
+    losses = pair_losses(docs, docs.limit(0))
+    assert losses.select("token").distinct().count() == 4 + 3 + 3 and losses.count() == 4 + 5 + 4
+    got = {r["id"]: r for r in score_documents(docs, docs.where("id IN (2, 4)"), "id").collect()}
+    assert got[2]["difference"] < got[3]["difference"] and got[4]["difference"] < got[5]["difference"]
+    assert [got[i]["n_tokens"] for i in range(6)] == [3, 3, 3, 3, 2, 2]
+
+
 SITE = "<html><body><div><a>Home</a></div><div>Welcome to the site</div><div><p>{}</p><p>{}</p></div></body></html>"
 
 

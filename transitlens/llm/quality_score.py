@@ -1,9 +1,10 @@
 """Score documents by cross-entropy difference between two n-gram models.
 
 The target model is fitted to documents known to be good, the background model
-to all documents. Both share one vocabulary of character classes, one order and
-one smoothing, so their losses per token can be subtracted: documents below
-zero read more like the target than the corpus does.
+to all documents. Both count pairs of tokens over one vocabulary and are smoothed
+alike, so their losses per token can be subtracted: documents below zero read
+more like the target than the corpus does. Vocabulary and counts are tables that
+grow with the corpus; documents meet them in joins.
 """
 
 from __future__ import annotations
@@ -15,73 +16,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.llm.texthash import text_blocks
+from transitlens.llm.lineage import checkpointed
+from transitlens.llm.texthash import hash_words, mix, multipliers, text_blocks
 
-ORDER = 4
-#: Classes: letters a-z, white space, digits, the punctuation below, other ASCII, and other bytes in 14 groups.
-PUNCTUATION = ".,!?'\""
-SYMBOLS = 26 + 2 + len(PUNCTUATION) + 1 + 14
-#: Weight of the next shorter context in each estimate, in observations.
+#: Weight of a token's overall share in each estimate after another token, in observations.
 PRIOR = 5.0
 #: Words of 64 bits in the bitmap that finds the target's rows; it bounds what is broadcast.
 BITMAP_WORDS = 1 << 20
+_PLACE = multipliers(2, 9)
+#: Kinds of characters by their first byte: letters 0, digits 1, others in ASCII 2, those of three and more bytes 3.
+_KIND = np.array([0 if chr(b).isalpha() else 1 if chr(b).isdigit() else 2 for b in range(128)] + [0] * 96 + [3] * 32, np.uint8)
 
 
-def _symbol(byte: int) -> int:
-    char = chr(byte).lower()
-    if byte >= 0x80:
-        return SYMBOLS - 14 + (byte & 0x3F) % 14
-    if char.isalpha():
-        return ord(char) - ord("a")
-    if char.isspace():
-        return 26
-    if char.isdigit():
-        return 27
-    return 28 + PUNCTUATION.index(char) if char in PUNCTUATION else SYMBOLS - 15
+def token_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, token before (0 at the start of a row) and token, for every token.
 
+    Tokens are runs of letters or of digits, and single other characters. Those of
+    three bytes and more stand alone, as many of their scripts put no spaces between words.
+    """
+    first_bytes = np.flatnonzero((data & 0xC0) != 0x80)
+    kind = _KIND[data[first_bytes]]
+    cut = kind >= 2
+    cut[1:] |= kind[1:] != kind[:-1]
+    words = hash_words(data, offsets, first_bytes[cut])
+    before = np.zeros_like(words.hashes)
+    before[1:] = words.hashes[:-1]
+    count = np.diff(words.first)
+    before[words.first[:-1][count > 0]] = 0
+    return np.repeat(np.arange(len(count)), count), before, words.hashes
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each pair of tokens occurs in a block of texts."""
+    for batch in batches:
+        for _, data, offsets in text_blocks(batch.column(0)):
+            _, before, token = token_pairs(data, offsets)
+            _, at, number = np.unique(_pair(before, token), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(before[at].view(np.int64)), pa.array(token[at].view(np.int64)), pa.array(number)], ["before", "token", "number"]
+            )
 
-_SYMBOL = np.array([_symbol(b) for b in range(256)], np.int32)
 
+def _pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
+    return mix(before * _PLACE[0] + token * _PLACE[1])
 
-def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte, and each row's bounds.
 
-    A text is read as if white space stood before it, so it has as many n-grams as bytes.
-    """
-    symbol = _SYMBOL[data]
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    total = symbol.copy()
-    for back in range(1, ORDER):
-        before = np.full(len(symbol), 26, np.int32)
-        before[back:] = symbol[: len(symbol) - back]
-        before[place < back] = 26
-        total += before * SYMBOLS**back
-    return total, offsets
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each n-gram occurs in the whole partition."""
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
+def _pairs_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct pairs and their number; ``texts`` is 1 in one row of each text."""
     for batch in batches:
-        for _, data, offsets in text_blocks(batch.column(0)):
-            value, number = np.unique(grams(data, offsets)[0], return_counts=True)
-            counts[value] += number
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(counts[seen])], ["gram", "number"])
-
-
-def gram_counts(texts: DataFrame) -> np.ndarray:
-    """Occurrences of every possible n-gram in the ``text`` column."""
-    found = (
-        texts.select("text")
-        .mapInArrow(_count_grams, "gram int, number long")
-        .groupBy("gram")
-        .agg(F.sum("number").alias("number"))
-        .toArrow()
-    )
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
-    counts[found["gram"].to_numpy()] = found["number"].to_numpy()
-    return counts
+        for at, data, offsets in text_blocks(batch.column(1)):
+            row, before, token = token_pairs(data, offsets)
+            pair = _pair(before, token)
+            order = np.lexsort((pair, row))
+            row, before, token, pair = row[order], before[order], token[order], pair[order]
+            new_text = np.diff(row, prepend=-1) != 0
+            new = np.flatnonzero(new_text | (np.diff(pair, prepend=np.uint64(0)) != 0))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(at + row[new])), pa.array(before[new].view(np.int64)), pa.array(token[new].view(np.int64)),
+                    pa.array(np.diff(new, append=len(row))), pa.array(new_text[new].astype(np.int64)),
+                ],
+                ["text_hash", "before", "token", "number", "texts"],
+            )
 
 
 def rows_of(texts: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -97,45 +93,56 @@ def rows_of(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     return likely.join(chosen, "id", "left_semi")
 
 
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Log probability of each n-gram's last symbol, smoothed by ever shorter contexts."""
-    share = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        own = counts.reshape(-1, SYMBOLS**order).sum(axis=0).reshape(-1, SYMBOLS).astype(np.float64)
-        shorter = np.tile(share.reshape(-1, SYMBOLS), (len(own) // max(1, len(share) // SYMBOLS), 1))
-        share = ((own + PRIOR * shorter) / (own.sum(axis=1, keepdims=True) + PRIOR)).ravel()
-    return np.log(share).astype(np.float32)
+def pair_losses(texts: DataFrame, target: DataFrame) -> DataFrame:
+    """``(before, token, target_loss, corpus_loss)`` of every pair of tokens in ``texts``, in nats."""
+    kind = "before long, token long, number long"
+    in_corpus = texts.select("text").mapInArrow(_count_pairs, kind).selectExpr("before", "token", "0L AS target", "number AS corpus")
+    in_target = target.select("text").mapInArrow(_count_pairs, kind).selectExpr("before", "token", "number AS target", "0L AS corpus")
+    models = ("target", "corpus")
+    pairs = checkpointed(in_corpus.union(in_target).groupBy("before", "token").agg(*(F.sum(m).alias(m) for m in models)))
+    tokens = checkpointed(pairs.groupBy("token").agg(*(F.sum(m).alias(f"{m}_token") for m in models)))
+    befores = pairs.groupBy("before").agg(*(F.sum(m).alias(f"{m}_before") for m in models))
+    size = tokens.agg(F.count("*").alias("vocabulary"), *(F.coalesce(F.sum(f"{m}_token"), F.lit(0)).alias(m) for m in models)).first()
+
+    # Counts weigh as if both models had seen equally much text; else the larger one would be smoothed less.
+    weight = {"target": 1.0, "corpus": size["target"] / size["corpus"] if size["target"] else 1.0}
+
+    def loss(model: str) -> F.Column:
+        pair, token, before = (F.col(c) * weight[model] for c in (model, f"{model}_token", f"{model}_before"))
+        share = (token + 1) / F.lit(max(1.0, size[model] * weight[model] + size["vocabulary"]))
+        return -F.log((pair + PRIOR * share) / (before + PRIOR))
+
+    joined = pairs.join(tokens, "token").join(befores, "before")
+    return checkpointed(joined.select("before", "token", *(loss(m).alias(f"{m}_loss") for m in models)))
 
 
 def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Loss per token of every document under both models, and their difference.
 
     ``target`` names the good documents in a column called ``id_col``. Returns one
-    row for each row of ``docs``: the id, ``n_tokens`` (bytes of UTF-8),
-    ``target_loss`` and ``corpus_loss`` (nats per token) and ``difference`` (the
-    first less the second). NULL and empty texts have no tokens and NULL losses.
-    Without any target documents the target model is uniform. The models hold at
-    most ``SYMBOLS ** ORDER`` numbers however large the corpus is.
+    row for each row of ``docs``: the id, ``n_tokens``, ``target_loss`` and
+    ``corpus_loss`` (nats per token) and ``difference`` (the first less the
+    second). NULL and empty texts have no tokens and NULL losses. Without any
+    target documents the target model is uniform.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     chosen = target.select(F.col(id_col).cast(texts.schema["id"].dataType).alias("id")).dropna().distinct()
-    losses = [-log_probabilities(gram_counts(part)) for part in (rows_of(texts, chosen), texts)]
-    sent = docs.sparkSession.sparkContext.broadcast(np.array(losses))
-
-    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            number, sums = [], []
-            for _, data, offsets in text_blocks(column):
-                gram, _ = grams(data, offsets)
-                total = np.concatenate([np.zeros((2, 1)), np.cumsum(sent.value[:, gram], axis=1, dtype=np.float64)], axis=1)
-                number.append(np.diff(offsets))
-                sums.append(np.diff(total[:, offsets], axis=1))
-            n = np.concatenate([np.zeros(0, np.int64), *number])
-            a, b = np.concatenate([np.zeros((2, 0)), *sums], axis=1) / np.maximum(n, 1)
-            yield pa.StructArray.from_arrays(
-                [pa.array(n), *(pa.array(x, mask=n == 0) for x in (a, b, a - b))],
-                ["n_tokens", "target_loss", "corpus_loss", "difference"],
-            )
-
-    kind = "struct<n_tokens: bigint, target_loss: double, corpus_loss: double, difference: double>"
-    return texts.select(F.col("id").alias(id_col), F.arrow_udf(run, kind)("text").alias("score")).select(id_col, "score.*")
+    losses = pair_losses(texts, rows_of(texts, chosen))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    found = texts.select(text_hash, "text").mapInArrow(
+        _pairs_of_texts, "text_hash long, before long, token long, number long, texts long"
+    )
+    # Equal texts are summed together, which leaves their means as they are.
+    total = F.sum("number")
+    scores = checkpointed(
+        found.join(losses, ["before", "token"])
+        .groupBy("text_hash")
+        .agg(
+            (total / F.sum("texts")).cast("long").alias("n_tokens"),
+            *((F.sum(F.col("number") * F.col(c)) / total).alias(c) for c in ("target_loss", "corpus_loss")),
+        )
+    )
+    return texts.select("id", text_hash).join(scores, "text_hash", "left").select(
+        F.col("id").alias(id_col), F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), "target_loss", "corpus_loss",
+        (F.col("target_loss") - F.col("corpus_loss")).alias("difference"),
+    )

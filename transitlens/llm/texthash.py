@@ -86,12 +86,14 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         row = stop
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Find and hash the words of the rows that ``offsets`` delimits in ``data``."""
+def hash_words(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """Find and hash the words of the rows that ``offsets`` delimits in ``data``; they are also cut before the bytes at ``cuts``."""
     n = len(data)
     letter = ~_SPACE[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
+    if cuts is not None:
+        edge[cuts] = True
     before = np.zeros(n + 1, bool)
     before[1:] = letter
     after = np.zeros(n + 1, bool)
