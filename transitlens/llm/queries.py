@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.llm import byte_pairs, personal_data, secrets
+from transitlens.llm.chat_format import ChatTemplate, format_turns
 from transitlens.llm.contamination import find_contamination
 from transitlens.llm.embeddings import near_duplicate_vectors
 from transitlens.llm.language import fit_language_model, predict_language
+from transitlens.llm.lexical_search import search
 from transitlens.llm.near_duplicates import near_duplicates
 from transitlens.llm.quality_score import score_documents
 from transitlens.llm.repeated_passages import remove_repeated_passages
@@ -107,3 +114,54 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select(
         "doc_id", held_out.alias("held_out"), predict_language(model, F.col("text")).alias("found")
     ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def _digest_chats(template: ChatTemplate):
+    """Read every conversation back from its formatted text, a turn at a time, and digest what it says."""
+
+    def turns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict], bool]]:
+        for batch in batches:
+            yield from zip(*(batch.column(c).to_pylist() for c in ("conv_id", "segments", "in_order")), strict=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for conversation, rows in groupby(turns(batches), itemgetter(0)):
+            said, learned = hashlib.sha256(), hashlib.sha256()
+            n_turns = loss_chars = formatted_chars = 0
+            for _, segments, in_order in rows:
+                formatted = "".join(s["text"] for s in segments)
+                formatted_chars += len(formatted)
+                for role, text in template.read(formatted):
+                    n_turns += 1
+                    said.update(f"{role}\n{text}\n".encode())
+                loss = template.unescape("".join(s["text"] for s in segments if s["loss"]))
+                loss_chars += len(loss)
+                learned.update(loss.encode())
+            values = (conversation, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars, in_order)
+            yield pa.RecordBatch.from_pylist([dict(zip(_CHAT_DIGEST.names, values, strict=True))], _CHAT_DIGEST)
+
+    return run
+
+
+_CHAT_DIGEST = pa.schema(
+    [
+        ("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
+        ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()), ("in_order", pa.bool_()),
+    ]
+)
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and read them back: turns, the text that is learned, and lengths.
+
+    ``in_order`` tells whether every role stands where the template allows it.
+    """
+    template = ChatTemplate()
+    return format_turns(turns.withColumn("conv_id", F.col("conv_id").cast("long")), template).mapInArrow(
+        _digest_chats(template),
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, in_order boolean",
+    )
