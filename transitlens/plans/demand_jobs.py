@@ -88,30 +88,30 @@ def fitted_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, Dat
 # questions ----------------------------------------------------------------------------------
 def demand_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route-day feature table of the demand model."""
-    wh = _wh(spark, data_dir)
+    wh = _wh(spark, data_dir).with_stored_marts()
     return demand.demand_features(wh.route_day_fact, wh.dim_date, wh.dim_weather)
 
 
 def synthetic_demand_label_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table plus the simulated target (seed 42)."""
-    wh = _wh(spark, data_dir)
+    wh = _wh(spark, data_dir).with_stored_marts()
     feats = demand.demand_features(wh.route_day_fact, wh.dim_date, wh.dim_weather)
     return demand.synthetic_demand_label(feats, wh.settings.seed)
 
 
 def temporal_split_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train/valid tag of every labelled route-day (cutoff 2026-03-01)."""
-    return labelled_split(_wh(spark, data_dir)).select("route_id", "date", "split")
+    return labelled_split(_wh(spark, data_dir).with_stored_marts()).select("route_id", "date", "split")
 
 
 def route_mean_baseline_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route-mean baseline predictions for every labelled row."""
-    return demand.route_mean_baseline(labelled_split(_wh(spark, data_dir)))
+    return demand.route_mean_baseline(labelled_split(_wh(spark, data_dir).with_stored_marts()))
 
 
 def regression_metrics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE and RMSE of the baseline on validation rows."""
-    base = demand.route_mean_baseline(labelled_split(_wh(spark, data_dir)))
+    base = demand.route_mean_baseline(labelled_split(_wh(spark, data_dir).with_stored_marts()))
     return demand.regression_metrics(base.where(F.col("split") == "valid"))
 
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.operators import analytics, changes, hourly, quality, stops
+from transitlens.operators import analytics, changes, hourly, quality, runs, stops
 from transitlens.plans import jobs, storage
 from transitlens.plans.warehouse import Warehouse
 from transitlens.sources import gtfs, tables, weather
@@ -24,12 +24,20 @@ NETWORK_SERIES_PERIOD = (dt.date(2025, 9, 1), dt.date(2025, 11, 30))
 FILTER_PERIOD = (dt.date(2025, 12, 1), dt.date(2025, 12, 31))
 TOP_ROUTES = 10
 MAP_STOPS = 3000
+MAP_ORIGIN = "700000"
+MAP_DATE = dt.date(2025, 10, 15)
+MAP_START_SECS = 8 * 3600
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(spark, data_dir)
 
 
+def _marts(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse with its marts read from the last build, if that is current."""
+    return _wh(spark, data_dir).with_stored_marts()
+
+
 # staging -------------------------------------------------------------------------------
 def stage_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed stops (also the stop dimension)."""
@@ -116,7 +124,7 @@ def supply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route dimension with the transport mode label."""
-    return _wh(spark, data_dir).dim_route
+    return _marts(spark, data_dir).dim_route
 
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,85 +134,85 @@ def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather dimension with the rain flag."""
-    return _wh(spark, data_dir).dim_weather
+    return _marts(spark, data_dir).dim_weather
 
 
 def network_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network supply per day with calendar and weather attributes."""
-    return _wh(spark, data_dir).network_daily
+    return _marts(spark, data_dir).network_daily
 
 
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-route summary of the fact."""
-    return _wh(spark, data_dir).route_summary
+    return _marts(spark, data_dir).route_summary
 
 
 def filter_period(spark: SparkSession, data_dir: str, start: dt.date = FILTER_PERIOD[0], end: dt.date = FILTER_PERIOD[1]) -> DataFrame:
     """Fact rows of a period, by default December 2025."""
-    return analytics.filter_period(_wh(spark, data_dir).route_day_fact, start, end)
+    return analytics.filter_period(_marts(spark, data_dir).route_day_fact, start, end)
 
 
 # analytics ----------------------------------------------------------------------------------
 def top_supply_routes(spark: SparkSession, data_dir: str, n: int = TOP_ROUTES) -> DataFrame:
     """The ``n`` routes with the highest mean departures a day."""
-    wh = _wh(spark, data_dir)
+    wh = _marts(spark, data_dir)
     return analytics.top_supply_routes(None, wh.dim_route, n, means=wh.route_means)
 
 
 def worst_headway_routes(spark: SparkSession, data_dir: str, n: int = TOP_ROUTES) -> DataFrame:
     """The ``n`` routes with the longest mean headway."""
-    wh = _wh(spark, data_dir)
+    wh = _marts(spark, data_dir)
     return analytics.worst_headway_routes(None, wh.dim_route, n, means=wh.route_means)
 
 
 def weekday_seasonality(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Network supply by ISO weekday over a period, by default the whole fact."""
-    wh = _wh(spark, data_dir)
+    wh = _marts(spark, data_dir)
     return analytics.weekday_seasonality(None, wh.dim_date, start, end, totals=wh.daily_totals)
 
 
 def monthly_seasonality(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Network supply by calendar month over a period, by default the whole fact."""
-    wh = _wh(spark, data_dir)
+    wh = _marts(spark, data_dir)
     return analytics.monthly_seasonality(None, wh.dim_date, start, end, totals=wh.daily_totals)
 
 
 def label_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday seasonality with chart labels."""
-    wh = _wh(spark, data_dir)
+    wh = _marts(spark, data_dir)
     return analytics.label_day_type(analytics.weekday_seasonality(None, wh.dim_date, totals=wh.daily_totals))
 
 
 def supply_by_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean supply and headway on wet, dry and unknown-weather days."""
-    return analytics.supply_by_rain(_wh(spark, data_dir).network_daily)
+    return analytics.supply_by_rain(_marts(spark, data_dir).network_daily)
 
 
 def weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of daily supply with rain and temperature."""
-    return analytics.weather_correlation(_wh(spark, data_dir).network_daily)
+    return analytics.weather_correlation(_marts(spark, data_dir).network_daily)
 
 
 def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard headline figures."""
-    wh = _wh(spark, data_dir)
+    wh = _marts(spark, data_dir)
     return analytics.network_kpis(wh.dim_route, wh.stage_stops, wh.network_daily)
 
 
 def available_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last date of the network-day table."""
-    return analytics.available_period(_wh(spark, data_dir).network_daily)
+    return analytics.available_period(_marts(spark, data_dir).network_daily)
 
 
 def typical_route_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical departures a day of every route."""
-    wh = _wh(spark, data_dir)
+    wh = _marts(spark, data_dir)
     return analytics.typical_route_supply(None, wh.dim_route, means=wh.route_means)
 
 
 def period_kpis(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Network and per-route KPIs with half-period trends over a period, by default the whole window."""
-    wh = _wh(spark, data_dir)
+    wh = _marts(spark, data_dir)
     s = wh.settings
     return analytics.period_kpis_from_patterns(
         wh.route_pattern_fact, wh.pattern_dates, wh.network_daily, start or s.window_start, end or s.window_end
@@ -213,7 +221,7 @@ def period_kpis(spark: SparkSession, data_dir: str, start: dt.date | None = None
 
 def half_period_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route: recent-half mean departures and change from the earlier half."""
-    wh = _wh(spark, data_dir)
+    wh = _marts(spark, data_dir)
     trends = analytics.route_trends_from_patterns(wh.route_pattern_fact, wh.pattern_dates)
     return trends.select(
         "route_id", "n_days", F.col("recent_supply").alias("recent"), F.col("supply_delta").alias("delta")
@@ -222,29 +230,29 @@ def half_period_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of the written report."""
-    wh = _wh(spark, data_dir)
+    wh = _marts(spark, data_dir)
     season = analytics.weekday_seasonality(None, wh.dim_date, totals=wh.daily_totals)
     return analytics.insight_summary(wh.dim_route, wh.dim_stop, wh.dim_date, season)
 
 
 def network_series(spark: SparkSession, data_dir: str, start: dt.date = NETWORK_SERIES_PERIOD[0], end: dt.date = NETWORK_SERIES_PERIOD[1]) -> DataFrame:
     """Daily network series of a period, by default September to November 2025."""
-    return analytics.network_series(_wh(spark, data_dir).network_daily, start, end)
+    return analytics.network_series(_marts(spark, data_dir).network_daily, start, end)
 
 
 def route_series(spark: SparkSession, data_dir: str, route: str = SHOWCASE_ROUTE) -> DataFrame:
     """Daily series of a route, by default 100-10."""
-    return analytics.route_series(_wh(spark, data_dir).route_day_fact, route)
+    return analytics.route_series(_marts(spark, data_dir).route_day_fact, route)
 
 
 def list_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route picker list."""
-    return analytics.list_routes(_wh(spark, data_dir).dim_route)
+    return analytics.list_routes(_marts(spark, data_dir).dim_route)
 
 
 def route_by_short_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route id a picker selects for each short name."""
-    return analytics.route_by_short_name(_wh(spark, data_dir).dim_route)
+    return analytics.route_by_short_name(_marts(spark, data_dir).dim_route)
 
 
 # stops ------------------------------------------------------------------------------------
@@ -380,12 +388,12 @@ def require_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date dimension of the analysis window."""
-    return _wh(spark, data_dir).dim_date
+    return _marts(spark, data_dir).dim_date
 
 
 def insight_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The written report's tables: headline figures plus its five companion tables."""
-    wh = _wh(spark, data_dir)
+    wh = _marts(spark, data_dir)
     season = analytics.weekday_seasonality(None, wh.dim_date, totals=wh.daily_totals)
     return {
         "summary": analytics.insight_summary(wh.dim_route, wh.dim_stop, wh.dim_date, season),
@@ -413,3 +421,37 @@ def route_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak service hour of every route and service, with its share of the day's departures."""
     wh = _wh(spark, data_dir)
     return hourly.route_peak_hour(hourly.route_supply_by_hour(wh.stage_trips, wh.stage_frequencies))
+
+
+# single runs ----------------------------------------------------------------------------
+def expand_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of every trip with its time at each stop."""
+    wh = _wh(spark, data_dir)
+    return runs.expand_timetable(wh.stage_trips, wh.stage_frequencies, wh.stage_stop_times)
+
+
+def fleet_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, vehicle hours and vehicles needed at once for every route and date."""
+    wh = _wh(spark, data_dir)
+    return runs.fleet_requirement(
+        wh.stage_trips, wh.stage_frequencies, wh.stage_stop_times, wh.pattern_dates, wh.pattern_members, wh.members_bound
+    )
+
+
+def stop_day_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned departures and routes at every stop on every date."""
+    wh = _wh(spark, data_dir)
+    return runs.stop_day_supply(wh.trip_supply, wh.stage_stop_times, wh.pattern_dates, wh.pattern_members, wh.members_bound)
+
+
+def travel_time_map(
+    spark: SparkSession, data_dir: str, origin: str = MAP_ORIGIN, date: dt.date = MAP_DATE, start_secs: int = MAP_START_SECS
+) -> DataFrame:
+    """Earliest arrival at every stop for a traveller who leaves the origin at a time, by default the central terminal at eight."""
+    wh = _wh(spark, data_dir)
+    storage.checkpoint_root(spark)
+    running = wh.service_dates.where(F.col("date") == F.lit(date)).select("service_id")
+    trips = wh.stage_trips.join(running, "service_id", "left_semi").select("trip_id").distinct()
+    starts = runs.run_starts(wh.stage_frequencies).join(trips, "trip_id", "left_semi").checkpoint()
+    calls = runs.run_calls(wh.stage_stop_times).join(starts, "trip_id", "left_semi").checkpoint()
+    return runs.travel_times(calls, starts, origin, start_secs, lambda table: table.checkpoint())

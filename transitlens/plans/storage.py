@@ -77,8 +77,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """Committed versions of a published table, oldest first."""
+def committed_versions(spark: SparkSession, table_dir: str, marker: str = "_SUCCESS") -> list[str]:
+    """Versions under ``table_dir`` that hold the file ``marker``, which is written last; oldest first."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
@@ -86,8 +86,7 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_VERSION_PREFIX):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
                 out.append(name)
     return sorted(out)
 
@@ -118,28 +117,6 @@ def has_published(spark: SparkSession, table_dir: str) -> bool:
     return bool(committed_versions(spark, table_dir))
 
 
-def committed_runs(spark: SparkSession, set_dir: str) -> list[str]:
-    fs, root = _fs(spark, set_dir)
-    if not fs.exists(root):
-        return []
-    jvm = spark.sparkContext._jvm
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_committed/_SUCCESS")
-        if status.isDirectory() and name.startswith(_VERSION_PREFIX) and fs.exists(marker):
-            out.append(name)
-    return sorted(out)
-
-
-def read_set(spark: SparkSession, set_dir: str, name: str) -> DataFrame:
-    """Table ``name`` of the newest committed run of ``set_dir``."""
-    runs = committed_runs(spark, set_dir)
-    if not runs:
-        raise FileNotFoundError(f"no committed run under {set_dir}")
-    return spark.read.parquet(f"{set_dir.rstrip('/')}/{runs[-1]}/{name}")
-
-
 def batch_dirs(spark: SparkSession, table_dir: str) -> list[str]:
     """Published sub-tables ``batch=<n>`` of an appended table, each at its newest version."""
     fs, root = _fs(spark, table_dir)

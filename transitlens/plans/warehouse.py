@@ -18,7 +18,7 @@ from transitlens.plans.settings import Settings
 from transitlens.sources import census, tables, weather
 
 
-# Route-day rows each task of the fact expansion should write, at most.
+# Route-day rows each task of the fact expansion should write, at most; there are as many tasks as cores at least.
 ROUTE_DAYS_PER_PARTITION = 2_000_000
 
 
@@ -42,6 +42,13 @@ class Warehouse:
             self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
         return self
 
+    def with_stored_marts(self) -> "Warehouse":
+        """Read the marts from the stored build if it is current; without one all is built from the landed tables."""
+        from transitlens.plans import mart_store
+
+        self.__dict__.update(mart_store.current_marts(self.spark, self.data_dir, self.settings))
+        return self
+
     # landed tables -----------------------------------------------------------------
     def raw(self, table: str) -> DataFrame:
         return tables.read_gtfs(self.spark, self.data_dir, table)
@@ -110,25 +117,27 @@ class Warehouse:
     def _day_patterns(self) -> tuple[DataFrame, DataFrame]:
         return supply.day_patterns(self.service_dates)
 
-    @property
+    @cached_property
     def pattern_dates(self) -> DataFrame:
         """(date, pattern): the day pattern of every date on which some service runs."""
         return self._day_patterns[0]
 
-    @property
+    @cached_property
     def pattern_members(self) -> DataFrame:
         return self._day_patterns[1]
 
+    @cached_property
+    def members_bound(self) -> int:
+        """Rows that ``pattern_members`` has at most; the calendar is counted from its Parquet metadata."""
+        return self.raw("calendar").count() * self.settings.window_days
+
     @cached_property
     def route_pattern(self) -> DataFrame:
         """Unrounded supply per (route, day pattern), the compressed route-day supply."""
-        # Membership rows are at most calendar rows times window days, and route-days at
-        # most trips times window days; both counts come from Parquet metadata.
-        days = self.settings.window_days
-        bound = self.raw("calendar").count() * days
-        route_days = self.raw("trips").count() * days
-        parts = max(1, -(-route_days // ROUTE_DAYS_PER_PARTITION))
-        return supply.route_pattern_supply(self.trip_supply, self.pattern_members, bound, parts)
+        # Route-days are at most trips times window days; trips are counted from Parquet metadata.
+        route_days = self.raw("trips").count() * self.settings.window_days
+        parts = max(self.spark.sparkContext.defaultParallelism, -(-route_days // ROUTE_DAYS_PER_PARTITION))
+        return supply.route_pattern_supply(self.trip_supply, self.pattern_members, self.members_bound, parts)
 
     @cached_property
     def route_day_supply(self) -> DataFrame:
