@@ -16,16 +16,11 @@ CASES = {
     "stage_calendar": q.stage_calendar,
     "stage_frequencies": q.stage_frequencies,
     "stage_population": q.stage_population,
-    "service_dates": q.service_dates,
-    "trip_supply": q.trip_supply,
-    "list_routes": q.list_routes,
-    "route_by_short_name": q.route_by_short_name,
     "busiest_stops": q.busiest_stops,
     "stop_centre": q.stop_centre,
     "weather_file_metadata": q.weather_file_metadata,
     "resolve_weather_columns": q.resolve_weather_columns,
     "parse_weather": q.parse_weather,
-    "daily_weather": q.daily_weather,
 }
 
 

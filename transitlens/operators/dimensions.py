@@ -89,37 +89,8 @@ def dim_weather(daily: DataFrame) -> DataFrame:
     )
 
 
-DIM_ROUTE_SQL = """
-SELECT route_id, route_short_name, route_long_name, route_type,
-       CASE route_type WHEN 3 THEN 'Ônibus' WHEN 0 THEN 'Bonde/Tram' WHEN 1 THEN 'Metrô'
-            WHEN 2 THEN 'Trem' ELSE CAST(route_type AS VARCHAR) END AS mode
-FROM stage_routes
-"""
-
-DIM_DATE_SQL = """
-SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
-       CAST(day(date) AS INTEGER) AS day, CAST(isodow(date) AS INTEGER) AS iso_dow,
-       strftime(date, '%A') AS day_name, strftime(date, '%B') AS month_name,
-       isodow(date) >= 6 AS is_weekend
-FROM (SELECT CAST(unnest(generate_series(DATE '{start}', DATE '{end}', INTERVAL 1 DAY)) AS DATE) AS date)
-"""
-
 STAGE_HOURLY_WEATHER_SQL = """
 SELECT station || '|' || strftime(date, '%Y-%m-%d') || '|' || hour_utc AS weather_key,
        date, hour_utc, station, state, precip_mm, temp_c
 FROM hourly_weather
 """
-
-DAILY_WEATHER_SQL = """
-SELECT date, '{station}' AS station, sum(precip_mm) AS precip_total_mm, avg(temp_c) AS temp_mean_c,
-       min(temp_c) AS temp_min_c, max(temp_c) AS temp_max_c, count(*) AS hours_observed
-FROM stage_hourly_weather
-WHERE station = '{station}' AND date BETWEEN DATE '{start}' AND DATE '{end}'
-GROUP BY date
-"""
-
-DIM_WEATHER_SQL = """
-SELECT date, station, precip_total_mm, temp_mean_c, temp_min_c, temp_max_c,
-       precip_total_mm > 0 AS rained
-FROM daily_weather
-"""

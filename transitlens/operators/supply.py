@@ -252,32 +252,3 @@ def route_day_fact(route_day_supply_df: DataFrame) -> DataFrame:
         "stops_per_trip",
         "n_patterns",
     )
-
-
-# Reference SQL (DuckDB dialect) over the staged models, in the direct form:
-# trips are joined to every date before summing.  {start} and {end} are the window.
-SERVICE_DATES_SQL = """
-SELECT DISTINCT c.service_id || '|' || strftime(s.date, '%Y-%m-%d') AS service_date_key,
-       c.service_id, s.date, CAST(isodow(s.date) AS INTEGER) AS iso_dow
-FROM stage_calendar c
-JOIN (SELECT CAST(unnest(generate_series(DATE '{start}', DATE '{end}', INTERVAL 1 DAY)) AS DATE) AS date) s
-  ON s.date BETWEEN c.start_date AND c.end_date
-WHERE CASE isodow(s.date) WHEN 1 THEN c.monday WHEN 2 THEN c.tuesday WHEN 3 THEN c.wednesday
-      WHEN 4 THEN c.thursday WHEN 5 THEN c.friday WHEN 6 THEN c.saturday ELSE c.sunday END = 1
-"""
-
-TRIP_SUPPLY_SQL = """
-SELECT t.trip_id, t.route_id, t.service_id, CAST(coalesce(s.n, 0) AS BIGINT) AS n_stops,
-       coalesce(f.dep, 0.0) AS departures,
-       CASE WHEN f.dur > 0 THEN f.dur_x_hw / f.dur END AS headway_secs
-FROM (SELECT DISTINCT trip_id, route_id, service_id FROM stage_trips) t
-LEFT JOIN (
-  SELECT trip_id, sum(CAST(end_secs - start_secs AS DOUBLE) / headway_secs) AS dep,
-         sum(end_secs - start_secs) AS dur,
-         sum(CAST(end_secs - start_secs AS DOUBLE) * headway_secs) AS dur_x_hw
-  FROM stage_frequencies
-  WHERE headway_secs > 0 AND start_secs IS NOT NULL AND end_secs IS NOT NULL
-  GROUP BY trip_id) f ON f.trip_id = t.trip_id
-LEFT JOIN (SELECT trip_id, count(*) AS n FROM stage_stop_times GROUP BY trip_id) s
-  ON s.trip_id = t.trip_id
-"""

@@ -9,15 +9,16 @@ boosting 200 rounds each time.
 from __future__ import annotations
 
 import json
+from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.operators import analytics, demand
-from transitlens.plans import models, storage
+from transitlens.plans import mart_store, models, storage
+from transitlens.plans.settings import Settings
 from transitlens.plans.warehouse import Warehouse
-from transitlens.sources import tables
 
 SCENARIO = {"month": 1, "precip_mm": 10.0, "temp_c": 25.0}
 RAIN_CURVE = {"iso_dow": 3, "month": 1, "temp_c": 25.0, "precips": [float(p) for p in range(0, 61, 5)]}
@@ -25,9 +26,9 @@ RELOAD_TOLERANCE = 1e-6
 
 
 def _model_store(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where models of one job are kept, apart for every state of the landed tables."""
-    stamp = storage.input_stamp(spark, tables.landed_paths(data_dir))
-    return storage.workspace(spark, data_dir, "models", name, stamp)
+    """Where models of one job are kept, apart for every state of the landed tables and all settings."""
+    state = mart_store.input_state(spark, data_dir, Settings.of(spark))
+    return storage.workspace(spark, data_dir, "models", name, state)
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -42,8 +43,7 @@ def labelled_split(wh: Warehouse) -> DataFrame:
 
 def _params_key(wh: Warehouse) -> str:
     return json.dumps(
-        {"gbt": demand.GBT_PARAMS, "seed": wh.settings.seed, "cutoff": str(wh.settings.cutoff),
-         "features": demand.FEATURES},
+        {"gbt": demand.GBT_PARAMS, "features": demand.FEATURES, **{k: str(v) for k, v in asdict(wh.settings).items()}},
         sort_keys=True,
     )
 

@@ -11,7 +11,7 @@ complete statement with every model it depends on as a CTE.
 from __future__ import annotations
 
 from transitlens.functions.sqltext import with_ctes
-from transitlens.operators import analytics, dimensions, hourly, staging, stops, supply
+from transitlens.operators import dimensions, hourly, staging, stops
 from transitlens.plans.settings import Settings
 from transitlens.sources import census, weather
 
@@ -36,20 +36,11 @@ MODELS: dict[str, tuple[str, tuple[str, ...]]] = {
     "stage_stop_times": (staging.STAGE_STOP_TIMES_SQL, ()),
     "stage_calendar": (staging.STAGE_CALENDAR_SQL, ()),
     "stage_frequencies": (staging.STAGE_FREQUENCIES_SQL, ()),
-    "service_dates": (supply.SERVICE_DATES_SQL, ("stage_calendar",)),
-    "trip_supply": (
-        supply.TRIP_SUPPLY_SQL,
-        ("stage_trips", "stage_frequencies", "stage_stop_times"),
-    ),
-    "dim_route": (dimensions.DIM_ROUTE_SQL, ("stage_routes",)),
-    "dim_date": (dimensions.DIM_DATE_SQL, ()),
     "stop_activity": (stops.STOP_ACTIVITY_SQL, ("stage_stops", "stage_stop_times")),
     "stop_intensity": (stops.STOP_INTENSITY_SQL, ("stop_activity",)),
     "busiest_stops": (stops.BUSIEST_STOPS_SQL, ("stop_activity",)),
     "stop_centre": (stops.STOP_CENTRE_SQL, ("busiest_stops",)),
     "heatmap_weights": (stops.HEATMAP_WEIGHTS_SQL, ("busiest_stops",)),
-    "list_routes": (analytics.LIST_ROUTES_SQL, ("dim_route",)),
-    "route_by_short_name": (analytics.ROUTE_BY_SHORT_NAME_SQL, ("dim_route",)),
     "weather_lines": (weather.WEATHER_LINES_SQL, ()),
     "weather_file_metadata": (weather.WEATHER_FILE_METADATA_SQL, ("weather_lines",)),
     "resolve_weather_columns": (
@@ -62,8 +53,6 @@ MODELS: dict[str, tuple[str, tuple[str, ...]]] = {
     ),
     "hourly_weather": (weather.HOURLY_WEATHER_SQL, ("parse_weather",)),
     "stage_hourly_weather": (dimensions.STAGE_HOURLY_WEATHER_SQL, ("hourly_weather",)),
-    "daily_weather": (dimensions.DAILY_WEATHER_SQL, ("stage_hourly_weather",)),
-    "dim_weather": (dimensions.DIM_WEATHER_SQL, ("daily_weather",)),
     "population": (census.POPULATION_SQL, ()),
     "stage_population": (staging.STAGE_POPULATION_SQL, ("population",)),
     "feed_counts": (FEED_COUNTS_SQL, ()),
