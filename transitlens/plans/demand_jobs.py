@@ -170,9 +170,12 @@ def rain_sensitivity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_demand_models_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit baseline and trees, compare on validation rows, save the trees and log the run."""
-    wh = _wh(spark, data_dir).checkpoint("route_day_supply")
+def train_demand_models(wh: Warehouse, store: str, runs_dir: str) -> DataFrame:
+    """Fit baseline and trees on the warehouse's fact, compare them, save the trees in ``store`` and log the run.
+
+    Returns one row for each model with its rows, errors and whether it wins.
+    """
+    spark = wh.spark
     split = labelled_split(wh).checkpoint(eager=True)
     n_train = split.where(F.col("split") == "train").count()
     n_valid = split.where(F.col("split") == "valid").count()
@@ -182,13 +185,13 @@ def train_demand_models_query(spark: SparkSession, data_dir: str) -> DataFrame:
     model = demand.fit_gbt(split, wh.settings.seed)
     gbt = demand.regression_metrics(demand.score(model, split.where(F.col("split") == "valid"))).first()
     gbt_wins = base["rmse"] is None or (gbt["rmse"] is not None and gbt["rmse"] <= base["rmse"])
-    winner = "gbt" if gbt_wins else "baseline"
+    params = _params_key(wh)
     meta = models.metadata_frame(
         spark, seed=wh.settings.seed, target=demand.TARGET, features=demand.FEATURES,
-        val_mae=gbt["mae"], val_rmse=gbt["rmse"], winner=winner, n_train=n_train,
-        params=_params_key(wh),
+        val_mae=gbt["mae"], val_rmse=gbt["rmse"], winner="gbt" if gbt_wins else "baseline", n_train=n_train,
+        params=params,
     )
-    models.save_model(model, meta, _model_store(spark, data_dir, "demand_gbt"))
+    models.save_model(model, meta, store)
     rows = [
         ("baseline", n_train, n_valid, base["mae"], base["rmse"], not gbt_wins),
         ("gbt", n_train, n_valid, gbt["mae"], gbt["rmse"], gbt_wins),
@@ -196,27 +199,22 @@ def train_demand_models_query(spark: SparkSession, data_dir: str) -> DataFrame:
     result = spark.createDataFrame(
         rows, "model string, n_train bigint, n_valid bigint, mae double, rmse double, winner boolean"
     )
-    importances = demand.feature_importances(model, spark)
-    run_id = storage.new_version()[2:]
-    params = _params_key(wh)
-    (
-        result.select(
-            F.lit(run_id).alias("run_id"), "*", F.lit(params).alias("params"),
-            F.current_timestamp().alias("logged_at"),
-        )
-        .coalesce(1)
-        .write.mode("append")
-        .parquet(storage.workspace(spark, data_dir, "runs", "metrics"))
-    )
-    (
-        importances.select(F.lit(run_id).alias("run_id"), "*")
-        .coalesce(1)
-        .write.mode("append")
-        .parquet(storage.workspace(spark, data_dir, "runs", "importances"))
-    )
+    run_id = F.lit(storage.new_version()[2:]).alias("run_id")
+    logged = {
+        "metrics": result.select(run_id, "*", F.lit(params).alias("params"), F.current_timestamp().alias("logged_at")),
+        "importances": demand.feature_importances(model, spark).select(run_id, "*"),
+    }
+    for name, table in logged.items():
+        table.coalesce(1).write.mode("append").parquet(f"{runs_dir}/{name}")
     return result
 
 
+def train_demand_models_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and compare the demand models of a data folder."""
+    wh = _wh(spark, data_dir).checkpoint("route_day_supply")
+    return train_demand_models(wh, _model_store(spark, data_dir, "demand_gbt"), storage.workspace(spark, data_dir, "runs"))
+
+
 def score_demand_batch_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every route-day with the model stored by the training job; write the scores."""
     store = _model_store(spark, data_dir, "demand_gbt")
