@@ -196,7 +196,7 @@ def weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard headline figures."""
     wh = _marts(spark, data_dir)
-    return analytics.network_kpis(wh.dim_route, wh.stage_stops, wh.network_daily)
+    return analytics.network_kpis(wh.dim_route, wh.dim_stop, wh.network_daily)
 
 
 def available_period(spark: SparkSession, data_dir: str) -> DataFrame:
