@@ -97,8 +97,15 @@ def test_language_of_held_out_documents(spark, data_root):
     odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("the " * 90_000,)], "text string")
     got = odd.select(predict_language(model, F.col("text")).alias("p")).select("p.*").collect()
     assert [r["lang"] for r in got[:3]] == ["und"] * 3 and all(0 <= r["score"] <= 1 for r in got)
-    with pytest.raises(ValueError, match="no labelled text"):
-        fit_language_model(docs.limit(0))
+
+
+def test_without_labels_no_language_is_known(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id long, text string, lang string")
+    for name, rows in (("some", docs), ("none", docs.limit(0))):
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    found = queries.document_languages(spark, f"{tmp_path}/some").collect()
+    assert sorted((r["doc_id"], r["lang_pred"], r["score"]) for r in found) == [(1, "und", 0.0), (2, "und", 0.0)]
+    assert queries.document_languages(spark, f"{tmp_path}/none").collect() == []
 
 
 def test_documents_like_the_target_score_below_zero(spark):
@@ -137,6 +144,13 @@ def test_slots_that_vary_within_a_host_are_content(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_what_some_pages_say_alike_is_no_template():
+    page = "<article><h1>{0}</h1><p>{0} fell</p><h2>Summary</h2><p>{0} ends</p>{1}<div>Call us</div></article>"
+    shared = "<p>Roads stay closed until Monday.</p>"
+    texts = [page.format(word, shared if i < 3 else f"<p>{word} again</p>") for i, word in enumerate(("Rain", "Snow", "Wind", "Hail", "Fog", "Ice"))]
+    assert main_text(*texts) == "Rain\nRain fell\nSummary\nRain ends\nRoads stay closed until Monday."
+
+
 def test_text_that_a_host_repeats_inside_articles_is_template():
     page = "<body class='with-sidebar'><article><h1>{0}</h1><p>{0} happened.</p><div>Read our {1} on paper</div><p>The <b>{0}</b> end</p></article>"
     texts = [page.format(word, "news") for word in ("Rain", "Snow", "Wind", "Hail")]

@@ -112,7 +112,7 @@ def fit_language_model(
 
     At most ``SAMPLE_DOCUMENTS`` rows, picked by a hash of their id, give at
     most ``SAMPLE_WINDOWS`` evenly spaced windows each. Rows with a NULL label
-    or without text are left out; without any others this raises ValueError.
+    or without text are left out; without any others the network knows no language.
     """
 
     def windows(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -143,7 +143,7 @@ def fit_language_model(
         )
         share *= 64
     if not rows:
-        raise ValueError("no labelled text to learn languages from")
+        return ByteNetwork([], [], np.zeros((0, 0), np.float32), np.zeros(0, np.float32))
     languages = sorted({r["lang"] for r in rows})
     pieces = [(bytes(w), languages.index(r["lang"])) for r in rows for w in r["windows"]]
     data = np.frombuffer(b"".join(p for p, _ in pieces), np.uint8)
@@ -156,7 +156,7 @@ def predict_language(model: ByteNetwork, text: Column) -> Column:
 
     ``lang`` is the likeliest of the learned languages and ``score`` its mean
     probability over the whole text. Texts that are NULL or hold no letter are
-    ``und`` with score 0.
+    ``und`` with score 0, and so are all if the network knows no language.
     """
 
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -178,6 +178,8 @@ def predict_language(model: ByteNetwork, text: Column) -> Column:
                 ["lang", "score"],
             )
 
-    found = F.arrow_udf(run, "struct<lang: string, score: double>")(text)
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    if not model.languages:
+        return unknown
+    found = F.arrow_udf(run, "struct<lang: string, score: double>")(text)
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), found).otherwise(unknown)

@@ -40,6 +40,7 @@ _ASIDE_CUES = {
     "cookies", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
     "share", "sidebar", "social", "sponsored", "subscribe", "widget",
 }
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: An open element of the first kind ends where one of the second begins.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 #: Pages of a host that its template is learned from, at most.
@@ -216,7 +217,8 @@ def _constant(a: Node, b: Node) -> Iterator[int]:
     while open_pairs:
         for x, y in _matching(*(node.children for node in open_pairs.pop())):
             if x.digest == y.digest:
-                yield x.key
+                if x.tag not in _HEADINGS:
+                    yield x.key
             elif not x.aside and not y.aside:
                 open_pairs.append((x, y))
 
@@ -267,13 +269,16 @@ def _unlike(pages: list[Node]) -> list[Node]:
 
 
 def host_template(htmls: list[str]) -> list[int]:
-    """Keys of what recurs in different pages of a host: in two of two or three pages, in three of more."""
+    """Keys of what recurs in most of the different pages of a host.
+
+    A paragraph that some pages share is what they say, as are headings that stand among varying text.
+    """
     pages = _unlike([parse(html) for html in sorted(set(htmls))])
     having = defaultdict(set)
     for (i, a), (j, b) in combinations(enumerate(pages), 2):
         for key in _constant(a, b):
             having[key] |= {i, j}
-    return sorted(key for key, found in having.items() if len(found) >= (2 if len(pages) < 4 else 3))
+    return sorted(key for key, found in having.items() if 2 * len(found) > len(pages))
 
 
 def own_text(html: str, template: frozenset[int]) -> str:
