@@ -186,12 +186,15 @@ def check_relationships(tables: dict[str, DataFrame], declared=RELATIONSHIPS) ->
 
 
 def run_quality_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every declared check, failing or not, as rows of :data:`CHECK_COLUMNS`."""
+    """Every declared check of the given tables, failing or not, as rows of :data:`CHECK_COLUMNS`.
+
+    Relationships are checked where both of their tables are given.
+    """
     return _union(
         [
-            check_not_null(tables).select(*CHECK_COLUMNS),
-            check_unique(tables).select(*CHECK_COLUMNS),
-            check_relationships(tables).select(*CHECK_COLUMNS),
+            check_not_null(tables, [c for c in NOT_NULL if c[0] in tables]).select(*CHECK_COLUMNS),
+            check_unique(tables, [c for c in UNIQUE if c[0] in tables]).select(*CHECK_COLUMNS),
+            check_relationships(tables, [c for c in RELATIONSHIPS if c[0] in tables and c[2] in tables]).select(*CHECK_COLUMNS),
         ]
     )
 
