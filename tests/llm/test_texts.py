@@ -1,14 +1,16 @@
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from transitlens.llm import byte_pairs, personal_data, queries, secrets
+from transitlens.llm import byte_pairs, personal_data, quality_score, queries, secrets
 from transitlens.llm.language import fit_language_model, predict_language
-from transitlens.llm.quality_score import pair_losses, rows_of, score_documents
+from transitlens.llm.quality_score import PRIOR, marked_rows, score_documents
 from transitlens.llm.spans import find_spans, listed, masked
 from transitlens.llm.web_pages import extract_main_text, main_text
 
@@ -118,11 +120,45 @@ def test_documents_like_the_target_score_below_zero(spark):
     assert score_documents(docs.limit(0), docs).count() == 0
 
 
-def test_models_grow_with_the_words_of_the_corpus_in_any_script(spark):
-    texts = ["red fox runs", "Red fox sleeps", "東京都", "京都東", "дом стоит", "мод стоит"]
-    docs = spark.createDataFrame([*enumerate(texts)], "id long, text string")
-    losses = pair_losses(docs, docs.limit(0))
-    assert losses.select("token").distinct().count() == 4 + 3 + 3 and losses.count() == 4 + 5 + 4
+def _plain_losses(texts, chosen):
+    """Mean loss of each text under both models, from counts in dictionaries."""
+    split = [re.findall(r"[^\W\d_]+|\d+|[^\w\s]|_", (t or "").lower()) for t in texts]
+    target = [words for words, good in zip(split, chosen, strict=True) if good]
+    size, vocabulary = [sum(map(len, part)) for part in (target, split)], len({w for words in split for w in words})
+    losses = []
+    for part, n, weight in ((target, size[0], 1.0), (split, size[1], size[0] / size[1] if size[0] else 1.0)):
+        pairs = Counter(pair for words in part for pair in zip(["", *words], words, strict=False))
+        tokens, befores = Counter(), Counter()
+        for (before, token), number in pairs.items():
+            tokens[token] += number
+            befores[before] += number
+
+        def loss(before, token):
+            share = (tokens[token] * weight + 1) / (n * weight + vocabulary)
+            return -math.log((pairs[before, token] * weight + PRIOR * share) / (befores[before] * weight + PRIOR))
+
+        losses.append([sum(map(loss, ["", *words], words)) / len(words) if words else None for words in split])
+    return [len(words) for words in split], *losses
+
+
+@pytest.mark.parametrize("block_bytes", [1, 900, 1 << 23])
+def test_losses_equal_plain_counts(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(quality_score, "BLOCK_BYTES", block_bytes)
+    rng = random.Random(5)
+    words = ["red", "Fox", "fox", "runs", "42", "7", "!", ",", "дом", "élan", "_"]
+    texts = [None, "", " ", "fox", *(" ".join(rng.choices(words, k=rng.randrange(1, 60))) for _ in range(60)), "fox runs 7 " * 3000]
+    for good in (lambda i: i % 3 == 1, lambda i: False):
+        docs = spark.createDataFrame([(str(i), t, "x") for i, t in enumerate(texts)], "name string, text string, id string").repartition(3)
+        target = spark.createDataFrame([(str(i),) for i in range(99) if good(i)] * 2 + [(None,)], "name string")
+        got = {int(r["name"]): r for r in score_documents(docs, target, "name").collect()}
+        number, target_loss, corpus_loss = _plain_losses(texts, [good(i) for i in range(len(texts))])
+        assert [got[i]["n_tokens"] for i in range(len(texts))] == number
+        assert [got[i]["target_loss"] for i in range(len(texts))] == pytest.approx(target_loss)
+        assert [got[i]["corpus_loss"] for i in range(len(texts))] == pytest.approx(corpus_loss)
+
+
+def test_scripts_without_spaces_are_told_apart(spark):
+    docs = spark.createDataFrame([*enumerate(["red fox runs", "Red fox sleeps", "東京都", "京都東", "дом стоит", "мод стоит"])], "id long, text string")
     got = {r["id"]: r for r in score_documents(docs, docs.where("id IN (2, 4)"), "id").collect()}
     assert got[2]["difference"] < got[3]["difference"] and got[4]["difference"] < got[5]["difference"]
     assert [got[i]["n_tokens"] for i in range(6)] == [3, 3, 3, 3, 2, 2]
@@ -182,9 +218,10 @@ def test_long_pages_are_aligned_past_an_inserted_element():
     assert "Offer" not in text and text.count("one") == 600
 
 
-def test_rows_of_target_are_exact(spark):
+def test_marks_of_target_rows_are_exact(spark):
     texts = spark.range(-3000, 3000).selectExpr("nullif(id, 5) AS id", "string(id) AS text")
     chosen = spark.range(-100, 4000, 7)
-    got = sorted(r["id"] for r in rows_of(texts.union(texts), chosen).collect())
-    assert got == sorted(2 * [i for i in range(-100, 3000, 7) if i != 5])
-    assert rows_of(texts, chosen.limit(0)).count() == 0
+    got = marked_rows(texts.union(texts), chosen).collect()
+    assert len(got) == 12_000 and sum(r["id"] is None for r in got) == 2
+    assert sorted(r["id"] for r in got if r["chosen"]) == sorted(2 * [i for i in range(-100, 3000, 7) if i != 5])
+    assert marked_rows(texts, chosen.limit(0)).where("NOT chosen").count() == 6000

@@ -3,13 +3,19 @@
 The target model is fitted to documents known to be good, the background model
 to all documents. Both count pairs of tokens over one vocabulary and are smoothed
 alike, so their losses per token can be subtracted: documents below zero read
-more like the target than the corpus does. Vocabulary and counts are tables that
-grow with the corpus; documents meet them in joins.
+more like the target than the corpus does. The counts grow with the corpus.
+
+Texts are packed into blocks. Each block asks for the counts of its distinct
+tokens and pairs, whose keys are dealt to buckets by their first bits. A bucket
+adds up what all blocks have counted and answers each one in the order of its
+keys, so neither keys nor texts have to accompany the answers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +29,10 @@ from transitlens.llm.texthash import hash_words, mix, multipliers, text_blocks
 PRIOR = 5.0
 #: Words of 64 bits in the bitmap that finds the target's rows; it bounds what is broadcast.
 BITMAP_WORDS = 1 << 20
+#: Bytes of text in a block, and in the texts whose keys a bucket takes on average. A longer text is a block of its own.
+BLOCK_BYTES = 1 << 23
+#: What a key counts, in its last two bits.
+_TOKEN, _BEFORE, _PAIR = np.arange(3, dtype=np.uint64)
 _PLACE = multipliers(2, 9)
 #: Kinds of characters by their first byte: letters 0, digits 1, others in ASCII 2, those of three and more bytes 3.
 _KIND = np.array([0 if chr(b).isalpha() else 1 if chr(b).isdigit() else 2 for b in range(128)] + [0] * 96 + [3] * 32, np.uint8)
@@ -46,74 +56,149 @@ def token_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.repeat(np.arange(len(count)), count), before, words.hashes
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each pair of tokens occurs in a block of texts."""
-    for batch in batches:
-        for _, data, offsets in text_blocks(batch.column(0)):
-            _, before, token = token_pairs(data, offsets)
-            _, at, number = np.unique(_pair(before, token), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(before[at].view(np.int64)), pa.array(token[at].view(np.int64)), pa.array(number)], ["before", "token", "number"]
-            )
-
-
-def _pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix(before * _PLACE[0] + token * _PLACE[1])
+@dataclass
+class Counted:
+    """Distinct keys of a block in ascending order, and for every token its row and the places of its three keys."""
+
+    keys: np.ndarray
+    row: np.ndarray
+    token: np.ndarray
+    before: np.ndarray
+    pair: np.ndarray
+
+
+def _key(values: np.ndarray, kind: np.uint64) -> np.ndarray:
+    return mix(values) & ~np.uint64(3) | kind
+
+
+def count_keys(texts: pa.Array) -> Counted:
+    """Keys of the tokens in ``texts``, of the tokens before them (0 at the start of a row) and of both together."""
+    found = [(row + at, before, token) for at, data, offsets in text_blocks(texts) for row, before, token in [token_pairs(data, offsets)]]
+    if not found:
+        return Counted(np.zeros(0, np.uint64), *np.zeros((4, 0), np.int64))
+    row, before, token = (np.concatenate(part) for part in zip(*found, strict=True))
+    tokens, token_at = np.unique(token, return_inverse=True)
+    befores = np.append(tokens, np.uint64(0))
+    # The token before is the one counted last, unless a row begins.
+    before_at = np.where(before == 0, len(tokens), np.roll(token_at, 1))
+    pairs, pair_at = np.unique(before_at * len(befores) + token_at, return_inverse=True)
+    first, second = np.divmod(pairs, len(befores))
+    keys = np.concatenate([
+        _key(tokens, _TOKEN), _key(befores, _BEFORE), _key(befores[first] * _PLACE[0] + tokens[second] * _PLACE[1], _PAIR)
+    ])
+    order = np.argsort(keys)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return Counted(keys[order], row, place[token_at], place[len(tokens) + before_at], place[len(tokens) + len(befores) + pair_at])
+
+
+def _pack(block_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Blocks of rows, compressed, with the bytes of their texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, data, offsets in text_blocks(batch.column("text"), block_bytes):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(batch.slice(at, len(offsets) - 1))
+                yield pa.RecordBatch.from_pydict({"size": [len(data)], "rows": [sink.getvalue().to_pybytes()]})
+
+    return run
+
+
+def _unpack(rows: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(rows.as_buffer()).read_all().combine_chunks()
+
+
+def _text(rows: pa.Table) -> pa.Array:
+    return rows.column("text").chunk(0)
+
+
+def _numbers(packed: pa.ChunkedArray) -> np.ndarray:
+    """Counts in the target and in the corpus, a row for each key."""
+    return np.frombuffer(b"".join(zlib.decompress(p.as_buffer()) for p in packed), np.int64).reshape(-1, 2)
+
+
+def _ask(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each block's keys and what it has counted, a row for each bucket of keys that agree in their first ``bits``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, packed in zip(batch.column("block"), batch.column("rows"), strict=True):
+                rows = _unpack(packed)
+                counted = count_keys(_text(rows))
+                chosen = rows.column("chosen").to_numpy()[counted.row]
+                numbers = np.zeros((len(counted.keys), 2), np.int64)
+                for at in (counted.token, counted.before, counted.pair):
+                    numbers[:, 0] += np.bincount(at[chosen], minlength=len(numbers))
+                    numbers[:, 1] += np.bincount(at, minlength=len(numbers))
+                bucket = (counted.keys >> np.uint64(64 - bits)).astype(np.int64)
+                first = np.flatnonzero(np.diff(bucket, prepend=-1))
+                spans = list(zip(first, np.append(first[1:], len(bucket)), strict=True))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(bucket[first]), pa.array([block.as_py()] * len(first), pa.int64()),
+                        pa.array([counted.keys[a:b].tobytes() for a, b in spans], pa.binary()),
+                        pa.array([zlib.compress(numbers[a:b].tobytes(), 1) for a, b in spans], pa.binary()),
+                    ],
+                    ["bucket", "block", "keys", "numbers"],
+                )
+
+    return run
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Add up the counts of one bucket and answer each block; the first row also has the bucket's share of the totals."""
+    keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in asked.column("keys")]
+    numbers = _numbers(asked.column("numbers"))
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.stack([np.bincount(at, numbers[:, i], len(distinct)).astype(np.int64) for i in range(2)], axis=1)
+    answers = np.split(total[at], np.cumsum([len(k) for k in keys])[:-1])
+    tokens = distinct & np.uint64(3) == _TOKEN
+    sums = np.zeros((3, len(keys)), np.int64)
+    sums[:, 0] = tokens.sum(), *total[tokens].sum(axis=0)
+    return pa.table({
+        "block": asked.column("block"), "bucket": asked.column("bucket"),
+        "numbers": pa.array([zlib.compress(a.tobytes(), 1) for a in answers], pa.binary()),
+        "vocabulary": sums[0], "target": sums[1], "corpus": sums[2],
+    })
+
+
+def _score(vocabulary: int, target: int, corpus: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Mean losses of a block's rows, given the answers of all buckets."""
+    # Counts weigh as if both models had seen equally much text; else the larger one would be smoothed less.
+    weights = (1.0, target / corpus if target else 1.0)
 
+    def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = _unpack(blocks.column("rows")[0])
+        counted = count_keys(_text(rows))
+        numbers = _numbers(answers.sort_by("bucket").column("numbers"))
+        n_tokens = np.bincount(counted.row, minlength=len(rows))
+        out = {"id": rows.column("id"), "n_tokens": pa.array(n_tokens)}
+        for i, (name, size, weight) in enumerate(zip(("target_loss", "corpus_loss"), (target, corpus), weights, strict=True)):
+            number = numbers[:, i] * weight
+            share = (number[counted.token] + 1) / max(1.0, size * weight + vocabulary)
+            loss = -np.log((number[counted.pair] + PRIOR * share) / (number[counted.before] + PRIOR))
+            mean = np.bincount(counted.row, loss, len(rows)) / np.maximum(n_tokens, 1)
+            out[name] = pa.array(mean, mask=n_tokens == 0)
+        return pa.table(out)
 
-def _pairs_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct pairs and their number; ``texts`` is 1 in one row of each text."""
-    for batch in batches:
-        for at, data, offsets in text_blocks(batch.column(1)):
-            row, before, token = token_pairs(data, offsets)
-            pair = _pair(before, token)
-            order = np.lexsort((pair, row))
-            row, before, token, pair = row[order], before[order], token[order], pair[order]
-            new_text = np.diff(row, prepend=-1) != 0
-            new = np.flatnonzero(new_text | (np.diff(pair, prepend=np.uint64(0)) != 0))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(at + row[new])), pa.array(before[new].view(np.int64)), pa.array(token[new].view(np.int64)),
-                    pa.array(np.diff(new, append=len(row))), pa.array(new_text[new].astype(np.int64)),
-                ],
-                ["text_hash", "before", "token", "number", "texts"],
-            )
+    return run
 
 
-def rows_of(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose ``id`` is in ``chosen``, without moving most of the others.
+def marked_rows(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``texts`` with a column ``chosen`` that tells whether their ``id`` is in ``chosen``, without moving most of the others.
 
     A bitmap of hashed ids, at most ``BITMAP_WORDS`` rows however many ids there
-    are, is broadcast to drop rows where they are read. An exact semi-join follows.
+    are, is broadcast to tell which rows may be chosen. Only those are joined.
     """
     hashed = f"pmod(xxhash64(id), {64 * BITMAP_WORDS})"
     word, bit = F.expr(f"shiftright({hashed}, 6)"), F.expr(f"shiftleft(1L, cast({hashed} % 64 AS int))")
-    bitmap = chosen.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    likely = texts.join(F.broadcast(bitmap), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
-    return likely.join(chosen, "id", "left_semi")
-
-
-def pair_losses(texts: DataFrame, target: DataFrame) -> DataFrame:
-    """``(before, token, target_loss, corpus_loss)`` of every pair of tokens in ``texts``, in nats."""
-    kind = "before long, token long, number long"
-    in_corpus = texts.select("text").mapInArrow(_count_pairs, kind).selectExpr("before", "token", "0L AS target", "number AS corpus")
-    in_target = target.select("text").mapInArrow(_count_pairs, kind).selectExpr("before", "token", "number AS target", "0L AS corpus")
-    models = ("target", "corpus")
-    pairs = checkpointed(in_corpus.union(in_target).groupBy("before", "token").agg(*(F.sum(m).alias(m) for m in models)))
-    tokens = checkpointed(pairs.groupBy("token").agg(*(F.sum(m).alias(f"{m}_token") for m in models)))
-    befores = pairs.groupBy("before").agg(*(F.sum(m).alias(f"{m}_before") for m in models))
-    size = tokens.agg(F.count("*").alias("vocabulary"), *(F.coalesce(F.sum(f"{m}_token"), F.lit(0)).alias(m) for m in models)).first()
-
-    # Counts weigh as if both models had seen equally much text; else the larger one would be smoothed less.
-    weight = {"target": 1.0, "corpus": size["target"] / size["corpus"] if size["target"] else 1.0}
-
-    def loss(model: str) -> F.Column:
-        pair, token, before = (F.col(c) * weight[model] for c in (model, f"{model}_token", f"{model}_before"))
-        share = (token + 1) / F.lit(max(1.0, size[model] * weight[model] + size["vocabulary"]))
-        return -F.log((pair + PRIOR * share) / (before + PRIOR))
-
-    joined = pairs.join(tokens, "token").join(befores, "before")
-    return checkpointed(joined.select("before", "token", *(loss(m).alias(f"{m}_loss") for m in models)))
+    bitmap = F.broadcast(chosen.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    found = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    likely = texts.join(bitmap, found, "left_semi").join(chosen.withColumn("chosen", F.lit(True)), "id", "left")
+    others = texts.join(bitmap, found, "left_anti").withColumn("chosen", F.lit(False))
+    return likely.withColumn("chosen", F.coalesce("chosen", F.lit(False))).unionByName(others)
 
 
 def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -122,27 +207,24 @@ def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
     ``target`` names the good documents in a column called ``id_col``. Returns one
     row for each row of ``docs``: the id, ``n_tokens``, ``target_loss`` and
     ``corpus_loss`` (nats per token) and ``difference`` (the first less the
-    second). NULL and empty texts have no tokens and NULL losses. Without any
-    target documents the target model is uniform.
+    second). NULL and empty texts have no tokens and NULL losses. Repeated rows
+    count, and are scored, as often as they occur. Without any target documents
+    the target model is uniform.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     chosen = target.select(F.col(id_col).cast(texts.schema["id"].dataType).alias("id")).dropna().distinct()
-    losses = pair_losses(texts, rows_of(texts, chosen))
-    text_hash = F.xxhash64("text").alias("text_hash")
-    found = texts.select(text_hash, "text").mapInArrow(
-        _pairs_of_texts, "text_hash long, before long, token long, number long, texts long"
-    )
-    # Equal texts are summed together, which leaves their means as they are.
-    total = F.sum("number")
-    scores = checkpointed(
-        found.join(losses, ["before", "token"])
-        .groupBy("text_hash")
-        .agg(
-            (total / F.sum("texts")).cast("long").alias("n_tokens"),
-            *((F.sum(F.col("number") * F.col(c)) / total).alias(c) for c in ("target_loss", "corpus_loss")),
-        )
-    )
-    return texts.select("id", text_hash).join(scores, "text_hash", "left").select(
-        F.col("id").alias(id_col), F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), "target_loss", "corpus_loss",
-        (F.col("target_loss") - F.col("corpus_loss")).alias("difference"),
+    packed = marked_rows(texts, chosen).mapInArrow(_pack(BLOCK_BYTES), "size long, rows binary")
+    blocks = checkpointed(packed.withColumn("block", F.monotonically_increasing_id()))
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    bits = max(1, (size // BLOCK_BYTES).bit_length())
+    asked = blocks.select("block", "rows").mapInArrow(_ask(bits), "bucket long, block long, keys binary, numbers binary")
+    kind = "block long, bucket long, numbers binary, vocabulary long, target long, corpus long"
+    answers = checkpointed(asked.groupBy("bucket").applyInArrow(_answer, kind))
+    totals = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("vocabulary", "target", "corpus"))).first()
+    id_type = texts.schema["id"].dataType.simpleString()
+    scores = (
+        blocks.select("block", "rows").groupBy("block")
+        .cogroup(answers.select("block", "bucket", "numbers").groupBy("block"))
+        .applyInArrow(_score(*totals), f"id {id_type}, n_tokens long, target_loss double, corpus_loss double")
     )
+    return scores.withColumn("difference", F.col("target_loss") - F.col("corpus_loss")).withColumnRenamed("id", id_col)
