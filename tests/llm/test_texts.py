@@ -218,7 +218,9 @@ def test_long_pages_are_aligned_past_an_inserted_element():
     assert "Offer" not in text and text.count("one") == 600
 
 
-def test_marks_of_target_rows_are_exact(spark):
+@pytest.mark.parametrize("broadcast_ids", [10, 1 << 20])
+def test_marks_of_target_rows_are_exact(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(quality_score, "BROADCAST_IDS", broadcast_ids)
     texts = spark.range(-3000, 3000).selectExpr("nullif(id, 5) AS id", "string(id) AS text")
     chosen = spark.range(-100, 4000, 7)
     got = marked_rows(texts.union(texts), chosen).collect()

@@ -27,6 +27,8 @@ from transitlens.llm.texthash import hash_words, mix, multipliers, text_blocks
 
 #: Weight of a token's overall share in each estimate after another token, in observations.
 PRIOR = 5.0
+#: Target ids that are broadcast as they are.
+BROADCAST_IDS = 1 << 20
 #: Words of 64 bits in the bitmap that finds the target's rows; it bounds what is broadcast.
 BITMAP_WORDS = 1 << 20
 #: Bytes of text in a block, and in the texts whose keys a bucket takes on average. A longer text is a block of its own.
@@ -99,7 +101,7 @@ def _pack(block_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
         for batch in batches:
             for at, data, offsets in text_blocks(batch.column("text"), block_bytes):
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))) as stream:
                     stream.write_batch(batch.slice(at, len(offsets) - 1))
                 yield pa.RecordBatch.from_pydict({"size": [len(data)], "rows": [sink.getvalue().to_pybytes()]})
 
@@ -114,13 +116,22 @@ def _text(rows: pa.Table) -> pa.Array:
     return rows.column("text").chunk(0)
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Numbers of 64 bits with their first bytes together, then the second ones and so on, as the higher ones are mostly 0."""
+    return zlib.compress(np.ascontiguousarray(values.reshape(-1).view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def _restored(packed: pa.Scalar, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed.as_buffer()), np.uint8).reshape(8, -1).T).view(kind)[:, 0]
+
+
 def _numbers(packed: pa.ChunkedArray) -> np.ndarray:
     """Counts in the target and in the corpus, a row for each key."""
-    return np.frombuffer(b"".join(zlib.decompress(p.as_buffer()) for p in packed), np.int64).reshape(-1, 2)
+    return np.concatenate([np.zeros((0, 2), np.int64), *(_restored(p, np.int64).reshape(2, -1).T for p in packed)])
 
 
 def _ask(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each block's keys and what it has counted, a row for each bucket of keys that agree in their first ``bits``."""
+    """Each block's keys, as steps from one to the next, and what it has counted, for each bucket of keys that agree in their first ``bits``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,8 +149,8 @@ def _ask(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(bucket[first]), pa.array([block.as_py()] * len(first), pa.int64()),
-                        pa.array([counted.keys[a:b].tobytes() for a, b in spans], pa.binary()),
-                        pa.array([zlib.compress(numbers[a:b].tobytes(), 1) for a, b in spans], pa.binary()),
+                        pa.array([_squeezed(np.diff(counted.keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+                        pa.array([_squeezed(numbers[a:b].T) for a, b in spans], pa.binary()),
                     ],
                     ["bucket", "block", "keys", "numbers"],
                 )
@@ -149,7 +160,7 @@ def _ask(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Add up the counts of one bucket and answer each block; the first row also has the bucket's share of the totals."""
-    keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in asked.column("keys")]
+    keys = [np.cumsum(_restored(k, np.uint64)) for k in asked.column("keys")]
     numbers = _numbers(asked.column("numbers"))
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.stack([np.bincount(at, numbers[:, i], len(distinct)).astype(np.int64) for i in range(2)], axis=1)
@@ -159,7 +170,7 @@ def _answer(asked: pa.Table) -> pa.Table:
     sums[:, 0] = tokens.sum(), *total[tokens].sum(axis=0)
     return pa.table({
         "block": asked.column("block"), "bucket": asked.column("bucket"),
-        "numbers": pa.array([zlib.compress(a.tobytes(), 1) for a in answers], pa.binary()),
+        "numbers": pa.array([_squeezed(a.T) for a in answers], pa.binary()),
         "vocabulary": sums[0], "target": sums[1], "corpus": sums[2],
     })
 
@@ -189,16 +200,21 @@ def _score(vocabulary: int, target: int, corpus: int) -> Callable[[pa.Table, pa.
 def marked_rows(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     """``texts`` with a column ``chosen`` that tells whether their ``id`` is in ``chosen``, without moving most of the others.
 
-    A bitmap of hashed ids, at most ``BITMAP_WORDS`` rows however many ids there
-    are, is broadcast to tell which rows may be chosen. Only those are joined.
+    Up to ``BROADCAST_IDS`` ids are broadcast. Of more, a bitmap of their hashes, at
+    most ``BITMAP_WORDS`` rows however many ids there are, tells which rows may be
+    chosen, and only those are joined. ``chosen`` holds each id once.
     """
+    marks = chosen.withColumn("chosen", F.lit(True))
+    mark = F.coalesce("chosen", F.lit(False))
+    if chosen.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+        return texts.join(F.broadcast(marks), "id", "left").withColumn("chosen", mark)
     hashed = f"pmod(xxhash64(id), {64 * BITMAP_WORDS})"
     word, bit = F.expr(f"shiftright({hashed}, 6)"), F.expr(f"shiftleft(1L, cast({hashed} % 64 AS int))")
     bitmap = F.broadcast(chosen.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
     found = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-    likely = texts.join(bitmap, found, "left_semi").join(chosen.withColumn("chosen", F.lit(True)), "id", "left")
+    likely = texts.join(bitmap, found, "left_semi").join(marks, "id", "left")
     others = texts.join(bitmap, found, "left_anti").withColumn("chosen", F.lit(False))
-    return likely.withColumn("chosen", F.coalesce("chosen", F.lit(False))).unionByName(others)
+    return likely.withColumn("chosen", mark).unionByName(others)
 
 
 def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
