@@ -137,3 +137,53 @@ def test_repeated_passages_stay_in_their_first_place(spark):
     assert own[2] in got[5]["text"] and own[3] in got[5]["text"] and len(got[5]["text"].split()) < len(text.split()) - 60
     assert len(got[9]["text"].split()) < 40
     assert remove_repeated_passages(_docs(spark, [])).count() == 0
+
+
+def _repeated_words(docs, size):
+    """By brute force: the numbers of the words that go, for every place in ``docs``."""
+    texts = [(i, [w.lower() for w in (t or "").split()]) for i, t in docs]
+    first = {}
+    for i, words in sorted(texts, key=lambda d: d[0]):
+        for at in range(len(words) - size + 1):
+            first.setdefault(tuple(words[at : at + size]), (i, at))
+    gone = []
+    for i, words in texts:
+        removed = set()
+        for at in range(len(words) - size + 1):
+            j, earlier = first[tuple(words[at : at + size])]
+            if j < i or at - earlier >= size:
+                removed.update(range(at, at + size))
+        gone.append(removed)
+    return gone
+
+
+def test_repeated_passages_equal_a_search_of_all_windows(spark):
+    rng = random.Random(11)
+
+    def text(n, stops):
+        return [w + "." * (rng.random() < stops) for w in _words(rng, n)]
+
+    docs, planted = [], []
+    for k in range(60):
+        stops = (0, 0.07, 0.3)[k % 3]
+        passage = text((50, 51, 51, 52, 75, 300)[k % 6], stops)
+        planted.append(passage)
+        docs += [text(rng.randrange(40), stops) + passage + text(rng.randrange(200), stops) for _ in range(2 + k % 2)]
+    docs += [planted[5] + planted[11], planted[11] + planted[5][100:] + planted[5][:120], planted[4] + planted[10] + planted[4]]
+    docs += [["ha"] * 400, ["ha"] * 30, ["ha", "ho."] * 90, planted[17] * 3, docs[0], docs[7], docs[7]]
+    rng.shuffle(docs)
+    rows = [(i, " ".join(words).upper() if i % 5 == 0 else "\n".join(words)) for i, words in enumerate(docs)]
+    for size in (51, 20):
+        got = {r["doc_id"]: r for r in remove_repeated_passages(_docs(spark, rows), min_words=size).collect()}
+        for (i, whole), gone in zip(rows, _repeated_words(rows, size), strict=True):
+            left = [w for k, w in enumerate(whole.split()) if k not in gone]
+            assert (got[i]["text"].split() if i in got else whole.split()) == left
+            assert (i in got) == bool(gone)
+
+
+def test_repeated_passages_of_very_long_texts_and_repeated_rows(spark):
+    rng = random.Random(12)
+    passage, long = " ".join(_words(rng, 51)), " ".join(_words(rng, 300_000))
+    docs = [(1, passage), (2, f"{long} {passage} end"), (2, f"{long} {passage} end"), (3, "own words only")]
+    got = remove_repeated_passages(_docs(spark, docs)).collect()
+    assert [(r["doc_id"], r["text"].split()) for r in got] == [(2, [*long.split(), "end"])] * 2

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,125 +11,220 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.llm.lineage import checkpointed
-from transitlens.llm.texthash import Words, hash_words, mix, multipliers, text_blocks
+from transitlens.llm.texthash import Words, hash_ranges, hash_words, text_blocks
 
-RUN_SENTENCES = 3
-LONG_SENTENCE = 20
-_PLACE = multipliers(RUN_SENTENCES, 6)
+RUN_SENTENCES = 2
+LONG_RUN = 2.5
 
 
-def sentence_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sentence starts (as word numbers, with a final bound), row of each, hash of the run that begins there.
+@dataclass(frozen=True)
+class Passages:
+    """How sentences are cut, so that every passage of ``min_words`` holds a whole run of them.
 
-    A sentence ends at ``.``, ``!`` or ``?`` before white space, or at a line
-    end. One of over ``LONG_SENTENCE`` words is also cut after words picked by
-    their hash, so that text without full stops is covered and equal passages
-    are cut alike whatever stands before them. The hash is 0 where fewer than
-    ``RUN_SENTENCES`` sentences are left in the row.
+    A sentence ends at a word with ``.``, ``!`` or ``?`` at its end. Where
+    ``gap`` words have none, the one of lowest hash ends a sentence too. Whether
+    a word does depends on the ``gap - 1`` words on either side alone, so equal
+    passages are cut alike but for that margin.
     """
-    n = len(words.hashes)
-    if not n:
-        return np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    lines = np.concatenate([[0], np.cumsum(words.data == 0x0A)])
-    next_start = np.append(words.start[1:], len(words.data))
-    ends = np.isin(words.data[words.stop - 1], [0x21, 0x2E, 0x3F]) | (lines[next_start] > lines[words.stop])
-    ends[words.first[1:][words.first[1:] > 0] - 1] = True
-    length = np.diff(np.concatenate([[-1], np.flatnonzero(ends)]))
-    ends |= (np.repeat(length, length) > LONG_SENTENCE) & (words.hashes % np.uint64(8) == 0)
-    bound = np.concatenate([[0], np.flatnonzero(ends) + 1])
-    row = np.searchsorted(words.first, bound[:-1], "right") - 1
-    place = np.arange(n) - np.repeat(bound[:-1], np.diff(bound))
-    sentence = mix(np.add.reduceat(mix(words.hashes + place.astype(np.uint64)), bound[:-1]))
-    run = np.zeros(len(row), np.uint64)
-    k = RUN_SENTENCES - 1
-    if len(row) > k:
-        whole = row[k:] == row[:-k]
-        total = sum(sentence[i : len(row) - k + i] * _PLACE[i] for i in range(k + 1))
-        run[:-k][whole] = mix(total)[whole]
-    return bound, row, run
-
-
-def _hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    min_words: int
+
+    @property
+    def gap(self) -> int:
+        return (self.min_words + 2) // (RUN_SENTENCES + 3)
+
+    @property
+    def long_words(self) -> int:
+        return int(self.min_words * LONG_RUN)
+
+    def sentence_ends(self, words: Words) -> np.ndarray:
+        """Numbers of the words that end a sentence."""
+        n, gap = len(words.hashes), self.gap
+        key = words.hashes | np.uint64(1)
+        key[np.isin(words.data[words.stop - 1], [0x21, 0x2E, 0x3F])] = 0
+        highest = np.zeros(n, np.uint64)
+        if n >= gap:
+            lowest = key[: n - gap + 1].copy()
+            for k in range(1, gap):
+                np.minimum(lowest, key[k : n - gap + 1 + k], out=lowest)
+            lowest[_left(words)[: len(lowest)] < gap] = 0
+            for k in range(gap):
+                part = highest[k : k + len(lowest)]
+                np.maximum(part, lowest, out=part)
+        return np.flatnonzero((key == 0) | (key == highest))
+
+    def runs(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First word and bound of every run of sentences, and its hash, which is even."""
+        ends = self.sentence_ends(words)
+        start, stop = ends[:-RUN_SENTENCES] + 1, ends[RUN_SENTENCES:] + 1
+        whole = stop - start < _left(words)[start - 1] if len(start) else np.zeros(0, bool)
+        start, stop = start[whole], stop[whole]
+        return start, stop, hash_ranges(words, start, stop) & ~np.uint64(1)
+
+    def long_runs(self, words: Words, start: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash (odd) of the ``long_words`` words from every fourth run on, as its hash picks them."""
+        start = start[(run & np.uint64(6)) == 0]
+        start = start[_left(words)[start] >= self.long_words]
+        return start, hash_ranges(words, start, start + self.long_words) | np.uint64(1)
+
+
+def _left(words: Words) -> np.ndarray:
+    """How many words the row has from each word on."""
+    return np.repeat(words.first[1:], np.diff(words.first)) - np.arange(len(words.hashes))
+
+
+def _hash_runs(passages: Passages):
     """Each document's distinct runs, and whether one occurs there more than once."""
-    for batch in batches:
-        for at, data, offsets in text_blocks(batch.column(1)):
-            _, row, run = sentence_runs(hash_words(data, offsets))
-            row, run = row[run != 0], run[run != 0]
-            order = np.lexsort((run, row))
-            row, run = row[order], run[order]
-            new = np.ones(len(run), bool)
-            new[1:] = (run[1:] != run[:-1]) | (row[1:] != row[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(run[new].view(np.int64)), batch.column(0).take(pa.array(at + row[new]))], ["run", "id"]
-            )
-
-
-def _remove(min_words: int):
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, data, offsets in text_blocks(batch.column(1)):
+                words = hash_words(data, offsets)
+                start, _, short = passages.runs(words)
+                long_start, long = passages.long_runs(words, start, short)
+                row = np.searchsorted(words.first, np.concatenate([start, long_start]), "right") - 1
+                run = np.concatenate([short, long])
+                order = np.lexsort((run, row))
+                row, run = row[order], run[order]
+                new = np.ones(len(run) + 1, bool)
+                new[1:-1] = (run[1:] != run[:-1]) | (row[1:] != row[:-1])
+                first = np.flatnonzero(new[:-1])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(run[first].view(np.int64)),
+                        batch.column(0).take(pa.array(at + row[first])),
+                        pa.array(~new[first + 1]),
+                    ],
+                    ["run", "id", "again"],
+                )
+
+    return run
+
+
+def _windows(passages: Passages, words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of one text: which windows of ``min_words`` words surely repeat, and the start and hash of those that may.
+
+    ``known`` holds the runs that occur elsewhere too, and the long runs that an
+    earlier document has. A window inside such a long run repeats. One
+    that holds a run that occurs nowhere else does not.
+    """
+    size, gap = passages.min_words, passages.gap
+    n = max(len(words.hashes) - size + 1, 0)
+    start, stop, short = passages.runs(words)
+    long_start, long = passages.long_runs(words, start, short)
+    repeats = _covered(n, long_start[np.isin(long, known)], passages.long_words - size + 1)
+    alone = ~np.isin(short, known)
+    low, high = np.maximum(stop[alone] - 1 + gap - size, 0), np.minimum(start[alone] - gap + 1, n)
+    low, high = low[low < high], high[low < high]
+    unique = np.cumsum(np.bincount(low, minlength=n + 1) - np.bincount(high, minlength=n + 1))[:n] > 0
+    may = np.flatnonzero(~repeats & ~unique)
+    return repeats, may, hash_ranges(words, may, may + size)
+
+
+def _covered(n: int, starts: np.ndarray, length: int) -> np.ndarray:
+    """Which of ``n`` places lie within ``length`` places from one of ``starts`` on."""
+    change = np.bincount(starts, minlength=n + 1) - np.bincount(np.minimum(starts + length, n), minlength=n + 1)
+    return np.cumsum(change)[:n] > 0
+
+
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, Words, np.ndarray]]:
+    """Row, words and known runs of every text of a batch of ``id, text, known``."""
+    for i in range(batch.num_rows):
+        known = batch.column(2).slice(i, 1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        for _, data, offsets in text_blocks(batch.column(1).slice(i, 1)):
+            yield i, hash_words(data, offsets), known
+
+
+def _hash_windows(passages: Passages):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for i in range(batch.num_rows):
-                for _, data, offsets in text_blocks(batch.column(1).slice(i, 1)):
-                    repeated = np.array(batch.column(2)[i].as_py() or [], np.int64).view(np.uint64)
-                    out.append(_remove_from(data, hash_words(data, offsets), repeated, min_words))
-            text, spans = zip(*out, strict=True) if out else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(text, pa.string()), pa.array(spans, pa.list_(pa.list_(pa.int64())))],
-                ["id", "text", "removed"],
-            )
+            for i, words, known in _texts(batch):
+                window = np.unique(_windows(passages, words, known)[2])
+                ids = batch.column(0).take(pa.array(np.full(len(window), i)))
+                yield pa.RecordBatch.from_arrays([pa.array(window.view(np.int64)), ids], ["window", "id"])
 
     return run
 
 
-def _remove_from(data: np.ndarray, words: Words, repeated: np.ndarray, min_words: int) -> tuple[str, list[list[int]]]:
-    """The text without its repeated passages, and their spans in code points."""
-    bound, _, run = sentence_runs(words)
-    order = np.unique(run, return_index=True)[1]
-    again = np.ones(len(run), bool)
-    again[order] = False
-    begins = np.flatnonzero((run != 0) & (again | np.isin(run, repeated)))
-    covered = np.zeros(len(run) + 2, np.int8)
-    for k in range(RUN_SENTENCES):
-        covered[begins + k + 1] = 1
-    change = np.diff(covered)
-    code_points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+def _remove(passages: Passages):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, words, known in _texts(batch):
+                repeats, may, window = _windows(passages, words, known)
+                earlier = batch.column(3).slice(i, 1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+                _, first, same = np.unique(window, return_index=True, return_inverse=True)
+                again = may - may[first][same] >= passages.min_words if len(may) else np.zeros(0, bool)
+                repeats[may[again | np.isin(window, earlier)]] = True
+                if repeats.any():
+                    text, spans = _without(words, _covered(len(words.hashes), np.flatnonzero(repeats), passages.min_words))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(i, 1), pa.array([text]), pa.array([spans], pa.list_(pa.list_(pa.int64())))],
+                        ["id", "text", "removed"],
+                    )
+
+    return run
+
+
+def _without(words: Words, removed: np.ndarray) -> tuple[str, list[list[int]]]:
+    """The text without the words that are ``removed``, and the spans that go, in code points."""
+    change = np.diff(removed.astype(np.int8), prepend=0, append=0)
+    code_points = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
     kept, spans, at = [], [], 0
     for a, b in zip(np.flatnonzero(change == 1), np.flatnonzero(change == -1), strict=True):
-        if bound[b] - bound[a] >= min_words:
-            start, stop = words.start[bound[a]], words.stop[bound[b] - 1]
-            spans.append([int(code_points[start]), int(code_points[stop])])
-            kept.append(data[at:start].tobytes())
-            at = stop
-    return b"".join([*kept, data[at:].tobytes()]).decode(), spans
+        start, stop = words.start[a], words.stop[b - 1]
+        spans.append([int(code_points[start]), int(code_points[stop])])
+        kept.append(words.data[at:start].tobytes())
+        at = stop
+    return b"".join([*kept, words.data[at:].tobytes()]).decode(), spans
 
 
 def remove_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 30
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 51
 ) -> DataFrame:
     """Documents that lose text because an earlier place has the same passage.
 
-    Every run of ``RUN_SENTENCES`` sentences is looked up among all documents.
-    The first place (smallest id, then position) keeps it; elsewhere all its
-    sentences go, where they make up a stretch of ``min_words`` words or more.
+    A passage is any ``min_words`` words in a row (8 or more), wherever they
+    begin and end. The first place (smallest id, then position) keeps it;
+    elsewhere all its words go. Within one document, places that overlap the
+    first one don't count.
+
+    Runs of sentences are looked up among all documents, which finds the texts
+    and regions where passages can repeat. Only there, each window of
+    ``min_words`` words is looked up too, unless it lies in a long run that an earlier
+    document has, which settles it.
+
     Returns one row for each document that changes: its id, ``text`` as it is
     left, and ``removed`` (start and end of each stretch in code points of the
     original). Letter case A-Z and spacing don't matter. Rows with a NULL id are
     not compared. Rows that repeat an id count as one document and give a row each.
     """
+    if min_words < 8:
+        raise ValueError("min_words must be 8 or more")
+    passages = Passages(min_words)
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")
     ).where("id IS NOT NULL")
-    runs = texts.mapInArrow(_hash_runs, "run long, id long")
+    ends = (F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    runs = texts.mapInArrow(_hash_runs(passages), "run long, id long, again boolean")
     # Stored before the join, so that Spark can split the partition of a run that most documents have.
     shared = checkpointed(
-        runs.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id != last_id")
+        runs.groupBy("run").agg(*ends, F.max("again").alias("again")).where("first_id != last_id OR again").drop("again")
+    )
+    known = (
+        runs.select("run", "id")
+        .join(shared, "run")
+        .where("run & 1 = 0 OR id != first_id")
+        .groupBy("id")
+        .agg(F.collect_set("run").alias("known"))
     )
-    later = (
-        runs.join(shared, "run").where("id != first_id").groupBy("id").agg(F.collect_set("run").alias("repeated"))
+    suspects = checkpointed(texts.join(known, "id"))
+    windows = suspects.mapInArrow(_hash_windows(passages), "window long, id long")
+    repeated = checkpointed(windows.groupBy("window").agg(*ends).where("first_id != last_id"))
+    earlier = (
+        windows.join(repeated, "window").where("id != first_id").groupBy("id").agg(F.collect_set("window").alias("earlier"))
     )
     return (
-        texts.join(later, "id", "left")
-        .mapInArrow(_remove(min_words), "id long, text string, removed array<array<long>>")
-        .where(F.size("removed") > 0)
+        suspects.join(earlier, "id", "left")
+        .mapInArrow(_remove(passages), "id long, text string, removed array<array<long>>")
         .withColumnRenamed("id", id_col)
     )

@@ -126,3 +126,12 @@ def hash_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         keep[first[i]] = True
     number = np.where(count >= size, count - size + 1, np.minimum(count, 1))
     return mix(total[keep]), np.concatenate([[0], np.cumsum(number)])
+
+
+def hash_ranges(words: Words, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hash of the words ``start[i]:stop[i]`` for every ``i``, in time that doesn't depend on their number."""
+    n = len(words.hashes)
+    power, inverse = _powers_to(n + 1)
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(words.hashes * power[:n], out=total[1:])
+    return mix((total[stop] - total[start]) * inverse[start])
