@@ -7,13 +7,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.llm.lineage import checkpointed
-from transitlens.llm.texthash import Words, hash_ranges, hash_words, text_blocks
+from transitlens.llm.texthash import Words, hash_ranges, hash_words, mix, text_blocks
 
-RUN_SENTENCES = 2
+RUN_SENTENCES = 3
 LONG_RUN = 2.5
 
 
@@ -31,14 +32,14 @@ class Passages:
 
     @property
     def gap(self) -> int:
-        return (self.min_words + 2) // (RUN_SENTENCES + 3)
+        return (self.min_words + 2) // (RUN_SENTENCES + 6)
 
     @property
     def long_words(self) -> int:
         return int(self.min_words * LONG_RUN)
 
     def sentence_ends(self, words: Words) -> np.ndarray:
-        """Numbers of the words that end a sentence."""
+        """Which words end a sentence."""
         n, gap = len(words.hashes), self.gap
         key = words.hashes | np.uint64(1)
         key[np.isin(words.data[words.stop - 1], [0x21, 0x2E, 0x3F])] = 0
@@ -51,19 +52,33 @@ class Passages:
             for k in range(gap):
                 part = highest[k : k + len(lowest)]
                 np.maximum(part, lowest, out=part)
-        return np.flatnonzero((key == 0) | (key == highest))
-
-    def runs(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First word and bound of every run of sentences, and its hash, which is even."""
-        ends = self.sentence_ends(words)
-        start, stop = ends[:-RUN_SENTENCES] + 1, ends[RUN_SENTENCES:] + 1
-        whole = stop - start < _left(words)[start - 1] if len(start) else np.zeros(0, bool)
-        start, stop = start[whole], stop[whole]
-        return start, stop, hash_ranges(words, start, stop) & ~np.uint64(1)
-
-    def long_runs(self, words: Words, start: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First word and hash (odd) of the ``long_words`` words from every fourth run on, as its hash picks them."""
-        start = start[(run & np.uint64(6)) == 0]
+        return (key == 0) | (key == highest)
+
+    def window_runs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Start of every window of ``min_words`` words, and the lowest hash (even) of the runs of sentences inside.
+
+        Equal windows have equal runs but for the margin, which is left out.
+        """
+        window = np.flatnonzero(_left(words) >= self.min_words)
+        if not len(window):
+            return window, np.zeros(0, np.uint64)
+        is_end = self.sentence_ends(words)
+        ends = np.flatnonzero(is_end)
+        before = np.concatenate([[0], np.cumsum(is_end)])
+        low = before[window + self.gap - 1]
+        count = before[window + self.min_words - self.gap + 1] - RUN_SENTENCES - low
+        lowest = [hash_ranges(words, ends[:-RUN_SENTENCES] + 1, ends[RUN_SENTENCES:] + 1) & ~np.uint64(1)]
+        while 2 ** len(lowest) <= count.max():
+            half, last = 2 ** (len(lowest) - 1), lowest[-1]
+            lowest.append(np.minimum(last, np.concatenate([last[half:], last[-half:]])))
+        level = np.frexp(count)[1] - 1
+        lowest = np.stack(lowest)
+        return window, np.minimum(lowest[level, low], lowest[level, low + count - (1 << level)])
+
+    def long_runs(self, words: Words, window: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash (odd) of ``long_words`` words from every other place where the lowest run changes."""
+        change = np.flatnonzero(run[1:] != run[:-1]) + 1
+        start = window[change[(run[change] & np.uint64(2)) == 0]]
         start = start[_left(words)[start] >= self.long_words]
         return start, hash_ranges(words, start, start + self.long_words) | np.uint64(1)
 
@@ -73,75 +88,85 @@ def _left(words: Words) -> np.ndarray:
     return np.repeat(words.first[1:], np.diff(words.first)) - np.arange(len(words.hashes))
 
 
+def _row(words: Words, at: np.ndarray) -> np.ndarray:
+    """Row of each word number."""
+    return np.searchsorted(words.first, at, "right") - 1
+
+
+def _of_row(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only for equal hashes in the same row."""
+    return mix(hashes + mix(row.astype(np.uint64)))
+
+
+def _distinct(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of every row's distinct hashes, and how often each occurs there."""
+    _, first, count = np.unique(_of_row(hashes, row), return_index=True, return_counts=True)
+    return first, count
+
+
 def _hash_runs(passages: Passages):
-    """Each document's distinct runs, and whether one occurs there more than once."""
+    """The lowest runs of each document's windows and its long runs, and how many separate places have them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, data, offsets in text_blocks(batch.column(1)):
                 words = hash_words(data, offsets)
-                start, _, short = passages.runs(words)
-                long_start, long = passages.long_runs(words, start, short)
-                row = np.searchsorted(words.first, np.concatenate([start, long_start]), "right") - 1
-                run = np.concatenate([short, long])
-                order = np.lexsort((run, row))
-                row, run = row[order], run[order]
-                new = np.ones(len(run) + 1, bool)
-                new[1:-1] = (run[1:] != run[:-1]) | (row[1:] != row[:-1])
-                first = np.flatnonzero(new[:-1])
+                window, lowest = passages.window_runs(words)
+                long_start, long = passages.long_runs(words, window, lowest)
+                change = np.ones(len(window), bool)
+                change[1:] = (lowest[1:] != lowest[:-1]) | (np.diff(window) > 1)
+                run = np.concatenate([lowest[change], long])
+                row = _row(words, np.concatenate([window[change], long_start]))
+                first, count = _distinct(run, row)
+                ids = batch.column(0).take(pa.array(at + row[first]))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(run[first].view(np.int64)),
-                        batch.column(0).take(pa.array(at + row[first])),
-                        pa.array(~new[first + 1]),
-                    ],
-                    ["run", "id", "again"],
+                    [pa.array(run[first].view(np.int64)), ids, pa.array(count, pa.int32())], ["run", "id", "places"]
                 )
 
     return run
 
 
-def _windows(passages: Passages, words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of one text: which windows of ``min_words`` words surely repeat, and the start and hash of those that may.
-
-    ``known`` holds the runs that occur elsewhere too, and the long runs that an
-    earlier document has. A window inside such a long run repeats. One
-    that holds a run that occurs nowhere else does not.
-    """
-    size, gap = passages.min_words, passages.gap
-    n = max(len(words.hashes) - size + 1, 0)
-    start, stop, short = passages.runs(words)
-    long_start, long = passages.long_runs(words, start, short)
-    repeats = _covered(n, long_start[np.isin(long, known)], passages.long_words - size + 1)
-    alone = ~np.isin(short, known)
-    low, high = np.maximum(stop[alone] - 1 + gap - size, 0), np.minimum(start[alone] - gap + 1, n)
-    low, high = low[low < high], high[low < high]
-    unique = np.cumsum(np.bincount(low, minlength=n + 1) - np.bincount(high, minlength=n + 1))[:n] > 0
-    may = np.flatnonzero(~repeats & ~unique)
-    return repeats, may, hash_ranges(words, may, may + size)
-
-
 def _covered(n: int, starts: np.ndarray, length: int) -> np.ndarray:
     """Which of ``n`` places lie within ``length`` places from one of ``starts`` on."""
-    change = np.bincount(starts, minlength=n + 1) - np.bincount(np.minimum(starts + length, n), minlength=n + 1)
+    change = np.bincount(starts, minlength=n + 1) - np.bincount(starts + length, minlength=n + 1)
     return np.cumsum(change)[:n] > 0
 
 
-def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, Words, np.ndarray]]:
-    """Row, words and known runs of every text of a batch of ``id, text, known``."""
-    for i in range(batch.num_rows):
-        known = batch.column(2).slice(i, 1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-        for _, data, offsets in text_blocks(batch.column(1).slice(i, 1)):
-            yield i, hash_words(data, offsets), known
+def _listed(column: pa.Array, at: int, rows: int) -> np.ndarray:
+    """Hashes of the lists in ``column``, each made its row's own."""
+    part = column.slice(at, rows)
+    row = pa.compute.list_parent_indices(part).to_numpy()
+    return _of_row(part.flatten().to_numpy(zero_copy_only=False).view(np.uint64), row)
+
+
+def _windows(passages: Passages, words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """At which words a window of ``min_words`` begins that surely repeats, and the start and hash of those that may.
+
+    ``known`` holds each row's runs that are found elsewhere too, and the long
+    runs that an earlier document has. A window inside such a long run repeats.
+    One whose lowest run is found nowhere else does not.
+    """
+    window, lowest = passages.window_runs(words)
+    start, long = passages.long_runs(words, window, lowest)
+    start = start[np.isin(_of_row(long, _row(words, start)), known)]
+    repeats = _covered(len(words.hashes), start, passages.long_words - passages.min_words + 1)
+    window, lowest = window[~repeats[window]], lowest[~repeats[window]]
+    may = window[np.isin(_of_row(lowest, _row(words, window)), known)]
+    return repeats, may, hash_ranges(words, may, may + passages.min_words)
 
 
 def _hash_windows(passages: Passages):
+    """Each document's distinct windows that may repeat."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, words, known in _texts(batch):
-                window = np.unique(_windows(passages, words, known)[2])
-                ids = batch.column(0).take(pa.array(np.full(len(window), i)))
-                yield pa.RecordBatch.from_arrays([pa.array(window.view(np.int64)), ids], ["window", "id"])
+            for at, data, offsets in text_blocks(batch.column(1)):
+                words = hash_words(data, offsets)
+                _, may, window = _windows(passages, words, _listed(batch.column(2), at, len(offsets) - 1))
+                row = _row(words, may)
+                first, _ = _distinct(window, row)
+                ids = batch.column(0).take(pa.array(at + row[first]))
+                yield pa.RecordBatch.from_arrays([pa.array(window[first].view(np.int64)), ids], ["window", "id"])
 
     return run
 
@@ -149,33 +174,41 @@ def _hash_windows(passages: Passages):
 def _remove(passages: Passages):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, words, known in _texts(batch):
+            for at, data, offsets in text_blocks(batch.column(1)):
+                words = hash_words(data, offsets)
+                known, earlier = (_listed(batch.column(c), at, len(offsets) - 1) for c in (2, 3))
                 repeats, may, window = _windows(passages, words, known)
-                earlier = batch.column(3).slice(i, 1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+                window = _of_row(window, _row(words, may))
                 _, first, same = np.unique(window, return_index=True, return_inverse=True)
-                again = may - may[first][same] >= passages.min_words if len(may) else np.zeros(0, bool)
-                repeats[may[again | np.isin(window, earlier)]] = True
-                if repeats.any():
-                    text, spans = _without(words, _covered(len(words.hashes), np.flatnonzero(repeats), passages.min_words))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(i, 1), pa.array([text]), pa.array([spans], pa.list_(pa.list_(pa.int64())))],
-                        ["id", "text", "removed"],
-                    )
+                repeats[may[(may - may[first][same] >= passages.min_words) | np.isin(window, earlier)]] = True
+                removed = _covered(len(words.hashes), np.flatnonzero(repeats), passages.min_words)
+                rows = np.unique(_row(words, np.flatnonzero(removed)))
+                text, spans = zip(*(_without(words, removed, row) for row in rows), strict=True) if len(rows) else ((), ())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(at + rows)),
+                        pa.array(text, pa.string()),
+                        pa.array(spans, pa.list_(pa.list_(pa.int64()))),
+                    ],
+                    ["id", "text", "removed"],
+                )
 
     return run
 
 
-def _without(words: Words, removed: np.ndarray) -> tuple[str, list[list[int]]]:
-    """The text without the words that are ``removed``, and the spans that go, in code points."""
-    change = np.diff(removed.astype(np.int8), prepend=0, append=0)
-    code_points = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+def _without(words: Words, removed: np.ndarray, row: int) -> tuple[str, list[list[int]]]:
+    """The row's text without the words that are ``removed``, and the spans that go, in code points."""
+    first, begin = words.first[row], words.offsets[row]
+    change = np.diff(removed[first : words.first[row + 1]].astype(np.int8), prepend=0, append=0)
+    data = words.data[begin : words.offsets[row + 1]]
+    code_points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     kept, spans, at = [], [], 0
     for a, b in zip(np.flatnonzero(change == 1), np.flatnonzero(change == -1), strict=True):
-        start, stop = words.start[a], words.stop[b - 1]
+        start, stop = words.start[first + a] - begin, words.stop[first + b - 1] - begin
         spans.append([int(code_points[start]), int(code_points[stop])])
-        kept.append(words.data[at:start].tobytes())
+        kept.append(data[at:start].tobytes())
         at = stop
-    return b"".join([*kept, words.data[at:].tobytes()]).decode(), spans
+    return b"".join([*kept, data[at:].tobytes()]).decode(), spans
 
 
 def remove_repeated_passages(
@@ -204,11 +237,11 @@ def remove_repeated_passages(
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")
     ).where("id IS NOT NULL")
-    ends = (F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    runs = texts.mapInArrow(_hash_runs(passages), "run long, id long, again boolean")
+    first = F.min("id").alias("first_id")
+    runs = texts.mapInArrow(_hash_runs(passages), "run long, id long, places int")
     # Stored before the join, so that Spark can split the partition of a run that most documents have.
     shared = checkpointed(
-        runs.groupBy("run").agg(*ends, F.max("again").alias("again")).where("first_id != last_id OR again").drop("again")
+        runs.groupBy("run").agg(first, F.sum("places").alias("places")).where("places > 1").drop("places")
     )
     known = (
         runs.select("run", "id")
@@ -219,7 +252,9 @@ def remove_repeated_passages(
     )
     suspects = checkpointed(texts.join(known, "id"))
     windows = suspects.mapInArrow(_hash_windows(passages), "window long, id long")
-    repeated = checkpointed(windows.groupBy("window").agg(*ends).where("first_id != last_id"))
+    repeated = checkpointed(
+        windows.groupBy("window").agg(first, F.count("*").alias("places")).where("places > 1").drop("places")
+    )
     earlier = (
         windows.join(repeated, "window").where("id != first_id").groupBy("id").agg(F.collect_set("window").alias("earlier"))
     )
