@@ -99,28 +99,31 @@ def _of_row(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
 
 
 def _distinct(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of every row's distinct hashes, and how often each occurs there."""
-    _, first, count = np.unique(_of_row(hashes, row), return_index=True, return_counts=True)
-    return first, count
+    """First and last place of each of the rows' distinct hashes."""
+    key = _of_row(hashes, row)
+    first = np.unique(key, return_index=True)[1]
+    return first, len(key) - 1 - np.unique(key[::-1], return_index=True)[1]
 
 
 def _hash_runs(passages: Passages):
-    """The lowest runs of each document's windows and its long runs, and how many separate places have them."""
+    """The lowest runs of each document's windows and its long runs.
+
+    ``places`` is 2 where windows that don't overlap have the same lowest run, else 1.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, data, offsets in text_blocks(batch.column(1)):
                 words = hash_words(data, offsets)
                 window, lowest = passages.window_runs(words)
-                long_start, long = passages.long_runs(words, window, lowest)
-                change = np.ones(len(window), bool)
-                change[1:] = (lowest[1:] != lowest[:-1]) | (np.diff(window) > 1)
-                run = np.concatenate([lowest[change], long])
-                row = _row(words, np.concatenate([window[change], long_start]))
-                first, count = _distinct(run, row)
+                start, long = passages.long_runs(words, window, lowest)
+                run, start = np.concatenate([lowest, long]), np.concatenate([window, start])
+                row = _row(words, start)
+                first, last = _distinct(run, row)
+                places = 1 + (start[last] - start[first] >= passages.min_words)
                 ids = batch.column(0).take(pa.array(at + row[first]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(run[first].view(np.int64)), ids, pa.array(count, pa.int32())], ["run", "id", "places"]
+                    [pa.array(run[first].view(np.int64)), ids, pa.array(places, pa.int32())], ["run", "id", "places"]
                 )
 
     return run
