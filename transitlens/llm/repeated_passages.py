@@ -77,7 +77,7 @@ class Passages:
 
     def long_runs(self, words: Words, window: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash (odd) of ``long_words`` words from every other place where the lowest run changes."""
-        change = np.flatnonzero(run[1:] != run[:-1]) + 1
+        change = np.flatnonzero((run[1:] != run[:-1]) & (np.diff(window) == 1)) + 1
         start = window[change[(run[change] & np.uint64(2)) == 0]]
         start = start[_left(words)[start] >= self.long_words]
         return start, hash_ranges(words, start, start + self.long_words) | np.uint64(1)
