@@ -1,12 +1,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from transitlens.llm.components import connected_components
 from transitlens.llm.contamination import find_contamination
 from transitlens.llm.embeddings import near_duplicate_vectors
 from transitlens.llm.near_duplicates import near_duplicates
-from transitlens.llm.repeated_passages import remove_repeated_passages
+from transitlens.llm.repeated_passages import Passages, remove_repeated_passages
+from transitlens.llm.texthash import hash_words, text_blocks
 
 # All texts here are made up for the tests.
 CLASHING = ", id long, a string, b string, node long, bucket int, n int, run int, text_2 string"
@@ -187,3 +189,17 @@ def test_repeated_passages_of_very_long_texts_and_repeated_rows(spark):
     docs = [(1, passage), (2, f"{long} {passage} end"), (2, f"{long} {passage} end"), (3, "own words only")]
     got = remove_repeated_passages(_docs(spark, docs)).collect()
     assert [(r["doc_id"], r["text"].split()) for r in got] == [(2, [*long.split(), "end"])] * 2
+
+
+def test_long_runs_do_not_depend_on_neighbouring_texts():
+    rng, passages = random.Random(13), Passages(51)
+
+    def long_runs(texts):
+        found = set()
+        for _, data, offsets in text_blocks(pa.array(texts)):
+            words = hash_words(data, offsets)
+            found.update(passages.long_runs(words, *passages.window_runs(words))[1].tolist())
+        return found
+
+    texts = [" ".join(_words(rng, 200)) for _ in range(50)]
+    assert long_runs(texts) == set().union(*(long_runs([t]) for t in texts))
