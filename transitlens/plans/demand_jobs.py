@@ -151,9 +151,8 @@ def save_and_reload_model_query(spark: SparkSession, data_dir: str) -> DataFrame
     models.save_model(model, meta, store)
     reloaded, reloaded_meta = models.latest_model(spark, store)
     valid = split.where(F.col("split") == "valid").select("route_id", "date", *demand.FEATURES)
-    first = demand.score(model, valid).select("route_id", "date", F.col("prediction").alias("_a"))
-    second = demand.score(reloaded, valid).select("route_id", "date", F.col("prediction").alias("_b"))
-    worst = first.join(second, ["route_id", "date"]).agg(F.max(F.abs(F.col("_a") - F.col("_b")))).first()[0]
+    both = demand.score(reloaded, demand.score(model, valid).withColumnRenamed("prediction", "_before"))
+    worst = both.agg(F.max(F.abs(F.col("prediction") - F.col("_before")))).first()[0]
     if worst is not None and worst > RELOAD_TOLERANCE:
         raise AssertionError(f"reloaded model differs by {worst}")
     return reloaded_meta.select(*SAVED_METADATA_COLUMNS)
