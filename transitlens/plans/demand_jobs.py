@@ -185,9 +185,9 @@ def train_demand_models(wh: Warehouse, store: str, runs_dir: str) -> DataFrame:
     Returns one row for each model with its rows, errors and whether it wins.
     """
     spark = wh.spark
-    split = labelled_split(wh).checkpoint(eager=True)
-    n_train = split.where(F.col("split") == "train").count()
-    n_valid = split.where(F.col("split") == "valid").count()
+    storage.checkpoint_root(spark)
+    split = labelled_split(wh)
+    n_train, n_valid = split.agg(*(F.count_if(F.col("split") == part) for part in ("train", "valid"))).first()
     base = demand.regression_metrics(
         demand.route_mean_baseline(split).where(F.col("split") == "valid")
     ).first()
@@ -220,7 +220,7 @@ def train_demand_models(wh: Warehouse, store: str, runs_dir: str) -> DataFrame:
 
 def train_demand_models_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and compare the demand models of a data folder."""
-    wh = _wh(spark, data_dir).checkpoint("route_day_supply")
+    wh = _supplied(spark, data_dir)
     return train_demand_models(wh, _model_store(spark, data_dir, "demand_gbt"), storage.workspace(spark, data_dir, "runs"))
 
 
