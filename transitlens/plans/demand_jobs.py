@@ -150,7 +150,8 @@ def save_and_reload_model_query(spark: SparkSession, data_dir: str) -> DataFrame
     store = _model_store(spark, data_dir, "saved")
     models.save_model(model, meta, store)
     reloaded, reloaded_meta = models.latest_model(spark, store)
-    valid = split.where(F.col("split") == "valid").select("route_id", "date", *demand.FEATURES)
+    # Predictions depend on the features alone, so rows that share them are compared once.
+    valid = split.where(F.col("split") == "valid").select(*demand.FEATURES).distinct().checkpoint()
     both = demand.score(reloaded, demand.score(model, valid).withColumnRenamed("prediction", "_before"))
     worst = both.agg(F.max(F.abs(F.col("prediction") - F.col("_before")))).first()[0]
     if worst is not None and worst > RELOAD_TOLERANCE:
