@@ -25,3 +25,5 @@ def test_noise_is_drawn_once_for_a_row(spark):
     feats = spark.createDataFrame([("r", 10.0, 0, 0.0, 20.0)], "route_id string, departures double, rained int, precip_total_mm double, temp_mean_c double")
     plan = _plan(demand.synthetic_demand_label(feats.withColumn("date", F.lit("2025-06-01").cast("date"))))
     assert plan.lower().count("cos(") == 1
+    # Every route-day has a label: making and reading texts for each of them would take most of the time.
+    assert "xxhash64(" in plan and not [f for f in ("md5(", "conv(", "cast(date") if f in plan.lower()]
